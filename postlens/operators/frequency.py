@@ -71,11 +71,14 @@ def bigram_frequency(tweets: DataFrame, stop_words: DataFrame) -> DataFrame:
     words = inline_words(stop_entries(stop_words))
     if words is not None:
         toks = F.filter(clean_tokens("text"), lambda t: ~t.isin(words)) if words else clean_tokens("text")
-        pairs = F.filter(
-            F.zip_with(toks, F.slice(toks, 2, 2147483647), lambda a, b: F.struct(a.alias("first"), b.alias("second"))),
-            lambda p: p["second"].isNotNull(),
+        arr = F.col("toks")
+        pairs = F.arrays_zip(F.slice(arr, 1, F.greatest(F.size(arr) - 1, F.lit(0))), F.slice(arr, 2, F.greatest(F.size(arr) - 1, F.lit(0))))
+        rows = (
+            tweets.select("dataset", toks.alias("toks"))
+            .where(F.size("toks") >= 2)
+            .select("dataset", F.explode(pairs).alias("p"))
+            .select("dataset", F.col("p")["0"].alias("first"), F.col("p")["1"].alias("second"))
         )
-        rows = tweets.select("dataset", F.explode(pairs).alias("p")).select("dataset", "p.first", "p.second")
     else:
         numbered = tweets.select("dataset", "text").withColumn("_rid", F.monotonically_increasing_id())
         toks = numbered.select("_rid", "dataset", F.posexplode(clean_tokens("text")).alias("pos", "token"))
@@ -113,22 +116,28 @@ def tfidf_distinctive_terms(tweets: DataFrame, stop_words: DataFrame, k: int = 2
 
 
 def topic_term_log_odds(tweets: DataFrame, stop_words: DataFrame, datasets: DataFrame, min_count: int = 20) -> DataFrame:
-    """Smoothed log-odds of each term in one topic against all other topics."""
-    tf = term_frequency(tweets, stop_words).join(F.broadcast(datasets.select("dataset", "topic")), "dataset")
+    """Smoothed log-odds of each term in one topic against all other topics.
+
+    ``a`` is the term's count in the topic, ``b`` in all other topics; the
+    token totals of the topic and of the others smooth the ratio.  Terms with
+    ``a + b`` below ``min_count`` are left out.
+    """
+    meta = bounded_broadcast(datasets.select("dataset", "topic"))
+    tf = term_frequency(tweets, stop_words).join(meta, "dataset")
     per_topic = tf.groupBy("topic", "token").agg(F.sum("n").alias("a"))
-    topic_tot = per_topic.groupBy("topic").agg(F.sum("a").alias("A"))
-    token_tot = per_topic.groupBy("token").agg(F.sum("a").alias("all_n"))
-    grand = topic_tot.agg(F.sum("A").alias("ALL"))
+    topic_tot = per_topic.groupBy("topic").agg(F.sum("a").alias("topic_tokens"))
+    token_tot = per_topic.groupBy("token").agg(F.sum("a").alias("token_all"))
+    grand = topic_tot.agg(F.sum("topic_tokens").alias("all_tokens"))
     x = (
         per_topic.join(topic_tot, "topic")
         .join(token_tot, "token")
         .crossJoin(F.broadcast(grand))
-        .withColumn("b", F.col("all_n") - F.col("a"))
-        .withColumn("B", F.col("ALL") - F.col("A"))
+        .withColumn("b", F.col("token_all") - F.col("a"))
+        .withColumn("other_tokens", F.col("all_tokens") - F.col("topic_tokens"))
         .where(F.col("a") + F.col("b") >= min_count)
     )
-    lo = F.log((F.col("a") + 0.5) / (F.col("A") - F.col("a") + 0.5)) - F.log(
-        (F.col("b") + 0.5) / (F.col("B") - F.col("b") + 0.5)
+    lo = F.log((F.col("a") + 0.5) / (F.col("topic_tokens") - F.col("a") + 0.5)) - F.log(
+        (F.col("b") + 0.5) / (F.col("other_tokens") - F.col("b") + 0.5)
     )
     return x.select("topic", "token", F.col("a").cast("bigint"), F.col("b").cast("bigint"), lo.alias("log_odds"))
 
@@ -204,8 +213,8 @@ def url_domain_frequency(tweets: DataFrame) -> DataFrame:
     from postlens.functions.posts import url_domain
 
     posts = latest_copies(tweets, ["dataset", "entities"])
-    u = posts.select("dataset", "tweet_id", url_domain(F.explode("entities.urls.expanded_url")).alias("domain"))
-    u = u.where(F.col("domain").isNotNull())
+    u = posts.select("dataset", "tweet_id", F.explode("entities.urls.expanded_url").alias("url"))
+    u = u.select("dataset", "tweet_id", url_domain(F.col("url")).alias("domain")).where(F.col("domain").isNotNull())
     per_post = u.groupBy("dataset", "domain", "tweet_id").agg(F.count("*").alias("c"))
     return per_post.groupBy("dataset", "domain").agg(F.sum("c").alias("links"), F.count("*").alias("posts"))
 

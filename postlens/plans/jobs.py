@@ -133,3 +133,297 @@ def post_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_word_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return _load_word_lists(t.lexicon, t.stop_words)
+
+
+# ------------------------------------------------------------- more frequency
+
+
+def top_hashtags_per_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return frequency.top_hashtags_per_dataset(Tables(spark, tables_dir).tweets)
+
+
+def top_terms_per_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return frequency.top_terms_per_dataset(t.tweets, t.stop_words)
+
+
+def hashtag_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return frequency.hashtag_cooccurrence(Tables(spark, tables_dir).tweets)
+
+
+def mention_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return frequency.mention_frequency(Tables(spark, tables_dir).tweets)
+
+
+def url_domain_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return frequency.url_domain_frequency(Tables(spark, tables_dir).tweets)
+
+
+def bigram_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return frequency.bigram_frequency(t.tweets, t.stop_words)
+
+
+def term_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return frequency.term_document_frequency(t.tweets, t.stop_words)
+
+
+def tfidf_distinctive_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return frequency.tfidf_distinctive_terms(t.tweets, t.stop_words)
+
+
+def topic_term_log_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return frequency.topic_term_log_odds(t.tweets, t.stop_words, t.datasets)
+
+
+def term_trend_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return frequency.term_trend_by_date(t.tweets, t.stop_words, t.datasets)
+
+
+def hashtag_case_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return frequency.hashtag_case_variants(Tables(spark, tables_dir).tweets)
+
+
+def token_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return frequency.token_class_counts(Tables(spark, tables_dir).tweets)
+
+
+def non_ascii_char_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return frequency.non_ascii_char_frequency(Tables(spark, tables_dir).tweets)
+
+
+def stop_word_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return frequency.stop_word_share(t.tweets, t.stop_words)
+
+
+# ------------------------------------------------------------ more sentiment
+
+
+def token_polarity_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return sentiment.token_polarity_marks(t.tweets, t.lexicon)
+
+
+def sentiment_per_post(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return sentiment.sentiment_per_post(t.tweets, t.lexicon)
+
+
+def sentiment_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return sentiment.sentiment_by_user(t.tweets, t.lexicon)
+
+
+def sentiment_by_utc_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return sentiment.sentiment_by_utc_hour(t.tweets, t.lexicon)
+
+
+def sentiment_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return sentiment.sentiment_by_language(t.tweets, t.lexicon)
+
+
+def sentiment_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return sentiment.sentiment_reconciliation(t.tweets, t.lexicon)
+
+
+def hashtag_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return sentiment.hashtag_sentiment(t.tweets, t.lexicon)
+
+
+# ------------------------------------------------------------------ activity
+
+
+def _activity():
+    from postlens.operators import activity
+
+    return activity
+
+
+def user_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _activity().user_activity_summary(Tables(spark, tables_dir).tweets)
+
+
+def heavy_posters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _activity().heavy_posters(Tables(spark, tables_dir).tweets)
+
+
+def copypasta_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _activity().copypasta_clusters(Tables(spark, tables_dir).tweets)
+
+
+def retweet_cascades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _activity().retweet_cascades(Tables(spark, tables_dir).tweets)
+
+
+def top_reposted_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _activity().top_reposted_posts(Tables(spark, tables_dir).tweets)
+
+
+def language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _activity().language_mix(Tables(spark, tables_dir).tweets)
+
+
+def dataset_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return _activity().dataset_overview(t.tweets, t.lexicon, t.datasets)
+
+
+def collection_lag_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _activity().collection_lag_stats(Tables(spark, tables_dir).tweets)
+
+
+def post_length_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _activity().post_length_stats(Tables(spark, tables_dir).tweets)
+
+
+def validate_tweets(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rows breaking a basic rule; writes them to a quarantine table plus a per-rule summary."""
+    activity = _activity()
+    t = Tables(spark, tables_dir)
+    out = _out(spark, out_dir, "validate_tweets")
+    failing = files.materialize(activity.validate_tweets(t.tweets, t.datasets), out + "/quarantine")
+    activity.validation_summary(failing).write.mode("overwrite").parquet(out + "/summary")
+    return failing
+
+
+def hashtag_text_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _activity().hashtag_text_mismatch(Tables(spark, tables_dir).tweets)
+
+
+def lexicon_overlap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _activity().lexicon_overlap_report(Tables(spark, tables_dir).lexicon)
+
+
+# -------------------------------------------------------------------- labels
+
+
+def label_consensus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postlens.operators import labels
+
+    return labels.label_consensus(Tables(spark, tables_dir).tweet_labels)
+
+
+def annotator_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postlens.operators import labels
+
+    return labels.annotator_agreement(Tables(spark, tables_dir).tweet_labels)
+
+
+def lexicon_label_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postlens.operators import labels
+
+    t = Tables(spark, tables_dir)
+    return labels.lexicon_label_agreement(t.tweets, t.lexicon, t.tweet_labels)
+
+
+# -------------------------------------------------------------------- ingest
+
+
+def ingest_tweet_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parse the feed; writes the post table by dataset and the quarantined lines beside it."""
+    from postlens.operators import ingest
+
+    t = Tables(spark, tables_dir)
+    out = _out(spark, out_dir, "ingest_tweet_lines")
+    classified = files.materialize(ingest.classify_lines(t.tweet_lines), out + "/classified")
+    ingest.write_post_table(ingest.posts_from_lines(classified), out + "/posts")
+    classified.where(F.col("kind") == "malformed").select(
+        "file_name", "line_no", "line", F.lit("malformed").alias("reason")
+    ).write.mode("overwrite").parquet(out + "/quarantine")
+    return ingest.read_post_table(spark, out + "/posts")
+
+
+def quarantine_bad_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Broken feed lines; writes them to a quarantine folder."""
+    from postlens.operators import ingest
+
+    out = _out(spark, out_dir, "quarantine")
+    bad = ingest.quarantine_bad_lines(Tables(spark, tables_dir).tweet_lines)
+    return files.materialize(bad, out + "/quarantine")
+
+
+def ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postlens.operators import ingest
+
+    return ingest.ingest_audit(Tables(spark, tables_dir).tweet_lines)
+
+
+def apply_delete_notices(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Feed posts left after delete notices; stores the cleaned post table."""
+    from postlens.operators import ingest
+
+    out = _out(spark, out_dir, "posts_after_deletes")
+    kept = ingest.apply_delete_notices(Tables(spark, tables_dir).tweet_lines)
+    return files.materialize(kept, out + "/posts")
+
+
+# -------------------------------------------------------------------- approx
+
+
+def approx_distinct_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postlens.operators import approx
+
+    t = Tables(spark, tables_dir)
+    return approx.approx_distinct_terms(t.tweets, t.stop_words)
+
+
+def approx_distinct_users_per_hashtag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postlens.operators import approx
+
+    return approx.approx_distinct_users_per_hashtag(Tables(spark, tables_dir).tweets)
+
+
+def approx_heavy_hitter_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postlens.operators import approx
+
+    t = Tables(spark, tables_dir)
+    return approx.approx_heavy_hitter_terms(t.tweets, t.stop_words)
+
+
+def approx_post_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postlens.operators import approx
+
+    return approx.approx_post_length_quantiles(Tables(spark, tables_dir).tweets)
+
+
+def sample_posts_per_dataset(spark: SparkSession, tables_dir: str, seed: int = 7) -> DataFrame:
+    from postlens.operators import approx
+
+    return approx.sample_posts_per_dataset(Tables(spark, tables_dir).tweets, seed)
+
+
+def approx_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postlens.operators import approx
+
+    t = Tables(spark, tables_dir)
+    return approx.approx_daily_active_users(t.tweets, t.datasets)
+
+
+# --------------------------------------------------------------------- graph
+
+
+def mention_graph_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postlens.operators import graph
+
+    return graph.mention_graph_edges(Tables(spark, tables_dir).tweets)
+
+
+def mention_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postlens.operators import graph
+
+    return graph.mention_pagerank(Tables(spark, tables_dir).tweets)
+
+
+def hashtag_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postlens.operators import graph
+
+    return graph.hashtag_components(Tables(spark, tables_dir).tweets)
