@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # created_at as the platform writes it: weekday, month, day, time, offset, year.
-CREATED_AT_REGEX = r"^[A-Z][a-z]{2} [A-Z][a-z]{2} \d{2} \d{2}:\d{2}:\d{2} [+-]\d{4} \d{4}$"
+CREATED_AT_REGEX = r"^[A-Z][a-z]{2} [A-Z][a-z]{2} \d{2} \d{2}:\d{2}:\d{2} [+-]\d{4} \d{4}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -32,7 +32,7 @@ def written_hour(created_at: Column | str) -> Column:
     """
     field = F.split_part(_col(created_at), F.lit(" "), F.lit(4))
     part = F.split_part(field, F.lit(":"), F.lit(1))
-    return F.when(part.rlike(r"^[+-]?\d+$"), part.try_cast("int"))
+    return F.when(part.rlike(r"^[+-]?\d+\z"), part.try_cast("int"))
 
 
 def event_time(created_at: Column | str) -> Column:

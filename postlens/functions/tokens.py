@@ -124,7 +124,7 @@ def token_class(token: Column | str) -> Column:
     tok = _col(token)
     expr = None
     for name, pattern in TOKEN_CLASSES:
-        cond = tok.rlike("^(?:" + pattern + ")$")
+        cond = tok.rlike("^(?:" + pattern + r")\z")
         expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
     return expr.otherwise(F.lit("single_char"))
 
@@ -139,3 +139,17 @@ def duckdb_clean_tokens(text_sql: str) -> str:
         "lambda t: t <> '' AND NOT starts_with(t, 'http') AND NOT starts_with(t, '#') "
         "AND NOT starts_with(t, '@') AND t <> 'rt')"
     ).format(t=text_sql, p=pat, q=punct)
+
+
+def duckdb_raw_tokens(text_sql: str) -> str:
+    """The raw tokenizer as a DuckDB expression, for reference queries."""
+    return "regexp_extract_all({t}, '{p}')".format(t=text_sql, p=TOKEN_PATTERN_RE2.replace("'", "''"))
+
+
+def duckdb_token_class(token_sql: str) -> str:
+    """The tokenizer class of a raw token as a DuckDB expression."""
+    whens = " ".join(
+        "WHEN regexp_full_match({t}, '{p}') THEN '{n}'".format(t=token_sql, p=p.replace("++", "+").replace("'", "''"), n=n)
+        for n, p in TOKEN_CLASSES
+    )
+    return f"CASE {whens} ELSE 'single_char' END"

@@ -56,3 +56,34 @@ def cleaned_tokens(tweets: DataFrame, *keep: str, reposts: bool = True) -> DataF
     return tweets.select(*keep, F.explode(clean_tokens(text)).alias("token"))
 
 
+
+
+def _duck():
+    from postlens.functions.tokens import PUNCTUATION, duckdb_raw_tokens
+
+    return duckdb_raw_tokens("text"), PUNCTUATION.replace("'", "''")
+
+
+TOKENIZE_POSTS_SQL = """
+SELECT tweet_id, collected_at, CAST(pos AS INTEGER) AS pos, token FROM (
+  SELECT tweet_id, collected_at, unnest({raw}) AS token, unnest(range(len({raw}))) AS pos FROM tweets
+  WHERE text IS NOT NULL)
+""".format(raw=_duck()[0])
+
+PREPROCESS_POSTS_SQL = """
+WITH t AS (SELECT tweet_id, collected_at, list_filter({raw}, lambda x: NOT starts_with(x, '@')) AS toks FROM tweets
+           WHERE text IS NOT NULL)
+SELECT tweet_id, collected_at, CAST(pos AS INTEGER) AS pos, token FROM (
+  SELECT tweet_id, collected_at, unnest(toks) AS token, unnest(range(len(toks))) AS pos FROM t)
+""".format(raw=_duck()[0])
+
+DROP_REPOSTS_SQL = """
+SELECT tweet_id, collected_at, dataset, text FROM tweets WHERE text IS NULL OR NOT starts_with(text, 'RT')
+"""
+
+POST_HOURS_SQL = """
+SELECT tweet_id, collected_at, created_at,
+       CASE WHEN regexp_matches(split_part(split_part(created_at, ' ', 4), ':', 1), '^[+-]?[0-9]+$')
+            THEN TRY_CAST(split_part(split_part(created_at, ' ', 4), ':', 1) AS INTEGER) END AS hour
+FROM tweets
+"""

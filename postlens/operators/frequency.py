@@ -11,7 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlens.functions.tokens import clean_tokens, duckdb_clean_tokens, lower_simple, raw_tokens, token_class
+from postlens.functions.tokens import (
+    clean_tokens,
+    duckdb_clean_tokens,
+    duckdb_raw_tokens,
+    duckdb_token_class,
+    lower_simple,
+    raw_tokens,
+    token_class,
+)
 from postlens.operators.dedupe import latest_copies
 from postlens.sources.wordlists import bounded_broadcast, inline_words, stop_entries, stop_marks
 
@@ -237,7 +245,7 @@ def token_class_counts(tweets: DataFrame) -> DataFrame:
 def non_ascii_char_frequency(tweets: DataFrame) -> DataFrame:
     """Cleaned tokens that are one non-ASCII code point (emoji, accents, quotes), per dataset."""
     toks = tweets.select("dataset", F.explode(clean_tokens("text")).alias("token"))
-    one = toks.where(F.col("token").rlike(r"^[^\x00-\x7F]$"))
+    one = toks.where(F.col("token").rlike(r"^[^\x00-\x7F]\z"))
     return one.groupBy("dataset", "token").agg(F.count("*").alias("n"))
 
 
@@ -295,3 +303,94 @@ SELECT d.dataset, coalesce(tokens, 0) AS tokens, coalesce(en_hits, 0) AS en_hits
        CASE WHEN coalesce(tokens, 0) = 0 THEN NULL ELSE removed / tokens::DOUBLE END AS share_removed
 FROM (SELECT DISTINCT dataset FROM tweets) d LEFT JOIN c USING (dataset)
 """
+
+_LATEST = "(SELECT * FROM tweets QUALIFY row_number() OVER (PARTITION BY tweet_id ORDER BY collected_at DESC) = 1)"
+_CONTENT = f"(SELECT * FROM (SELECT tweet_id, dataset, unnest({_CLEAN}) AS token FROM __src__) WHERE token NOT IN (SELECT token FROM {_STOP}))"
+
+HASHTAG_COOCCURRENCE_SQL = f"""
+WITH t AS (SELECT tweet_id, dataset,
+                  list_distinct(list_filter(list_transform(entities.hashtags, lambda h: h.text), lambda x: x IS NOT NULL)) AS tags
+           FROM {_LATEST}),
+e AS (SELECT tweet_id, dataset, unnest(tags) AS tag FROM t)
+SELECT a.dataset, a.tag AS tag_a, b.tag AS tag_b, CAST(count(*) AS BIGINT) AS posts
+FROM e a JOIN e b ON a.tweet_id = b.tweet_id AND a.tag < b.tag
+GROUP BY ALL
+"""
+
+MENTION_FREQUENCY_SQL = f"""
+SELECT dataset, m.id AS user_id, min(m.screen_name) AS screen_name, CAST(count(*) AS BIGINT) AS mentions,
+       CAST(count(DISTINCT tweet_id) AS BIGINT) AS posts
+FROM (SELECT dataset, tweet_id, unnest(entities.user_mentions) AS m FROM {_LATEST})
+WHERE m.id IS NOT NULL GROUP BY dataset, m.id
+"""
+
+URL_DOMAIN_FREQUENCY_SQL = f"""
+SELECT dataset, lower(regexp_replace(regexp_extract(u, '://([^/?#]*)', 1), ':[0-9]*$', '')) AS domain,
+       CAST(count(*) AS BIGINT) AS links, CAST(count(DISTINCT tweet_id) AS BIGINT) AS posts
+FROM (SELECT dataset, tweet_id, unnest(entities.urls).expanded_url AS u FROM {_LATEST})
+WHERE u IS NOT NULL AND contains(u, '://') GROUP BY ALL
+"""
+
+BIGRAM_FREQUENCY_SQL = f"""
+WITH s AS (SELECT list(token) AS stop FROM {_STOP}),
+t AS (SELECT dataset, list_filter({_CLEAN}, lambda x: NOT list_contains(s.stop, x)) AS toks FROM tweets CROSS JOIN s),
+p AS (SELECT dataset, unnest(toks[1:len(toks) - 1]) AS first, unnest(toks[2:]) AS second FROM t WHERE len(toks) >= 2)
+SELECT dataset, first, second, CAST(count(*) AS BIGINT) AS n FROM p GROUP BY ALL
+"""
+
+TERM_DOCUMENT_FREQUENCY_SQL = f"""
+SELECT dataset, token, CAST(count(DISTINCT tweet_id) AS BIGINT) AS posts, CAST(count(*) AS BIGINT) AS n
+FROM {_CONTENT.replace('__src__', _LATEST)} GROUP BY dataset, token
+"""
+
+TFIDF_DISTINCTIVE_TERMS_SQL = f"""
+WITH tf AS ({TERM_FREQUENCY_SQL}),
+tot AS (SELECT dataset, sum(n) AS s FROM tf GROUP BY dataset),
+df AS (SELECT token, count(*) AS df FROM tf GROUP BY token),
+d AS (SELECT count(DISTINCT dataset) AS d FROM tf),
+sc AS (SELECT tf.dataset, tf.token, tf.n, (tf.n / tot.s) * ln(d.d / df.df) AS score
+       FROM tf JOIN tot USING (dataset) JOIN df USING (token) CROSS JOIN d)
+SELECT dataset, CAST(rank AS INTEGER) AS rank, token, n, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY dataset ORDER BY score DESC, token) AS rank FROM sc) WHERE rank <= 20
+"""
+
+TOPIC_TERM_LOG_ODDS_SQL = f"""
+WITH tf AS (SELECT d.topic, f.token, f.n FROM ({TERM_FREQUENCY_SQL}) f JOIN datasets d USING (dataset)),
+pt AS (SELECT topic, token, sum(n) AS a FROM tf GROUP BY ALL),
+tt AS (SELECT topic, sum(a) AS ta FROM pt GROUP BY topic),
+kt AS (SELECT token, sum(a) AS ka FROM pt GROUP BY token),
+g AS (SELECT sum(ta) AS ga FROM tt)
+SELECT pt.topic, pt.token, CAST(a AS BIGINT) AS a, CAST(ka - a AS BIGINT) AS b,
+       ln((a + 0.5) / (ta - a + 0.5)) - ln((ka - a + 0.5) / ((ga - ta) - (ka - a) + 0.5)) AS log_odds
+FROM pt JOIN tt USING (topic) JOIN kt USING (token) CROSS JOIN g WHERE ka >= 20
+"""
+
+TERM_TREND_BY_DATE_SQL = f"""
+WITH tf AS (SELECT d.topic, d.collected_on, f.dataset, f.token, f.n FROM ({TERM_FREQUENCY_SQL}) f JOIN datasets d USING (dataset)),
+tot AS (SELECT dataset, sum(n) AS s FROM tf GROUP BY dataset),
+cur AS (SELECT tf.*, tf.n / tot.s AS share FROM tf JOIN tot USING (dataset)),
+dates AS (SELECT topic, collected_on, lag(collected_on) OVER (PARTITION BY topic ORDER BY collected_on) AS prev_on
+          FROM (SELECT DISTINCT topic, collected_on FROM tf))
+SELECT c.topic, c.collected_on, c.token, c.n, c.share,
+       CASE WHEN dt.prev_on IS NULL THEN NULL ELSE coalesce(p.share, 0.0) END AS prev_share
+FROM cur c JOIN dates dt USING (topic, collected_on)
+LEFT JOIN cur p ON p.topic = c.topic AND p.collected_on = dt.prev_on AND p.token = c.token
+"""
+
+HASHTAG_CASE_VARIANTS_SQL = f"""
+WITH c AS (SELECT hashtag, sum(n) AS n FROM ({HASHTAG_FREQUENCY_SQL}) GROUP BY hashtag),
+f AS (SELECT lower(hashtag) AS folded, hashtag, CAST(n AS BIGINT) AS n,
+             CAST(count(*) OVER (PARTITION BY lower(hashtag)) AS INTEGER) AS spellings FROM c)
+SELECT folded, hashtag, n, spellings FROM f WHERE spellings >= 2
+"""
+
+NON_ASCII_CHAR_FREQUENCY_SQL = f"""
+SELECT dataset, token, CAST(count(*) AS BIGINT) AS n
+FROM (SELECT dataset, unnest({_CLEAN}) AS token FROM tweets)
+WHERE length(token) = 1 AND unicode(token) > 127 GROUP BY ALL
+"""
+
+TOKEN_CLASS_COUNTS_SQL = f"""
+SELECT dataset, {duckdb_token_class('token')} AS class, CAST(count(*) AS BIGINT) AS n
+FROM (SELECT dataset, unnest({duckdb_raw_tokens('text')}) AS token FROM tweets) GROUP BY ALL
+"""

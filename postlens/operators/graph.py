@@ -115,3 +115,11 @@ def hashtag_components(tweets: DataFrame, check_every: int = 3) -> DataFrame:
             labels = new.select("tag", "label")
     sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
     return labels.join(sizes, "label").select(F.col("tag").alias("hashtag"), F.col("label").alias("component"), "size")
+
+
+MENTION_GRAPH_EDGES_SQL = """
+WITH p AS (SELECT * FROM tweets QUALIFY row_number() OVER (PARTITION BY tweet_id ORDER BY collected_at DESC) = 1),
+m AS (SELECT tweet_id, user.id AS src, unnest(entities.user_mentions).id AS dst FROM p)
+SELECT src, dst, CAST(count(*) AS BIGINT) AS mentions, CAST(count(DISTINCT tweet_id) AS BIGINT) AS posts
+FROM m WHERE dst IS NOT NULL AND src IS NOT NULL AND dst <> src GROUP BY src, dst
+"""

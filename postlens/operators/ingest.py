@@ -126,3 +126,29 @@ FROM {_CLASS_SQL} GROUP BY file_name
 QUARANTINE_BAD_LINES_SQL = f"""
 SELECT file_name, line_no, line, 'malformed' AS reason FROM {_CLASS_SQL} WHERE kind = 'malformed'
 """
+
+_ID_SQL = """CASE WHEN json_type(line, '$.id') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(line, '$.id') AS BIGINT)
+     ELSE TRY_CAST(json_extract_string(line, '$.id_str') AS BIGINT) END"""
+
+INGEST_TWEET_LINES_SQL = f"""
+SELECT split_part(file_name, '/', 1) AS dataset, file_name, line_no, {_ID_SQL} AS tweet_id,
+       json_extract_string(line, '$.created_at') AS created_at, json_extract_string(line, '$.text') AS text,
+       json_extract_string(line, '$.lang') AS lang,
+       TRY_CAST(json_extract(line, '$.user.id') AS BIGINT) AS user_id,
+       json_extract_string(line, '$.user.screen_name') AS screen_name,
+       CASE WHEN json_type(line, '$.entities') = 'OBJECT' AND json_type(line, '$.entities.hashtags') = 'ARRAY'
+            THEN CAST(json_extract_string(line, '$.entities.hashtags[*].text') AS VARCHAR[]) END AS hashtags,
+       TRY_CAST(json_extract(line, '$.retweeted_status.id') AS BIGINT) AS retweeted_id
+FROM {_CLASS_SQL} WHERE kind = 'post'
+"""
+
+APPLY_DELETE_NOTICES_SQL = f"""
+WITH p AS ({INGEST_TWEET_LINES_SQL}),
+w AS (SELECT CASE WHEN json_type(line, '$.delete.status.id') IN ('BIGINT', 'UBIGINT')
+                  THEN CAST(json_extract(line, '$.delete.status.id') AS BIGINT)
+                  ELSE TRY_CAST(json_extract_string(line, '$.delete.status.id_str') AS BIGINT) END AS tweet_id
+      FROM {_CLASS_SQL} WHERE kind = 'delete')
+SELECT dataset, tweet_id, created_at, text, user_id FROM p
+WHERE tweet_id IS NOT NULL AND tweet_id NOT IN (SELECT tweet_id FROM w WHERE tweet_id IS NOT NULL)
+QUALIFY row_number() OVER (PARTITION BY tweet_id ORDER BY file_name, line_no) = 1
+"""

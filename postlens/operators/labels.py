@@ -86,8 +86,9 @@ def lexicon_label_agreement(tweets: DataFrame, lexicon: DataFrame, tweet_labels:
     return counts.withColumn("share", F.col("posts") / F.sum("posts").over(Window.partitionBy()))
 
 
-_VALID_SQL = """(SELECT label_id, tweet_id, annotator, lower(trim(label, E' \\t\\n\\r')) AS v FROM tweet_labels
-  WHERE lower(trim(label, E' \\t\\n\\r')) IN ('positive', 'negative', 'neutral'))"""
+_WS = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+_VALID_SQL = f"""(SELECT label_id, tweet_id, annotator, lower(trim(label, {_WS})) AS v FROM tweet_labels
+  WHERE lower(trim(label, {_WS})) IN ('positive', 'negative', 'neutral'))"""
 
 LABEL_CONSENSUS_SQL = f"""
 WITH c AS (SELECT tweet_id, count(*) FILTER (WHERE v = 'positive') AS p,
@@ -101,3 +102,36 @@ SELECT tweet_id, CAST(p + n + u AS BIGINT) AS votes,
        CASE WHEN winners = 1 THEN top / (p + n + u)::DOUBLE END AS agreement
 FROM m
 """
+
+ANNOTATOR_AGREEMENT_SQL = f"""
+WITH v AS {_VALID_SQL},
+c AS (SELECT tweet_id, count(*) FILTER (WHERE v = 'positive') AS p, count(*) FILTER (WHERE v = 'negative') AS n,
+             count(*) FILTER (WHERE v = 'neutral') AS u FROM v GROUP BY tweet_id),
+o AS (SELECT v.annotator, v.v, c.p - (v.v = 'positive')::INT AS p, c.n - (v.v = 'negative')::INT AS n,
+             c.u - (v.v = 'neutral')::INT AS u FROM v JOIN c USING (tweet_id)),
+m AS (SELECT annotator, v, greatest(p, n, u) AS top,
+             (p = greatest(p, n, u))::INT + (n = greatest(p, n, u))::INT + (u = greatest(p, n, u))::INT AS winners,
+             CASE WHEN p = greatest(p, n, u) THEN 'positive' WHEN n = greatest(p, n, u) THEN 'negative' ELSE 'neutral' END AS lab
+      FROM o),
+l AS (SELECT annotator, v, CASE WHEN top > 0 AND winners = 1 THEN lab END AS loo FROM m)
+SELECT annotator, CAST(count(*) AS BIGINT) AS labels, CAST(count(loo) AS BIGINT) AS compared,
+       CAST(count(*) FILTER (WHERE loo = v) AS BIGINT) AS agree,
+       CASE WHEN count(loo) = 0 THEN NULL ELSE count(*) FILTER (WHERE loo = v) / count(loo)::DOUBLE END AS rate
+FROM l GROUP BY annotator
+"""
+
+
+def _lexicon_label_agreement_sql() -> str:
+    from postlens.operators.sentiment import SENTIMENT_PER_POST_SQL
+
+    return f"""
+WITH c AS ({LABEL_CONSENSUS_SQL}), s AS ({SENTIMENT_PER_POST_SQL}),
+j AS (SELECT c.label, CASE WHEN s.positive > s.negative THEN 'positive' WHEN s.negative > s.positive THEN 'negative'
+                           ELSE 'neutral' END AS predicted
+      FROM c JOIN s USING (tweet_id) WHERE c.label IS NOT NULL)
+SELECT label, predicted, CAST(count(*) AS BIGINT) AS posts, count(*) / sum(count(*)) OVER () AS share
+FROM j GROUP BY ALL
+"""
+
+
+LEXICON_LABEL_AGREEMENT_SQL = _lexicon_label_agreement_sql()

@@ -309,3 +309,108 @@ HOURLY_SENTIMENT_SQL = f"""
 SELECT dataset, polarity, {_DUCK_HOUR} AS hour, CAST(count(*) AS BIGINT) AS n
 FROM ({SENTIMENT_HITS_SQL}) GROUP BY ALL
 """
+
+_LATEST = "(SELECT * FROM tweets QUALIFY row_number() OVER (PARTITION BY tweet_id ORDER BY collected_at DESC) = 1)"
+_MARKS = f"""(SELECT token, bool_or(polarity = 'pos') AS is_pos, bool_or(polarity = 'neg') AS is_neg
+  FROM {_LEX} GROUP BY token)"""
+_DUCK_EVENT = (
+    "CASE WHEN regexp_full_match(created_at, '[A-Z][a-z]{2} [A-Z][a-z]{2} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}') "
+    "THEN try_strptime(substr(created_at, 5), '%b %d %H:%M:%S %z %Y') END"
+)
+
+TOKEN_POLARITY_MARKS_SQL = f"""
+WITH tok AS (SELECT tweet_id, collected_at, unnest({_CLEAN}) AS token,
+                    unnest(range(len({_CLEAN}))) AS pos FROM {_KEPT})
+SELECT tweet_id, collected_at, CAST(pos AS INTEGER) AS pos, tok.token,
+       coalesce(m.is_pos, false) AS is_pos, coalesce(m.is_neg, false) AS is_neg
+FROM tok LEFT JOIN {_MARKS} m ON m.token = tok.token
+"""
+
+_PER_POST_COUNTS = f"""
+(SELECT p.tweet_id, p.dataset, p.user.id AS user_id, p.entities,
+        CAST(coalesce(sum(CASE WHEN m.is_pos THEN 1 ELSE 0 END), 0) AS BIGINT) AS positive,
+        CAST(coalesce(sum(CASE WHEN m.is_neg THEN 1 ELSE 0 END), 0) AS BIGINT) AS negative,
+        CAST(count(t.token) AS BIGINT) AS total
+ FROM (SELECT * FROM {_LATEST} WHERE text IS NULL OR NOT starts_with(text, 'RT')) p
+ LEFT JOIN (SELECT tweet_id, unnest({_CLEAN}) AS token FROM {_LATEST}) t ON t.tweet_id = p.tweet_id
+ LEFT JOIN {_MARKS} m ON m.token = t.token
+ GROUP BY p.tweet_id, p.dataset, p.user.id, p.entities)
+"""
+
+
+def _duck_score(pos: str, neg: str) -> str:
+    return f"CASE WHEN {pos} + {neg} = 0 THEN NULL ELSE ({pos} - {neg}) / ({pos} + {neg})::DOUBLE END"
+
+
+SENTIMENT_PER_POST_SQL = f"""
+SELECT tweet_id, dataset, positive, negative, total, {_duck_score('positive', 'negative')} AS polarity_score
+FROM {_PER_POST_COUNTS}
+"""
+
+SENTIMENT_BY_USER_SQL = f"""
+SELECT user_id, CAST(count(*) AS BIGINT) AS posts, CAST(sum(positive) AS BIGINT) AS positive,
+       CAST(sum(negative) AS BIGINT) AS negative, CAST(sum(total) AS BIGINT) AS total,
+       {_duck_score('sum(positive)', 'sum(negative)')} AS polarity_score
+FROM {_PER_POST_COUNTS} GROUP BY user_id
+"""
+
+HASHTAG_SENTIMENT_SQL = f"""
+SELECT dataset, hashtag, CAST(count(*) AS BIGINT) AS posts, CAST(sum(positive) AS BIGINT) AS positive,
+       CAST(sum(negative) AS BIGINT) AS negative, CAST(sum(total) AS BIGINT) AS total,
+       {_duck_score('sum(positive)', 'sum(negative)')} AS polarity_score
+FROM (SELECT dataset, positive, negative, total,
+             unnest(list_distinct(list_filter(list_transform(entities.hashtags, lambda h: h.text), lambda x: x IS NOT NULL))) AS hashtag
+      FROM {_PER_POST_COUNTS})
+GROUP BY dataset, hashtag
+"""
+
+SENTIMENT_BY_UTC_HOUR_SQL = f"""
+SELECT dataset, polarity, CAST(date_trunc('hour', {_DUCK_EVENT}) AS TIMESTAMP) AS utc_hour, CAST(count(*) AS BIGINT) AS n
+FROM ({SENTIMENT_HITS_SQL}) GROUP BY ALL
+"""
+
+SENTIMENT_BY_LANGUAGE_SQL = f"""
+WITH rows AS (SELECT row_number() OVER () AS rid, * FROM {_KEPT}),
+tok AS (SELECT rid, unnest({_CLEAN}) AS token FROM rows),
+per_row AS (SELECT r.rid, r.dataset, r.lang,
+                   count(t.token) AS total,
+                   count(*) FILTER (WHERE m.is_pos) AS positive, count(*) FILTER (WHERE m.is_neg) AS negative
+            FROM rows r LEFT JOIN tok t ON t.rid = r.rid LEFT JOIN {_MARKS} m ON m.token = t.token
+            GROUP BY r.rid, r.dataset, r.lang)
+SELECT dataset, lang, CAST(count(*) AS BIGINT) AS posts, CAST(sum(positive) AS BIGINT) AS positive,
+       CAST(sum(negative) AS BIGINT) AS negative, CAST(sum(total) AS BIGINT) AS total,
+       {_duck_score('sum(positive)', 'sum(negative)')} AS polarity_score
+FROM per_row GROUP BY dataset, lang
+"""
+
+SENTIMENT_RECONCILIATION_SQL = f"""
+WITH t AS ({SENTIMENT_TOTALS_SQL}),
+p AS (SELECT dataset, 'pos' AS polarity, positive AS totals FROM t
+      UNION ALL SELECT dataset, 'neg', negative FROM t),
+r AS (SELECT dataset, polarity, sum(n) AS s FROM ({SENTIMENT_KEYWORD_RANK_SQL}) GROUP BY ALL),
+h AS (SELECT dataset, polarity, sum(n) AS s FROM ({HOURLY_SENTIMENT_SQL}) GROUP BY ALL)
+SELECT p.dataset, p.polarity, p.totals, CAST(coalesce(r.s, 0) AS BIGINT) AS rank_sum,
+       CAST(coalesce(h.s, 0) AS BIGINT) AS hourly_sum,
+       p.totals = coalesce(r.s, 0) AND coalesce(r.s, 0) = coalesce(h.s, 0) AS agree
+FROM p LEFT JOIN r USING (dataset, polarity) LEFT JOIN h USING (dataset, polarity)
+"""
+
+HOURLY_SENTIMENT_LOG10_SQL = f"""
+SELECT dataset,
+       '#' || split_part(dataset, '-', 1) || ' (' || substr(split_part(dataset, '-', 2), 5, 2) || '/'
+         || substr(split_part(dataset, '-', 2), 7, 2) || '/' || substr(split_part(dataset, '-', 2), 1, 4)
+         || '): Temporal Sentiment' AS label,
+       polarity, hour, log10(n) AS log10_n
+FROM ({HOURLY_SENTIMENT_SQL}) WHERE hour IS NOT NULL
+"""
+
+HOURLY_SENTIMENT_SHARE_SQL = f"""
+SELECT dataset, hour, CAST(sum(CASE WHEN polarity = 'pos' THEN n ELSE 0 END) AS BIGINT) AS pos,
+       CAST(sum(CASE WHEN polarity = 'neg' THEN n ELSE 0 END) AS BIGINT) AS neg,
+       sum(CASE WHEN polarity = 'pos' THEN n ELSE 0 END) / sum(n)::DOUBLE AS positive_share
+FROM ({HOURLY_SENTIMENT_SQL}) GROUP BY dataset, hour
+"""
+
+READ_HOURLY_SERIES_SQL = f"""
+SELECT dataset, polarity, hour, CAST(n AS DOUBLE) AS n FROM ({HOURLY_SENTIMENT_SQL}) WHERE hour IS NOT NULL
+"""

@@ -47,4 +47,4 @@ def parse_line(line: Column) -> Column:
 
 def id_of(parsed_id: Column, parsed_id_str: Column) -> Column:
     """``id`` when it is a JSON integer, else ``id_str`` read as an integer, else NULL."""
-    return F.coalesce(parsed_id, F.when(parsed_id_str.rlike(r"^-?\d+$"), parsed_id_str.try_cast("bigint")))
+    return F.coalesce(parsed_id, F.when(parsed_id_str.rlike(r"^-?\d+\z"), parsed_id_str.try_cast("bigint")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -72,6 +73,10 @@ def _norm(v):
         if v.is_integer():
             return int(v)
         return round(v, 6)
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return v.isoformat() + "T00:00:00"
+    if isinstance(v, datetime.datetime) and not isinstance(v, pd.Timestamp):
+        v = pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
