@@ -1,114 +1,5 @@
-"""Shared fixtures: a local Spark session, the table folders and a DuckDB connection."""
+"""Fixtures for the test suite (defined in helpers.py so other suites can reuse them)."""
 
-from __future__ import annotations
+from helpers import odd, sf001, sf01, spark
 
-import datetime
-import math
-import os
-import tempfile
-
-import duckdb
-import numpy as np
-import pandas as pd
-import pytest
-from pyspark.sql import SparkSession
-
-TABLES = ("tweets", "tweet_lines", "tweet_labels", "lexicon", "stop_words", "datasets")
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
-@pytest.fixture(scope="session")
-def spark():
-    builder = (
-        SparkSession.builder.master("local[8]")
-        .appName("postlens-tests")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-    )
-    session = builder.getOrCreate()
-    session.sparkContext.setLogLevel("ERROR")
-    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="postlens-test-"))
-    yield session
-
-
-@pytest.fixture(scope="session")
-def sf001() -> str:
-    return data_dir("sf0.001")
-
-
-@pytest.fixture(scope="session")
-def sf01() -> str:
-    return data_dir("sf0.01")
-
-
-@pytest.fixture(scope="session")
-def odd() -> str:
-    return data_dir("odd")
-
-
-def duck_for(tables_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = os.path.join(tables_dir, name + ".parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if v is None or v is pd.NA or v is pd.NaT:
-        return None
-    if isinstance(v, np.generic):
-        return _norm(v.item())
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        if v.is_integer():
-            return int(v)
-        return round(v, 6)
-    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
-        return v.isoformat() + "T00:00:00"
-    if isinstance(v, datetime.datetime) and not isinstance(v, pd.Timestamp):
-        v = pd.Timestamp(v)
-    if isinstance(v, pd.Timestamp):
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return v.isoformat()
-    if hasattr(v, "tolist"):
-        return tuple(_norm(x) for x in v.tolist())
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if v is pd.NA or v is pd.NaT:
-        return None
-    if hasattr(v, "item"):
-        return _norm(v.item())
-    return v
-
-
-def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    out = []
-    for rec in pdf[columns].itertuples(index=False, name=None):
-        out.append(tuple(_norm(x) for x in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
-
-
-def assert_same_rows(spark_df, duck_sql: str, tables_dir: str) -> None:
-    """The Spark result equals the DuckDB reference query, as a multiset of rows."""
-    columns = spark_df.columns
-    got = rows_of(spark_df.toPandas(), columns)
-    con = duck_for(tables_dir)
-    want_pdf = con.execute(duck_sql).df()
-    assert list(want_pdf.columns) == columns, (list(want_pdf.columns), columns)
-    want = rows_of(want_pdf, columns)
-    assert len(got) == len(want), (len(got), len(want))
-    for g, w in zip(got, want):
-        assert g == w, (g, w)
+__all__ = ["odd", "sf001", "sf01", "spark"]
