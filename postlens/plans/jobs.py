@@ -427,3 +427,11 @@ def hashtag_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     from postlens.operators import graph
 
     return graph.hashtag_components(Tables(spark, tables_dir).tweets)
+
+
+def export_result_bundle(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every per-dataset analysis from one read of the posts, each in its own folder."""
+    from postlens.plans.bundle import export_result_bundle as bundle
+
+    t = Tables(spark, tables_dir)
+    return bundle(t.tweets, t.lexicon, t.stop_words, _out(spark, out_dir, "result_bundle"))

@@ -16,6 +16,9 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
+    # RFC 4180 quoting: a quote inside a quoted field is doubled.
+    "quote": '"',
+    "escape": '"',
 }
 
 
