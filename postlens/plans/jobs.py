@@ -435,3 +435,28 @@ def export_result_bundle(spark: SparkSession, tables_dir: str, out_dir: str | No
 
     t = Tables(spark, tables_dir)
     return bundle(t.tweets, t.lexicon, t.stop_words, _out(spark, out_dir, "result_bundle"))
+
+
+# ---------------------------------------------------------------- classifier
+
+
+def train_sentiment_classifier(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train on consensus labels, save the model and its held-out report, predict every post."""
+    from postlens.operators import classifier
+
+    t = Tables(spark, tables_dir)
+    out = _out(spark, out_dir, "sentiment_classifier")
+    feats = files.materialize(classifier.post_features(t.tweets, t.lexicon), out + "/features")
+    model = classifier.train(feats, t.tweet_labels)
+    model.write().overwrite().save(out + "/model")
+    preds = files.materialize(classifier.predict(model, feats), out + "/predictions")
+    classifier.evaluate(preds, t.tweet_labels).write.mode("overwrite").parquet(out + "/held_out_report")
+    return preds
+
+
+def evaluate_sentiment_classifier(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per-class precision and recall of the trained classifier on held-out labels."""
+    from postlens.operators import classifier
+
+    preds = train_sentiment_classifier(spark, tables_dir, out_dir)
+    return classifier.evaluate(preds, Tables(spark, tables_dir).tweet_labels)
