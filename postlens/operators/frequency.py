@@ -83,7 +83,6 @@ def bigram_frequency(tweets: DataFrame, stop_words: DataFrame) -> DataFrame:
         pairs = F.arrays_zip(F.slice(arr, 1, F.greatest(F.size(arr) - 1, F.lit(0))), F.slice(arr, 2, F.greatest(F.size(arr) - 1, F.lit(0))))
         rows = (
             tweets.select("dataset", toks.alias("toks"))
-            .where(F.size("toks") >= 2)
             .select("dataset", F.explode(pairs).alias("p"))
             .select("dataset", F.col("p")["0"].alias("first"), F.col("p")["1"].alias("second"))
         )

@@ -27,8 +27,14 @@ _ITEMS = "array<struct<kind:string,key:string>>"
 ANALYSES = ["hashtag_frequency", "term_frequency", "sentiment_totals", "sentiment_report", "sentiment_keyword_rank", "hourly_sentiment"]
 
 
-def post_counts(tweets: DataFrame) -> DataFrame:
-    """The compact count table of tokens and hashtags (see module doc)."""
+def post_counts(tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The compact count table of tokens and hashtags (see module doc).
+
+    The written hour is kept only for lexicon words of non-repost rows (the
+    only tokens the hourly series needs), so every other token collapses to
+    one row per dataset.  The lexicon test is a broadcast join on the token
+    rows, before the aggregation's shuffle.
+    """
     kept = ~is_repost_text("text")
     hour = written_hour("created_at")
     toks = F.transform(clean_tokens("text"), lambda t: F.struct(F.lit("t").alias("kind"), t.alias("key")))
@@ -41,14 +47,16 @@ def post_counts(tweets: DataFrame) -> DataFrame:
         kept.alias("kept"),
         F.when(kept, hour).alias("hour"),
         F.explode_outer(F.concat(F.coalesce(toks, F.array().cast(_ITEMS)), tags)).alias("i"),
-    )
-    # Hashtags and repost tokens need neither hour nor the kept flag.
-    rows = items.select(
+    ).select("dataset", "kept", "hour", F.col("i.kind").alias("kind"), F.col("i.key").alias("key"))
+    words = bounded_broadcast(lexicon_entries(lexicon).select(F.col("token").alias("key")).distinct().withColumn("word", F.lit(True)))
+    marked = items.join(words, "key", "left")
+    is_token = F.col("kind") == "t"
+    rows = marked.select(
         "dataset",
-        F.col("i.kind").alias("kind"),
-        F.when(F.col("i.kind") == "t", F.col("kept")).alias("kept"),
-        F.when((F.col("i.kind") == "t") & F.col("kept"), F.col("hour")).alias("hour"),
-        F.col("i.key").alias("key"),
+        "kind",
+        F.when(is_token, F.col("kept")).alias("kept"),
+        F.when(is_token & F.col("kept") & F.col("word").isNotNull(), F.col("hour")).alias("hour"),
+        "key",
     )
     return rows.groupBy("dataset", "kind", "kept", "hour", "key").agg(F.count("*").alias("n"))
 
@@ -103,7 +111,7 @@ def analyses_from_counts(counts: DataFrame, lexicon: DataFrame, stop_words: Data
 
 def export_result_bundle(tweets: DataFrame, lexicon: DataFrame, stop_words: DataFrame, out_dir: str) -> DataFrame:
     """Write every analysis to its own folder under ``out_dir``; return rows written per dataset."""
-    counts = files.materialize(post_counts(tweets), f"{out_dir}/_counts")
+    counts = files.materialize(post_counts(tweets, lexicon), f"{out_dir}/_counts")
     results = {name: files.materialize(df, f"{out_dir}/_tables/{name}") for name, df in analyses_from_counts(counts, lexicon, stop_words).items()}
     report = sentiment_report(results["sentiment_totals"])
     files.write_ranked_csv(results["hashtag_frequency"], f"{out_dir}/hashtag_frequency", ["dataset"], [F.desc("n"), F.asc("hashtag")])

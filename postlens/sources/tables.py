@@ -15,11 +15,30 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry text that analyses tokenize or parse.
+TEXT_TABLES = ("tweets", "tweet_lines")
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Scan the Parquet table ``name`` in ``tables_dir``."""
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Make sure CPU-heavy work on ``df`` can use every core.
+
+    A large collection is stored as many files and row groups, so its scan
+    is already wide and is returned unchanged.  A table stored as a single
+    row group scans as one task; only then are its rows dealt round-robin
+    over the cluster's default parallelism (after column pruning, which
+    Catalyst pushes below the repartition).
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
+
+
 class Tables:
     """Lazy accessors for one folder of tables, so jobs read each at most once."""
 
@@ -30,4 +49,5 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name not in TABLES:
             raise AttributeError(name)
-        return read_table(self.spark, self.tables_dir, name)
+        df = read_table(self.spark, self.tables_dir, name)
+        return spread(df) if name in TEXT_TABLES else df
