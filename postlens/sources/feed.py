@@ -48,3 +48,37 @@ def parse_line(line: Column) -> Column:
 def id_of(parsed_id: Column, parsed_id_str: Column) -> Column:
     """``id`` when it is a JSON integer, else ``id_str`` read as an integer, else NULL."""
     return F.coalesce(parsed_id, F.when(parsed_id_str.rlike(r"^-?\d+\z"), parsed_id_str.try_cast("bigint")))
+
+
+def read_feed_files(spark, paths: list[str] | str):
+    """Post rows straight from JSON-lines feed files, one folder per dataset.
+
+    Files are read as text lines (splittable, so a large file spreads over
+    many tasks) and each line goes through the same classification and
+    explicit-schema parse as the feed table: blank lines, delete and limit
+    notices give no post, broken lines are set aside.  ``dataset`` is the
+    name of each file's folder.  Returns ``(posts, broken)``: the posts as
+    ``(dataset, file_name, tweet_id, created_at, text, lang, user_id,
+    screen_name, hashtags, retweeted_id)`` and the broken lines as
+    ``(file_name, line)``.
+    """
+    lines = spark.read.text(paths).select(
+        F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)$", 1).alias("file_name"),
+        F.col("value").alias("line"),
+    )
+    kinds = lines.select("file_name", "line", line_kind(F.col("line")).alias("kind"), parse_line(F.col("line")).alias("j"))
+    j = F.col("j")
+    posts = kinds.where(F.col("kind") == "post").select(
+        F.substring_index("file_name", "/", 1).alias("dataset"),
+        "file_name",
+        id_of(j["id"], j["id_str"]).alias("tweet_id"),
+        j["created_at"].alias("created_at"),
+        j["text"].alias("text"),
+        j["lang"].alias("lang"),
+        j["user"]["id"].alias("user_id"),
+        j["user"]["screen_name"].alias("screen_name"),
+        j["entities"]["hashtags"]["text"].alias("hashtags"),
+        j["retweeted_status"]["id"].alias("retweeted_id"),
+    )
+    broken = kinds.where(F.col("kind") == "malformed").select("file_name", "line")
+    return posts, broken
