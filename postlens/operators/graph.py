@@ -25,51 +25,48 @@ def mention_graph_edges(tweets: DataFrame) -> DataFrame:
     return per_post.groupBy("src", "dst").agg(F.sum("c").alias("mentions"), F.count("*").alias("posts"))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 500, check_every: int = 5) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 1000, check_every: int = 5) -> DataFrame:
     """PageRank over weighted edges ``(src, dst, w)``; returns ``(user_id, rank)``.
 
-    Dangling nodes spread their rank evenly over all nodes.  Iterates until
-    no rank changes by more than ``tol`` of its value (checked every
-    ``check_every`` rounds, when the state is also checkpointed).
+    Dangling nodes spread their rank evenly over all nodes, like the
+    teleport step.  With both spreads uniform, the ranks are proportional to
+    the solution of ``x = (1 - d)/N + d * P^T x`` (the iteration without the
+    dangling term), normalized to sum to 1 at the end.  After the first
+    round a node without in-links keeps the constant ``(1 - d)/N``, so each
+    round is one join of the edges with the ranks of linked-to nodes and one
+    aggregation.  Rounds run until no value changes by more than ``tol`` of
+    itself between consecutive rounds, checked (and checkpointed) every
+    ``check_every`` rounds.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
     e = edges.groupBy("src", "dst").agg(F.sum("w").alias("w"))
     out_w = e.groupBy("src").agg(F.sum("w").alias("out_w"))
     e = e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")).checkpoint()
-    nodes = e.select(F.col("src").alias("id")).union(e.select(F.col("dst").alias("id"))).distinct()
-    has_out = out_w.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
-    nodes = nodes.join(has_out, "id", "left").select("id", F.coalesce("has_out", F.lit(False)).alias("has_out")).checkpoint()
+    nodes = e.select(F.col("src").alias("id")).union(e.select(F.col("dst").alias("id"))).distinct().checkpoint()
     n = nodes.count()
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n))
     base = (1.0 - damping) / n
-    for i in range(1, max_iter + 1):
-        dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("d"))
-        contrib = (
-            e.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
-        )
-        new = (
-            ranks.select("id", "has_out", F.col("rank").alias("old"))
-            .join(contrib, "id", "left")
-            .crossJoin(F.broadcast(dangling))
-            .select(
-                "id",
-                "has_out",
-                "old",
-                (F.lit(base) + damping * (F.coalesce("c", F.lit(0.0)) + F.col("d") / n)).alias("rank"),
-            )
-        )
+
+    def step(ranks: DataFrame, missing: float) -> DataFrame:
+        joined = e.join(ranks.select(F.col("id").alias("src"), "rank"), "src", "left")
+        c = joined.groupBy(F.col("dst").alias("id")).agg(F.sum(F.coalesce("rank", F.lit(missing)) * F.col("p")).alias("c"))
+        return c.select("id", (F.lit(base) + damping * F.col("c")).alias("rank"))
+
+    x = step(nodes.withColumn("rank", F.lit(1.0 / n)), 1.0 / n).checkpoint()
+    for i in range(2, max_iter + 1):
+        new = step(x, base)
         if i % check_every == 0:
-            new = new.checkpoint()
-            worst = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
-            ranks = new.select("id", "has_out", "rank")
+            paired = new.join(x.select("id", F.col("rank").alias("old")), "id", "full").checkpoint()
+            change = F.abs(F.coalesce("rank", F.lit(base)) - F.coalesce("old", F.lit(base))) / F.coalesce("rank", F.lit(base))
+            worst = paired.agg(F.max(change)).first()[0]
+            x = paired.where(F.col("rank").isNotNull()).select("id", "rank")
             if worst is None or worst <= tol:
                 break
         else:
-            ranks = new.select("id", "has_out", "rank")
-    return ranks.select(F.col("id").alias("user_id"), "rank")
+            x = new
+    ranks = nodes.join(x, "id", "left").select("id", F.coalesce("rank", F.lit(base)).alias("rank")).checkpoint()
+    total = ranks.agg(F.sum("rank")).first()[0]
+    return ranks.select(F.col("id").alias("user_id"), (F.col("rank") / F.lit(total)).alias("rank"))
 
 
 def mention_pagerank(tweets: DataFrame) -> DataFrame:

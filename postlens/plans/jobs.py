@@ -460,3 +460,22 @@ def evaluate_sentiment_classifier(spark: SparkSession, tables_dir: str, out_dir:
 
     preds = train_sentiment_classifier(spark, tables_dir, out_dir)
     return classifier.evaluate(preds, Tables(spark, tables_dir).tweet_labels)
+
+
+# ----------------------------------------------------------------- semantics
+
+
+def term_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word2Vec vectors of content terms of distinct posts."""
+    from postlens.operators import semantics
+
+    t = Tables(spark, tables_dir)
+    return semantics.term_embeddings(t.tweets, t.stop_words)
+
+
+def topic_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """K-means themes of distinct non-repost posts."""
+    from postlens.operators import semantics
+
+    t = Tables(spark, tables_dir)
+    return semantics.topic_clusters(t.tweets, t.stop_words)
