@@ -479,3 +479,11 @@ def topic_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     t = Tables(spark, tables_dir)
     return semantics.topic_clusters(t.tweets, t.stop_words)
+
+
+def frequency_csv_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write term frequency as ranked CSV per dataset and read it back with an explicit schema."""
+    t = Tables(spark, tables_dir)
+    out = _out(spark, out_dir, "term_frequency_csv")
+    files.write_ranked_csv(frequency.term_frequency(t.tweets, t.stop_words), out, ["dataset"], [F.desc("n"), F.asc("token")])
+    return files.read_csv(spark, out, "token STRING, n BIGINT, dataset STRING").select("dataset", "token", "n")

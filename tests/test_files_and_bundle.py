@@ -86,3 +86,7 @@ def test_bundle_tables_equal_single_analyses(spark, odd, name, sql):
     out = shared_dir(spark, "bundle")
     jobs.export_result_bundle(spark, odd, out)
     assert_same_rows(spark.read.parquet(f"{out}/_tables/{name}"), sql, odd)
+
+
+def test_frequency_csv_roundtrip(spark, odd):
+    assert_same_rows(jobs.frequency_csv_roundtrip(spark, odd), frequency.TERM_FREQUENCY_SQL, odd)
