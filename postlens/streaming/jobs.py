@@ -35,8 +35,21 @@ def _prepare(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
 
-def _run(writer, checkpoint: str) -> None:
-    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(spark: SparkSession, writer, checkpoint: str, state_partitions: int | None = None) -> None:
+    """Run the query over the files available now.
+
+    Stateful operators keep one state store per shuffle partition, and the
+    count is fixed in the checkpoint when the query first starts: it is set
+    to ``state_partitions`` (default: the cluster's parallelism) for the
+    start, then the session setting is restored.
+    """
+    parts = state_partitions or spark.sparkContext.defaultParallelism
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
@@ -87,7 +100,7 @@ def stream_dedupe_tweets(spark: SparkSession, landing: str, out: str, checkpoint
     _prepare(spark)
     firsts = first_arrivals(flat_posts(post_stream(spark, landing)))
     rows = firsts.select("tweet_id", "dataset", "created_at", "text", "retweeted_id", "collected_at")
-    _run(rows.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
+    _run(spark, rows.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
     return spark.read.parquet(out)
 
 
@@ -102,7 +115,7 @@ def stream_hourly_sentiment(spark: SparkSession, landing: str, lexicon: DataFram
     _prepare(spark)
     firsts = first_arrivals(flat_posts(post_stream(spark, landing)))
     counts = _kept_hits(firsts, lexicon).groupBy("dataset", "polarity", "hour").agg(F.count("*").alias("n"))
-    _run(counts.writeStream.outputMode("complete").foreachBatch(_replace_each_epoch(spark, out)), checkpoint)
+    _run(spark, counts.writeStream.outputMode("complete").foreachBatch(_replace_each_epoch(spark, out)), checkpoint)
     return keyed.read_current(spark, out)
 
 
@@ -118,7 +131,7 @@ def stream_sentiment_totals(spark: SparkSession, landing: str, lexicon: DataFram
         F.count_if(F.coalesce("is_neg", F.lit(False))).alias("negative"),
         F.count("token").alias("total"),
     )
-    _run(totals.writeStream.outputMode("complete").foreachBatch(_replace_each_epoch(spark, out)), checkpoint)
+    _run(spark, totals.writeStream.outputMode("complete").foreachBatch(_replace_each_epoch(spark, out)), checkpoint)
     t = keyed.read_current(spark, out)
     return t.select("dataset", "positive", "negative", "total", log_positive_share(F.col("positive"), F.col("total")).alias("log_positive_share"))
 
@@ -129,7 +142,7 @@ def stream_term_frequency(spark: SparkSession, landing: str, stop_words: DataFra
     rows = post_stream(spark, landing).select("dataset", F.explode(clean_tokens("text")).alias("token"))
     content = rows.join(F.broadcast(stop_entries(stop_words)), "token", "left_anti")
     counts = content.groupBy("dataset", "token").agg(F.count("*").alias("n"))
-    _run(counts.writeStream.outputMode("update").foreachBatch(_upsert_each_epoch(spark, out, ["dataset", "token"])), checkpoint)
+    _run(spark, counts.writeStream.outputMode("update").foreachBatch(_upsert_each_epoch(spark, out, ["dataset", "token"])), checkpoint)
     return keyed.read_current(spark, out)
 
 
@@ -156,7 +169,7 @@ def stream_hashtag_windows(spark: SparkSession, landing: str, out: str, checkpoi
     tags = kept.select("event_time", "dataset", F.explode("hashtags").alias("hashtag"))
     counts = tags.groupBy(F.window("event_time", "1 hour").alias("w"), "dataset", "hashtag").agg(F.count("*").alias("n"))
     rows = counts.select(F.col("w.start").alias("window_start"), "dataset", "hashtag", "n")
-    _run(rows.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
+    _run(spark, rows.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
     return spark.read.parquet(out)
 
 
@@ -174,7 +187,7 @@ def stream_late_posts(spark: SparkSession, landing: str, out: str, checkpoint: s
         F.when(F.col("event_time").isNull(), "unreadable").when(late, "late").alias("reason"),
         F.when(F.col("event_time").isNotNull(), lag_hours).alias("lag_hours"),
     ).where(F.col("reason").isNotNull())
-    _run(rows.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
+    _run(spark, rows.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
     return spark.read.parquet(out)
 
 
@@ -189,7 +202,7 @@ def stream_user_sessions(spark: SparkSession, landing: str, out: str, checkpoint
         F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"), F.count("*").alias("posts")
     )
     rows = sessions.select("user_id", "session_start", "session_end", "posts")
-    _run(rows.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
+    _run(spark, rows.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
     return spark.read.parquet(out)
 
 
@@ -212,7 +225,7 @@ def stream_trending_hashtags(
         ranked = top_per_group(batch.withColumn("g", F.struct("window_start", "topic")), "g", [F.desc("n"), F.asc("hashtag")], k)
         return ranked.select("window_start", "topic", F.col("rank").cast("int"), "hashtag", "n")
 
-    _run(rows.writeStream.outputMode("append").foreachBatch(_append_each_epoch(out, top)), checkpoint)
+    _run(spark, rows.writeStream.outputMode("append").foreachBatch(_append_each_epoch(out, top)), checkpoint)
     return _read_epochs(spark, out, "window_start TIMESTAMP, topic STRING, rank INT, hashtag STRING, n BIGINT")
 
 
@@ -230,7 +243,7 @@ def stream_ingest_tweet_lines(
         ).write.mode("overwrite").parquet(f"{out}/quarantine/epoch={epoch}")
         classified.unpersist()
 
-    _run(feed_file_stream(spark, landing, files_per_batch).writeStream.foreachBatch(sink), checkpoint)
+    _run(spark, feed_file_stream(spark, landing, files_per_batch).writeStream.foreachBatch(sink), checkpoint)
     schema = (
         "file_name STRING, line_no BIGINT, tweet_id BIGINT, created_at STRING, text STRING, lang STRING, "
         "user_id BIGINT, screen_name STRING, hashtags ARRAY<STRING>, retweeted_id BIGINT, epoch BIGINT, dataset STRING"
