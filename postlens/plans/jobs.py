@@ -101,8 +101,9 @@ def read_hourly_series(spark: SparkSession, tables_dir: str, out_dir: str | None
     out = _out(spark, out_dir, "hourly_series")
     t = Tables(spark, tables_dir)
     series = sentiment.hourly_sentiment(t.tweets, t.lexicon).where(F.col("hour").isNotNull())
-    files.write_ranked_csv(series.select("dataset", "polarity", "hour", "n"), out, ["dataset", "polarity"], [F.asc("hour")])
-    back = files.read_csv(spark, out, "hour INT, n DOUBLE, dataset STRING, polarity STRING")
+    series = files.materialize(series.select("dataset", "polarity", "hour", "n"), out + "/table")
+    files.write_ranked_csv(series, out + "/csv", ["dataset", "polarity"], [F.asc("hour")])
+    back = files.read_csv(spark, out + "/csv", "hour INT, n DOUBLE, dataset STRING, polarity STRING")
     return back.select("dataset", "polarity", "hour", "n")
 
 
@@ -485,5 +486,6 @@ def frequency_csv_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str |
     """Write term frequency as ranked CSV per dataset and read it back with an explicit schema."""
     t = Tables(spark, tables_dir)
     out = _out(spark, out_dir, "term_frequency_csv")
-    files.write_ranked_csv(frequency.term_frequency(t.tweets, t.stop_words), out, ["dataset"], [F.desc("n"), F.asc("token")])
-    return files.read_csv(spark, out, "token STRING, n BIGINT, dataset STRING").select("dataset", "token", "n")
+    table = files.materialize(frequency.term_frequency(t.tweets, t.stop_words), out + "/table")
+    files.write_ranked_csv(table, out + "/csv", ["dataset"], [F.desc("n"), F.asc("token")])
+    return files.read_csv(spark, out + "/csv", "token STRING, n BIGINT, dataset STRING").select("dataset", "token", "n")

@@ -90,3 +90,19 @@ def test_bundle_tables_equal_single_analyses(spark, odd, name, sql):
 
 def test_frequency_csv_roundtrip(spark, odd):
     assert_same_rows(jobs.frequency_csv_roundtrip(spark, odd), frequency.TERM_FREQUENCY_SQL, odd)
+
+
+def test_large_results_split_into_ordered_parts(spark):
+    rows = [("d1", f"t{i:03d}", i % 7) for i in range(300)] + [("d2", f"u{i:03d}", i % 5) for i in range(200)]
+    df = spark.createDataFrame(rows, "dataset STRING, token STRING, n BIGINT")
+    out = shared_dir(spark, "csv-split")
+    files.write_ranked_csv(df, out, ["dataset"], [F.desc("n"), F.asc("token")], rows_per_file=60)
+    for d in ["d1", "d2"]:
+        parts = sorted(glob.glob(os.path.join(_local(out), f"dataset={d}", "part-*.csv")))
+        assert len(parts) > 1
+        got = []
+        for p in parts:
+            with open(p, newline="", encoding="utf-8") as fh:
+                got += [(r[0], int(r[1])) for r in csv.reader(fh)]
+        want = sorted(((t, n) for ds, t, n in rows if ds == d), key=lambda x: (-x[1], x[0]))
+        assert got == want
