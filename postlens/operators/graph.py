@@ -42,13 +42,16 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
     checkpoint_root(spark)
     e = edges.groupBy("src", "dst").agg(F.sum("w").alias("w"))
     out_w = e.groupBy("src").agg(F.sum("w").alias("out_w"))
-    e = e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")).checkpoint()
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Edges are laid out by source once; each round only moves the ranks.
+    e = e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
+    e = e.repartition(parts, "src").checkpoint()
     nodes = e.select(F.col("src").alias("id")).union(e.select(F.col("dst").alias("id"))).distinct().checkpoint()
     n = nodes.count()
     base = (1.0 - damping) / n
 
     def step(ranks: DataFrame, missing: float) -> DataFrame:
-        joined = e.join(ranks.select(F.col("id").alias("src"), "rank"), "src", "left")
+        joined = e.join(ranks.select(F.col("id").alias("src"), "rank").repartition(parts, "src"), "src", "left")
         c = joined.groupBy(F.col("dst").alias("id")).agg(F.sum(F.coalesce("rank", F.lit(missing)) * F.col("p")).alias("c"))
         return c.select("id", (F.lit(base) + damping * F.col("c")).alias("rank"))
 
