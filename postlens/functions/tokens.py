@@ -130,7 +130,7 @@ def token_class(token: Column | str) -> Column:
 
 
 def duckdb_clean_tokens(text_sql: str) -> str:
-    """The cleaning chain as a DuckDB expression, for reference queries."""
+    """The cleaning chain as a DuckDB expression, for check queries."""
     pat = TOKEN_PATTERN_RE2.replace("'", "''")
     punct = PUNCTUATION.replace("'", "''")
     return (
@@ -142,7 +142,7 @@ def duckdb_clean_tokens(text_sql: str) -> str:
 
 
 def duckdb_raw_tokens(text_sql: str) -> str:
-    """The raw tokenizer as a DuckDB expression, for reference queries."""
+    """The raw tokenizer as a DuckDB expression, for check queries."""
     return "regexp_extract_all({t}, '{p}')".format(t=text_sql, p=TOKEN_PATTERN_RE2.replace("'", "''"))
 
 

@@ -261,7 +261,7 @@ def stop_word_share(tweets: DataFrame, stop_words: DataFrame) -> DataFrame:
     return agg.withColumn("share_removed", F.try_divide(F.col("removed").cast("double"), F.col("tokens").cast("double")))
 
 
-# Reference queries over the same tables, for DuckDB.
+# Check queries: the same results stated in SQL, for DuckDB over the same tables.
 _CLEAN = duckdb_clean_tokens("text")
 _STOP = "(SELECT DISTINCT word AS token FROM stop_words)"
 

@@ -263,7 +263,7 @@ def hashtag_sentiment(tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
     return agg.withColumn("polarity_score", polarity_score(F.col("positive"), F.col("negative")))
 
 
-# Reference queries over the same tables, for DuckDB.
+# Check queries: the same results stated in SQL, for DuckDB over the same tables.
 _CLEAN = duckdb_clean_tokens("text")
 _KEPT = "(SELECT * FROM tweets WHERE text IS NULL OR NOT starts_with(text, 'RT'))"
 _LEX = "(SELECT DISTINCT word AS token, polarity FROM lexicon WHERE polarity IN ('pos', 'neg'))"

@@ -104,7 +104,7 @@ def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
 
 
 def assert_same_rows(spark_df, duck_sql: str, tables_dir: str) -> None:
-    """The Spark result equals the DuckDB reference query, as a multiset of rows."""
+    """The Spark result equals the DuckDB check query, as a multiset of rows."""
     columns = spark_df.columns
     got = rows_of(spark_df.toPandas(), columns)
     con = duck_for(tables_dir)
