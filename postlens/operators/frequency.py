@@ -107,15 +107,19 @@ def term_document_frequency(tweets: DataFrame, stop_words: DataFrame) -> DataFra
 
 
 def tfidf_distinctive_terms(tweets: DataFrame, stop_words: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` terms most distinctive of each dataset by tf-idf against the others."""
+    """The ``k`` terms most distinctive of each dataset by tf-idf against the others.
+
+    ``score = (n / tokens of the dataset) * ln(D / df)`` with ``D`` the number
+    of datasets and ``df`` the number of datasets using the term.
+    """
     tf = term_frequency(tweets, stop_words)
+    # One row per dataset, each carrying the number of datasets.
     totals = tf.groupBy("dataset").agg(F.sum("n").alias("dataset_tokens"))
-    n_datasets = tf.select(F.countDistinct("dataset").alias("D"))
+    totals = totals.withColumn("D", F.count("*").over(Window.partitionBy()))
     df_ = tf.groupBy("token").agg(F.count("*").alias("df"))
     scored = (
         tf.join(totals, "dataset")
         .join(df_, "token")
-        .crossJoin(F.broadcast(n_datasets))
         .withColumn("score", (F.col("n") / F.col("dataset_tokens")) * F.log(F.col("D") / F.col("df")))
     )
     ranked = top_per_group(scored, "dataset", [F.desc("score"), F.asc("token")], k)
@@ -132,13 +136,13 @@ def topic_term_log_odds(tweets: DataFrame, stop_words: DataFrame, datasets: Data
     meta = bounded_broadcast(datasets.select("dataset", "topic"))
     tf = term_frequency(tweets, stop_words).join(meta, "dataset")
     per_topic = tf.groupBy("topic", "token").agg(F.sum("n").alias("a"))
+    # One row per topic, each carrying the token total of all topics.
     topic_tot = per_topic.groupBy("topic").agg(F.sum("a").alias("topic_tokens"))
+    topic_tot = topic_tot.withColumn("all_tokens", F.sum("topic_tokens").over(Window.partitionBy()))
     token_tot = per_topic.groupBy("token").agg(F.sum("a").alias("token_all"))
-    grand = topic_tot.agg(F.sum("topic_tokens").alias("all_tokens"))
     x = (
         per_topic.join(topic_tot, "topic")
         .join(token_tot, "token")
-        .crossJoin(F.broadcast(grand))
         .withColumn("b", F.col("token_all") - F.col("a"))
         .withColumn("other_tokens", F.col("all_tokens") - F.col("topic_tokens"))
         .where(F.col("a") + F.col("b") >= min_count)
@@ -155,7 +159,7 @@ def term_trend_by_date(tweets: DataFrame, stop_words: DataFrame, datasets: DataF
     ``prev_share`` is NULL on a topic's first date and 0 when the term did
     not occur on the previous date.
     """
-    meta = F.broadcast(datasets.select("dataset", "topic", "collected_on"))
+    meta = bounded_broadcast(datasets.select("dataset", "topic", "collected_on"))
     tf = term_frequency(tweets, stop_words).join(meta, "dataset")
     totals = tf.groupBy("dataset").agg(F.sum("n").alias("dataset_tokens"))
     cur = tf.join(totals, "dataset").withColumn("share", F.col("n") / F.col("dataset_tokens"))

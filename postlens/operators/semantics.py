@@ -47,16 +47,22 @@ def term_embeddings(tweets: DataFrame, stop_words: DataFrame, size: int = 50, mi
 
 
 def nearest_terms(embeddings: DataFrame, token: str, k: int = 10) -> DataFrame:
-    """The ``k`` terms with the highest cosine similarity to ``token``."""
-    target = embeddings.where(F.col("token") == token).select(F.col("vector").alias("t"))
-    dot = F.aggregate(F.zip_with("vector", "t", lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
-    def norm(c):
-        return F.sqrt(F.aggregate(F.transform(c, lambda a: a * a), F.lit(0.0), lambda acc, x: acc + x))
-
-    scored = embeddings.crossJoin(F.broadcast(target)).where(F.col("token") != token)
-    return scored.select("token", (dot / (norm(F.col("vector")) * norm(F.col("t")))).alias("similarity")).orderBy(
-        F.desc("similarity"), "token"
-    ).limit(k)
+    """The ``k`` terms with the highest cosine similarity to ``token``.
+
+    The one query vector is fetched and inlined as a literal; every other
+    vector is scored where it lies.
+    """
+    row = embeddings.where(F.col("token") == token).select("vector").first()
+    if row is None:
+        return embeddings.sparkSession.createDataFrame([], "token STRING, similarity DOUBLE")
+    target = F.array(*[F.lit(float(v)) for v in row[0]])
+
+    def dot(a, b):
+        return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
+
+    sim = dot(F.col("vector"), target) / (F.sqrt(dot(F.col("vector"), F.col("vector"))) * F.sqrt(dot(target, target)))
+    others = embeddings.where(F.col("token") != token).select("token", sim.alias("similarity"))
+    return others.orderBy(F.desc("similarity"), "token").limit(k)
 
 
 def topic_clusters(tweets: DataFrame, stop_words: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:

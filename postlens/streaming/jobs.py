@@ -16,7 +16,7 @@ from postlens.functions.posts import event_time, is_repost_text, written_hour
 from postlens.functions.scores import log_positive_share
 from postlens.functions.tokens import clean_tokens
 from postlens.operators import keyed
-from postlens.sources.wordlists import lexicon_entries, lexicon_marks, stop_entries
+from postlens.sources.wordlists import bounded_broadcast, lexicon_entries, lexicon_marks, stop_entries
 from postlens.streaming.sources import feed_file_stream, post_stream
 from postlens.streaming.state import first_arrivals, flat_posts
 
@@ -107,7 +107,7 @@ def stream_dedupe_tweets(spark: SparkSession, landing: str, out: str, checkpoint
 def _kept_hits(firsts: DataFrame, lexicon: DataFrame) -> DataFrame:
     kept = firsts.where(~is_repost_text("text"))
     toks = kept.select("dataset", written_hour("created_at").alias("hour"), F.explode(clean_tokens("text")).alias("token"))
-    return toks.join(F.broadcast(lexicon_entries(lexicon)), "token")
+    return toks.join(bounded_broadcast(lexicon_entries(lexicon)), "token")
 
 
 def stream_hourly_sentiment(spark: SparkSession, landing: str, lexicon: DataFrame, out: str, checkpoint: str) -> DataFrame:
@@ -125,7 +125,7 @@ def stream_sentiment_totals(spark: SparkSession, landing: str, lexicon: DataFram
     firsts = first_arrivals(flat_posts(post_stream(spark, landing)))
     text = F.when(~is_repost_text("text"), F.col("text"))
     toks = firsts.select("dataset", F.explode_outer(clean_tokens(text)).alias("token"))
-    marked = toks.join(F.broadcast(lexicon_marks(lexicon)), "token", "left")
+    marked = toks.join(bounded_broadcast(lexicon_marks(lexicon)), "token", "left")
     totals = marked.groupBy("dataset").agg(
         F.count_if(F.coalesce("is_pos", F.lit(False))).alias("positive"),
         F.count_if(F.coalesce("is_neg", F.lit(False))).alias("negative"),
@@ -140,7 +140,7 @@ def stream_term_frequency(spark: SparkSession, landing: str, stop_words: DataFra
     """Running term counts per dataset (every row counts), upserted into a keyed table."""
     _prepare(spark)
     rows = post_stream(spark, landing).select("dataset", F.explode(clean_tokens("text")).alias("token"))
-    content = rows.join(F.broadcast(stop_entries(stop_words)), "token", "left_anti")
+    content = rows.join(bounded_broadcast(stop_entries(stop_words)), "token", "left_anti")
     counts = content.groupBy("dataset", "token").agg(F.count("*").alias("n"))
     _run(spark, counts.writeStream.outputMode("update").foreachBatch(_upsert_each_epoch(spark, out, ["dataset", "token"])), checkpoint)
     return keyed.read_current(spark, out)
@@ -214,7 +214,7 @@ def stream_trending_hashtags(
 
     _prepare(spark)
     kept = _watermarked(_on_time(_timed_first_arrivals(spark, landing)))
-    meta = F.broadcast(datasets.select("dataset", "topic"))
+    meta = bounded_broadcast(datasets.select("dataset", "topic"))
     tags = kept.join(meta, "dataset").select("event_time", "topic", F.explode("hashtags").alias("hashtag"))
     counts = tags.groupBy(F.window("event_time", "6 hours", "1 hour").alias("w"), "topic", "hashtag").agg(
         F.count("*").alias("n")
