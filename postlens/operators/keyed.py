@@ -49,21 +49,30 @@ def merged_batches(spark: SparkSession, root: str) -> set[str]:
     return {r[0] for r in spark.read.parquet(f"{root}/v={v}/batches").collect()}
 
 
-def merge(spark: SparkSession, root: str, batch: DataFrame, batch_id: str, combine) -> DataFrame:
+def merge(spark: SparkSession, root: str, batch: DataFrame, batch_id: str | int, combine) -> DataFrame:
     """Merge ``batch`` into the keyed table at ``root`` with ``combine(current, batch)``.
 
     ``combine`` receives the current rows (or None) and the batch and returns
     the new table.  A batch id merged before leaves the table unchanged.
-    Returns the current table after the merge.
+    String ids are kept as a set; an integer id is a stream epoch, and since
+    epochs only grow, only the last merged one is kept and any id up to it
+    counts as merged.  Returns the current table after the merge.
     """
     v = current_version(spark, root)
     done = merged_batches(spark, root)
-    if batch_id in done:
-        return read_current(spark, root)
+    if isinstance(batch_id, int):
+        last = max((int(b) for b in done), default=-1)
+        if batch_id <= last:
+            return read_current(spark, root)
+        keep = {str(batch_id)}
+    else:
+        if batch_id in done:
+            return read_current(spark, root)
+        keep = done | {batch_id}
     current = None if v is None else spark.read.parquet(f"{root}/v={v}/data")
     nxt = 0 if v is None else v + 1
     combine(current, batch).write.mode("overwrite").parquet(f"{root}/v={nxt}/data")
-    ids = spark.createDataFrame([(b,) for b in sorted(done | {batch_id})], "batch_id STRING")
+    ids = spark.createDataFrame([(b,) for b in sorted(keep)], "batch_id STRING")
     ids.coalesce(1).write.mode("overwrite").parquet(f"{root}/v={nxt}/batches")
     return spark.read.parquet(f"{root}/v={nxt}/data")
 

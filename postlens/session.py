@@ -29,7 +29,8 @@ def build_session(app_name: str = "postlens", master: str | None = None, **conf:
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, "spark.ui.enabled": "false", **conf}.items():
+    quiet = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
+    for key, value in {**RECOMMENDED_CONF, **quiet, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

@@ -59,7 +59,7 @@ def _replace_each_epoch(spark: SparkSession, root: str):
     """foreachBatch sink storing each epoch's rows as the new table version."""
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        keyed.merge(spark, root, batch, f"epoch-{epoch}", lambda current, new: new)
+        keyed.merge(spark, root, batch, int(epoch), lambda current, new: new)
 
     return sink
 
@@ -73,7 +73,7 @@ def _upsert_each_epoch(spark: SparkSession, root: str, key: list[str]):
                 return new
             return current.join(new.select(*key), key, "left_anti").unionByName(new)
 
-        keyed.merge(spark, root, batch, f"epoch-{epoch}", combine)
+        keyed.merge(spark, root, batch, int(epoch), combine)
 
     return sink
 
