@@ -33,10 +33,12 @@ def spread(df: DataFrame) -> DataFrame:
     over the cluster's default parallelism (after column pruning, which
     Catalyst pushes below the repartition).
     """
-    want = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
+    try:
+        want = df.sparkSession.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as is
         return df
-    return df.repartition(want)
+    return df if have >= want else df.repartition(want)
 
 
 class Tables:
