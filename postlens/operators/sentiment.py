@@ -141,8 +141,13 @@ def hourly_sentiment_share(hourly: DataFrame) -> DataFrame:
 
 
 def format_score(x):
-    """A double written with 12 significant digits, trailing zeros dropped."""
+    """A double written with 12 significant digits, trailing zeros dropped.
+
+    ``-3.5``, ``0.0`` and ``1e-05`` keep the usual short forms: at least one
+    digit after the point, no zeros before an exponent.
+    """
     s = F.format_string("%.12g", x)
+    s = F.regexp_replace(s, r"\.?0+(e)", "$1")
     return F.regexp_replace(s, r"(\.\d*?\d)0+$", "$1")
 
 
@@ -414,3 +419,13 @@ FROM ({HOURLY_SENTIMENT_SQL}) GROUP BY dataset, hour
 READ_HOURLY_SERIES_SQL = f"""
 SELECT dataset, polarity, hour, CAST(n AS DOUBLE) AS n FROM ({HOURLY_SENTIMENT_SQL}) WHERE hour IS NOT NULL
 """
+
+SENTIMENT_REPORT_SQL = f"""
+WITH t AS ({SENTIMENT_TOTALS_SQL}),
+s AS (SELECT *, printf('%.12g', log_positive_share) AS g FROM t),
+l AS (SELECT dataset, [
+        'POSITIVE TOKENS: ' || positive, 'NEGATIVE TOKENS: ' || negative, 'TOTAL TOKENS: ' || total, '',
+        'SENTIMENT SCORE: ' || CASE WHEN regexp_matches(g, '[.e]') THEN g ELSE g || '.0' END] AS lines
+      FROM s)
+SELECT dataset, CAST(i AS INTEGER) AS line_no, lines[i] AS line FROM l, range(1, 6) r(i)
+"""

@@ -178,3 +178,9 @@ def test_hashtags_from_entities_keep_case(spark):
     ).select("dataset", "text", F.struct(F.col("tags").alias("hashtags")).alias("entities"))
     got = {r["hashtag"]: r["n"] for r in frequency.hashtag_frequency(df).collect()}
     assert got == {"Vote": 2, "vote": 1}
+
+
+@pytest.mark.parametrize("value,text", [(-3.5, "-3.5"), (0.0, "0.0"), (1e-05, "1e-05"), (-3.266551024054123, "-3.26655102405")])
+def test_score_text_forms(spark, value, text):
+    df = spark.createDataFrame([(value,)], "x DOUBLE")
+    assert df.select(sentiment.format_score(F.col("x"))).first()[0] == text
