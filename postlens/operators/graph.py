@@ -123,3 +123,17 @@ m AS (SELECT tweet_id, user.id AS src, unnest(entities.user_mentions).id AS dst
 SELECT src, dst, CAST(count(*) AS BIGINT) AS mentions, CAST(count(DISTINCT tweet_id) AS BIGINT) AS posts
 FROM m WHERE dst IS NOT NULL AND src IS NOT NULL AND dst <> src GROUP BY src, dst
 """
+
+HASHTAG_COMPONENTS_SQL = """
+WITH RECURSIVE tags AS (
+  SELECT list_distinct(list_filter(list_transform(entities.hashtags, lambda h: h.text), lambda x: x IS NOT NULL)) AS t
+  FROM tweets),
+links AS (SELECT DISTINCT a, b FROM (SELECT unnest(t) AS a, t FROM tags), (SELECT unnest(t) AS b) WHERE a <> b),
+nodes AS (SELECT DISTINCT unnest(t) AS tag FROM tags),
+reach(tag, seen) AS (
+  SELECT tag, tag FROM nodes
+  UNION
+  SELECT r.tag, l.b FROM reach r JOIN links l ON l.a = r.seen),
+comp AS (SELECT tag, min(seen) AS component FROM reach GROUP BY tag)
+SELECT tag AS hashtag, component, CAST(count(*) OVER (PARTITION BY component) AS BIGINT) AS size FROM comp
+"""
