@@ -137,3 +137,21 @@ reach(tag, seen) AS (
 comp AS (SELECT tag, min(seen) AS component FROM reach GROUP BY tag)
 SELECT tag AS hashtag, component, CAST(count(*) OVER (PARTITION BY component) AS BIGINT) AS size FROM comp
 """
+
+MENTION_PAGERANK_SQL = f"""
+WITH RECURSIVE m AS ({MENTION_GRAPH_EDGES_SQL}),
+e AS (SELECT src, dst, mentions / sum(mentions) OVER (PARTITION BY src) AS p FROM m),
+nodes AS (SELECT src AS id FROM e UNION SELECT dst FROM e),
+c AS (SELECT count(*) AS n FROM nodes),
+it(i, id, x) AS (
+  SELECT 0, id, 1.0 / c.n FROM nodes, c
+  UNION ALL
+  SELECT any_value(s.i) + 1, s.id, 0.15 / any_value(c.n) + 0.85 * sum(s.contrib)
+  FROM (SELECT it.i, coalesce(e.dst, it.id) AS id, coalesce(it.x * e.p, 0.0) AS contrib
+        FROM it LEFT JOIN e ON e.src = it.id
+        UNION ALL
+        SELECT it.i, it.id, 0.0 FROM it) s, c
+  WHERE s.i < 200
+  GROUP BY s.id)
+SELECT id AS user_id, x / sum(x) OVER () AS rank FROM it WHERE i = 200
+"""
