@@ -136,3 +136,24 @@ def test_hashtag_components_match_union_find(spark, sf001):
         for m in members:
             expected[m] = (smallest, len(members))
     assert got == expected
+
+
+def test_daily_active_users(spark, sf01):
+    from postlens.functions.posts import utc_date
+
+    t = Tables(spark, sf01)
+    est = {(r["topic"], r["day"]): r["users_est"] for r in approx.approx_daily_active_users(t.tweets, t.datasets).collect()}
+    rows = t.tweets.join(t.datasets.select("dataset", "topic"), "dataset").select("topic", utc_date("collected_at").alias("day"), F.col("user.id").alias("u"))
+    exact = {(r["topic"], r["day"]): r["c"] for r in rows.groupBy("topic", "day").agg(F.countDistinct("u").alias("c")).collect()}
+    assert set(est) == set(exact)
+    close = 0
+    for key, c in exact.items():
+        if c < 100:
+            assert est[key] == c
+        close += abs(est[key] - c) <= 0.05 * c
+    assert close >= 0.95 * len(exact)
+    merged = approx.merge_user_sketches(approx.daily_user_sketches(t.tweets, t.datasets), "topic").collect()
+    whole = rows.groupBy("topic").agg(F.countDistinct("u").alias("c")).collect()
+    want = {r["topic"]: r["c"] for r in whole}
+    for r in merged:
+        assert abs(r["users_est"] - want[r["topic"]]) <= 0.05 * want[r["topic"]]
