@@ -35,6 +35,8 @@ ORDER = 4
 UNKNOWN = "und"
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# Labels that models are made for at most; there are about 7000 living languages.
+MOST_LANGUAGES = 10_000
 # Possible characters that a model keeps a little probability for.
 ALPHABET = 5000
 
@@ -182,10 +184,18 @@ def entropies(models: Models, texts: list) -> tuple[np.ndarray, np.ndarray]:
 
 
 def labelled_sample(docs: DataFrame, label: str, text: str, per_language: int) -> DataFrame:
-    """At most ``per_language`` labelled documents of each language, by hash of the text."""
-    known = docs.where(F.col(label).isNotNull() & F.col(text).isNotNull()).select(F.col(label).alias("lang"), F.col(text).alias("text"))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    return known.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
+    """At most ``per_language`` labelled documents of each language, by hash.
+
+    The rows of each language are counted first, so that only about three
+    times as many as needed are moved to be ranked.
+    """
+    known = docs.where(F.col(label).isNotNull() & F.col(text).isNotNull())
+    chance = F.xxhash64(text, *(["doc_id"] if "doc_id" in docs.columns else []))
+    rows = known.groupBy(F.col(label).alias("lang")).agg(F.count("*").alias("n"))
+    share = rows.select("lang", (F.lit(3.0 * per_language) / F.col("n") * (1 << 30)).alias("share"))
+    picked = known.select(F.col(label).alias("lang"), F.col(text).alias("text"), chance.alias("chance")).join(F.broadcast(share.limit(MOST_LANGUAGES)), "lang")
+    order = Window.partitionBy("lang").orderBy("chance", "text")
+    return picked.where(F.pmod("chance", F.lit(1 << 30)) < F.col("share")).withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
 
 
 def train(docs: DataFrame, label: str = "lang", text: str = "text", docs_per_language: int = 400, slack: float = 4.0) -> Models | None:
