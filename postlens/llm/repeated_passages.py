@@ -26,6 +26,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,16 +75,20 @@ class Hashes:
         self.sums = np.zeros(self.size + 1, np.uint64)
         np.cumsum(byte_numbers()[data] * up[: self.size], out=self.sums[1:])
 
+    def between(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mixed((self.sums[end] - self.sums[start]) * self.down[start])
+
     def of(self, length: int) -> np.ndarray:
         return mixed((self.sums[length:] - self.sums[:-length]) * self.down[: self.size - length + 1])
 
 
 def sampled(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
-    """Sampled suffixes: hash of the head, text, first stretch that samples it (place in the text), number of stretches."""
+    """Sampled suffixes: hash of the head, text, first stretch that samples it (place in the text), number of stretches, hash of all of them."""
     ends = np.cumsum([len(t) for t in texts])
     if not len(ends) or ends[-1] < length:
-        return (np.zeros(0, np.int64),) * 4
-    heads = Hashes(texts).of(HEAD)
+        return (np.zeros(0, np.int64),) * 5
+    hashes = Hashes(texts)
+    heads = hashes.of(HEAD)
     # The smallest hash in each stretch, with its place in the lower half.
     low = (heads & ~PLACE) | np.arange(len(heads), dtype=np.uint64)
     width, size = length - HEAD + 1, 1
@@ -95,12 +100,14 @@ def sampled(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])[: len(sample)]
     inside = np.flatnonzero(np.arange(length, len(sample) + length) <= ends[owner])
     if not len(inside):
-        return (np.zeros(0, np.int64),) * 4
+        return (np.zeros(0, np.int64),) * 5
     new = np.flatnonzero(np.concatenate([[True], (np.diff(sample[inside]) != 0) | (np.diff(inside) != 1)]))
     first = inside[new]
     text = owner[first]
     starts = ends - [len(t) for t in texts]
-    return heads[sample[first]].view(np.int64), text, first - starts[text], np.diff(np.append(new, len(inside)))
+    count = np.diff(np.append(new, len(inside)))
+    around = hashes.between(first, first + count + length - 1) + (sample[first] - first).astype(np.uint64)
+    return heads[sample[first]].view(np.int64), text, first - starts[text], count, around.view(np.int64)
 
 
 def buffers(texts: list) -> Iterator[tuple[int, list[bytes]]]:
@@ -118,14 +125,20 @@ def buffers(texts: list) -> Iterator[tuple[int, list[bytes]]]:
 
 
 def suffix_keys(docs: DataFrame, length: int) -> DataFrame:
-    """``key`` of every sampled suffix."""
+    """``key`` of every sampled suffix, and ``around``, a hash of all stretches that sample it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, texts in buffers(batch.column(0).to_pylist()):
-                yield pa.RecordBatch.from_arrays([pa.array(sampled(texts, length)[0])], names=["key"])
+                found = sampled(texts, length)
+                yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[4])], names=["key", "around"])
+
+    return docs.select("text").mapInArrow(run, "key long, around long")
 
-    return docs.select("text").mapInArrow(run, "key long")
+
+def merged(suffixes: DataFrame) -> DataFrame:
+    """One row per key: how often it occurs, and the ends of the range of ``around``."""
+    return suffixes.groupBy("key").agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high")).sortWithinPartitions("key")
 
 
 class SuffixLevels:
@@ -133,22 +146,26 @@ class SuffixLevels:
 
     def __init__(self) -> None:
         self.levels: list[tuple[int, DataFrame]] = []
-        self.merged = False
+        self.pending = False
 
     def add(self, keys: DataFrame) -> DataFrame:
-        """Take in the suffixes of a batch; returns those that occur twice in it or also in a level."""
-        if self.merged:
+        """Take in the suffixes of a batch; returns those that occur twice in it or also in a level.
+
+        ``differ`` tells the keys around which not all texts are equal.
+        """
+        if self.pending:
             size, array = self.levels.pop()
             self.levels.append((size, array.checkpoint()))
-        counted = keys.groupBy("key").agg(F.count("*").alias("n")).sortWithinPartitions("key").checkpoint()
-        shared = counted.where("n > 1").select("key")
+        array = merged(keys.select("key", F.lit(1).alias("n"), F.col("around").alias("low"), F.col("around").alias("high"))).checkpoint()
+        shared = array.where("n > 1").select("key", (F.col("low") != F.col("high")).alias("differ"))
         for _, level in self.levels:
-            shared = shared.union(counted.join(level, "key", "left_semi").select("key"))
-        shared = shared.distinct().checkpoint()
-        size, array, self.merged = counted.count(), counted.select("key"), False
+            both = array.join(level.select("key", F.col("low").alias("l"), F.col("high").alias("h")), "key")
+            shared = shared.union(both.select("key", (F.least("low", "l") != F.greatest("high", "h")).alias("differ")))
+        shared = shared.checkpoint()
+        size, self.pending = array.count(), False
         while self.levels and self.levels[-1][0] <= 2 * size:
             more, level = self.levels.pop()
-            array, size, self.merged = array.union(level).distinct().sortWithinPartitions("key"), size + more, True
+            array, size, self.pending = merged(array.union(level)), size + more, True
         self.levels.append((size, array))
         return shared
 
@@ -163,22 +180,32 @@ def bitmap(keys: DataFrame) -> np.ndarray:
     return out[1:].ravel()
 
 
-def shared_stretches(docs: DataFrame, shared: np.ndarray, length: int) -> DataFrame:
-    """Text around each sampled suffix that is marked as shared: ``key``, ``text_key``, ``start`` and ``body``."""
-    marks = docs.sparkSession.sparkContext.broadcast(shared)
+def marked(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    place = keys & (BITMAP_BITS - 1)
+    return (bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 > 0
+
+
+def shared_stretches(docs: DataFrame, shared: DataFrame, length: int) -> DataFrame:
+    """``key``, ``text_key``, ``start`` and ``end`` around each sampled suffix that is marked as shared.
+
+    ``body`` holds the text there if it may differ from that of other places
+    with the same suffix; it is null if all of them are equal.
+    """
+    context = docs.sparkSession.sparkContext
+    marks = context.broadcast((bitmap(shared), bitmap(shared.where("differ"))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = marks.value
+        all_shared, differ = marks.value
         for batch in batches:
             names = batch.column(1).to_numpy(zero_copy_only=False)
             for at, texts in buffers(batch.column(0).to_pylist()):
-                keys, owner, start, count = sampled(texts, length)
-                place = keys & (BITMAP_BITS - 1)
-                some = np.flatnonzero((bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1)
-                bodies = [texts[t][s : s + n + length - 1] for t, s, n in zip(owner[some].tolist(), start[some].tolist(), count[some].tolist(), strict=True)]
-                yield pa.RecordBatch.from_arrays([pa.array(keys[some]), pa.array(names[at + owner[some]]), pa.array(start[some]), pa.array(bodies, pa.binary())], names=["key", "text_key", "start", "body"])
+                keys, owner, start, count, _ = sampled(texts, length)
+                some = marked(all_shared, keys)
+                keys, owner, start, end = keys[some], owner[some], start[some], (start + count + length - 1)[some]
+                bodies = [texts[t][a:b] if d else None for t, a, b, d in zip(owner.tolist(), start.tolist(), end.tolist(), marked(differ, keys).tolist(), strict=True)]
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(names[at + owner]), pa.array(start), pa.array(end), pa.array(bodies, pa.binary())], names=["key", "text_key", "start", "end", "body"])
 
-    return docs.select("text", F.xxhash64("text").alias("text_key")).mapInArrow(run, "key long, text_key long, start long, body binary")
+    return docs.select("text", F.xxhash64("text").alias("text_key")).mapInArrow(run, "key long, text_key long, start long, end long, body binary")
 
 
 def repeated_ranges(stretches: DataFrame, length: int) -> DataFrame:
@@ -218,9 +245,22 @@ def repeated_ranges(stretches: DataFrame, length: int) -> DataFrame:
 
     schema = pa.schema([("text_key", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
 
+    def equal(rows: pa.RecordBatch, last: pa.RecordBatch | None) -> pa.RecordBatch:
+        """Rows with the key of a neighbour; ``last`` is the row in front of them."""
+        table = pa.Table.from_batches([last, rows] if last is not None else [rows])
+        same = np.diff(table.column("key").to_numpy()) == 0
+        twice = np.concatenate([same, [False]]) | np.concatenate([[False], same])
+        return table.filter(pa.array(twice)).select(schema.names).combine_chunks()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
+        last = None
         for batch in batches:
+            bare = batch.column("body").is_null()
+            if (rows := batch.filter(bare)).num_rows:
+                yield from equal(rows, last).to_batches()
+                last = rows.slice(rows.num_rows - 1)
+            batch = batch.filter(pc.invert(bare))
             if not batch.num_rows:
                 continue
             # The rows of the last suffix wait, since more of them may follow.
@@ -256,7 +296,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, batches: int
     for k in range(batches):
         found = levels.add(suffix_keys(docs.where(F.pmod(F.xxhash64("text"), F.lit(batches)) == k), length))
         shared = found if shared is None else shared.union(found)
-    ranges = repeated_ranges(shared_stretches(docs, bitmap(shared), length), length)
+    ranges = repeated_ranges(shared_stretches(docs, shared, length), length)
     by_text = ranges.groupBy("text_key").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     joined = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).join(by_text, "text_key", "left")
     fields = [(n, T.LongType(), pa.int64()) for n in ("n_bytes", "n_removed", "n_spans")] + [("kept", T.BinaryType(), pa.binary())]
