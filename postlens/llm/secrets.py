@@ -23,7 +23,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm.texts import neutral, read_documents
+from postlens.llm.texts import bounded_sample, neutral, read_documents
 
 ASSIGN = r"""(?:(?i)password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = "AKIA[A-Z0-9]{14,}"
@@ -43,7 +43,7 @@ def assigned_value(match: Column) -> Column:
 
 def labelled_strings(docs: DataFrame) -> DataFrame:
     """``(value, random)`` from a bounded sample of texts."""
-    sample = docs.where("text is not null").select("text").orderBy(F.xxhash64("text")).limit(SAMPLE_DOCS)
+    sample = bounded_sample(docs.where("text is not null").select("doc_id", "text"), SAMPLE_DOCS)
     found = F.transform(F.regexp_extract_all("text", F.lit(ASSIGN), F.lit(1)), lambda v: F.struct(F.substring(v, 1, 200).alias("value"), F.lit(True).alias("random")))
     digest = F.sha2("text", 512)
     made = F.array(*(F.struct(v.alias("value"), F.lit(True).alias("random")) for v in (digest, F.base64(F.unhex(digest)))))
@@ -51,6 +51,12 @@ def labelled_strings(docs: DataFrame) -> DataFrame:
     return sample.select(F.explode(F.concat(found, made, words)).alias("s")).select("s.value", "s.random")
 
 
+def transitions(counts: list[list[int]], weight: float = 5.0) -> list[float]:
+    """Chance of each symbol after each other one; rare pairs lean on how common the second symbol is."""
+    seen = [sum(column) + 0.5 for column in zip(*counts, strict=True)]
+    return [(n + weight * total / sum(seen)) / (sum(line) + weight) for line in counts for n, total in zip(line, seen, strict=True)]
+
+
 def log_ratios(labelled: DataFrame) -> list[float]:
     """For each pair of symbols how much likelier the second follows the first in random strings.
 
@@ -59,11 +65,11 @@ def log_ratios(labelled: DataFrame) -> list[float]:
     places = F.transform(F.sequence(F.lit(1), F.length("value") - 1), lambda i: F.substr("value", i, F.lit(2)))
     pairs = labelled.where(F.length("value") > 1).select("random", F.explode(places).alias("pair")).groupBy("random", "pair").count().collect()
     width = len(SYMBOLS) + 1
-    counts = {kind: [[0.5] * width for _ in range(width)] for kind in (True, False)}
+    counts = {kind: [[0] * width for _ in range(width)] for kind in (True, False)}
     for row in pairs:
         first, second = (SYMBOLS.find(c) + 1 for c in row.pair)
         counts[row.random][first][second] += row["count"]
-    chance = {kind: [math.log(n / sum(line)) for line in table for n in line] for kind, table in counts.items()}
+    chance = {kind: [math.log(p) for p in transitions(table)] for kind, table in counts.items()}
     return [0.0 if k < width else round(a - b, 3) for k, (a, b) in enumerate(zip(chance[True], chance[False], strict=True))]
 
 

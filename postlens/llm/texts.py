@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postlens.sources.tables import read_table
@@ -23,6 +24,16 @@ def neutral(docs: DataFrame, *kept: str) -> DataFrame:
     return docs.toDF(*(c if c in kept else f"column_{k}" for k, c in enumerate(docs.columns)))
 
 
+def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
+    """``size`` rows by the hash of their columns, or all if there are fewer.
+
+    Rows are counted first; only about three times as many as needed are
+    moved to be ranked, however large the table is.
+    """
+    chance = F.pmod(F.xxhash64(*(f"`{c}`" for c in rows.columns)), F.lit(1 << 30))
+    return rows.where(chance < 3 * size * (1 << 30) // max(rows.count(), 1)).orderBy(chance).limit(size)
+
+
 def slices(texts: list, limit: int = SLICE_CHARS) -> Iterator[tuple[int, int]]:
     """Ranges of consecutive texts that hold at most ``limit`` characters, or one long text."""
     start = size = 0

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.llm.components import connected_components
-from postlens.llm.texts import read_documents
+from postlens.llm.texts import bounded_sample, read_documents
 from postlens.session import checkpoint_root
 
 TILE_ROWS = 1000
@@ -41,7 +41,7 @@ MARGIN = 1e-9
 
 def principal_axes(vectors: DataFrame) -> dict[int, np.ndarray]:
     """For each vector length an orthogonal matrix with the widest axis first, from a sample."""
-    rows = vectors.select("embedding").orderBy(F.xxhash64("embedding")).limit(SAMPLE_ROWS).collect()
+    rows = bounded_sample(vectors.select("embedding"), SAMPLE_ROWS).collect()
     by_size: dict[int, list] = {}
     for row in rows:
         by_size.setdefault(len(row.embedding), []).append(row.embedding)
