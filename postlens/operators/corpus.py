@@ -45,19 +45,6 @@ def post_hours(tweets: DataFrame) -> DataFrame:
     return tweets.select(*POST_KEY, "created_at", written_hour("created_at").alias("hour"))
 
 
-def cleaned_tokens(tweets: DataFrame, *keep: str, reposts: bool = True) -> DataFrame:
-    """One row per cleaned token, carrying the ``keep`` columns.
-
-    With ``reposts=False`` the rows of reposts are kept but their text is
-    treated as empty, so callers that aggregate with ``explode_outer``
-    semantics still see every dataset.
-    """
-    text = F.col("text") if reposts else F.when(~is_repost_text("text"), F.col("text"))
-    return tweets.select(*keep, F.explode(clean_tokens(text)).alias("token"))
-
-
-
-
 def _duck():
     from postlens.functions.tokens import PUNCTUATION, duckdb_raw_tokens
 

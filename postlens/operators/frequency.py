@@ -139,13 +139,16 @@ def topic_term_log_odds(tweets: DataFrame, stop_words: DataFrame, datasets: Data
     # One row per topic, each carrying the token total of all topics.
     topic_tot = per_topic.groupBy("topic").agg(F.sum("a").alias("topic_tokens"))
     topic_tot = topic_tot.withColumn("all_tokens", F.sum("topic_tokens").over(Window.partitionBy()))
-    token_tot = per_topic.groupBy("token").agg(F.sum("a").alias("token_all"))
+    # Each frequent term meets every topic, also those that never use it.
+    topics = [r.topic for r in datasets.select("topic").distinct().collect() if r.topic is not None]
+    by_topic = F.map_from_entries(F.collect_list(F.struct("topic", "a"))).alias("by_topic")
+    frequent = per_topic.where(F.col("topic").isNotNull()).groupBy("token").agg(F.sum("a").alias("token_all"), by_topic)
+    counts = frequent.where(F.col("token_all") >= min_count).select("*", F.explode(F.array(*map(F.lit, topics))).alias("topic"))
     x = (
-        per_topic.join(topic_tot, "topic")
-        .join(token_tot, "token")
+        counts.withColumn("a", F.coalesce(F.try_element_at("by_topic", F.col("topic")), F.lit(0)))
+        .join(bounded_broadcast(topic_tot), "topic")
         .withColumn("b", F.col("token_all") - F.col("a"))
         .withColumn("other_tokens", F.col("all_tokens") - F.col("topic_tokens"))
-        .where(F.col("a") + F.col("b") >= min_count)
     )
     lo = F.log((F.col("a") + 0.5) / (F.col("topic_tokens") - F.col("a") + 0.5)) - F.log(
         (F.col("b") + 0.5) / (F.col("other_tokens") - F.col("b") + 0.5)
@@ -363,9 +366,10 @@ pt AS (SELECT topic, token, sum(n) AS a FROM tf GROUP BY ALL),
 tt AS (SELECT topic, sum(a) AS ta FROM pt GROUP BY topic),
 kt AS (SELECT token, sum(a) AS ka FROM pt GROUP BY token),
 g AS (SELECT sum(ta) AS ga FROM tt)
-SELECT pt.topic, pt.token, CAST(a AS BIGINT) AS a, CAST(ka - a AS BIGINT) AS b,
+SELECT topic, token, CAST(a AS BIGINT) AS a, CAST(ka - a AS BIGINT) AS b,
        ln((a + 0.5) / (ta - a + 0.5)) - ln((ka - a + 0.5) / ((ga - ta) - (ka - a) + 0.5)) AS log_odds
-FROM pt JOIN tt USING (topic) JOIN kt USING (token) CROSS JOIN g WHERE ka >= 20
+FROM (SELECT tt.topic, kt.token, coalesce(pt.a, 0) AS a, ta, ka, ga
+      FROM kt CROSS JOIN tt CROSS JOIN g LEFT JOIN pt ON pt.topic = tt.topic AND pt.token = kt.token WHERE ka >= 20)
 """
 
 TERM_TREND_BY_DATE_SQL = f"""

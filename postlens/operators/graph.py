@@ -67,6 +67,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
                 break
         else:
             x = new
+    else:
+        raise RuntimeError(f"ranks still change by more than {tol} after {max_iter} rounds")
     ranks = nodes.join(x, "id", "left").select("id", F.coalesce("rank", F.lit(base)).alias("rank")).checkpoint()
     total = ranks.agg(F.sum("rank")).first()[0]
     return ranks.select(F.col("id").alias("user_id"), (F.col("rank") / F.lit(total)).alias("rank"))

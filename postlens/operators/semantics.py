@@ -28,11 +28,16 @@ def content_token_lists(tweets: DataFrame, stop_words: DataFrame, reposts: bool
     posts = latest_copies(tweets, ["dataset", "text"])
     if not reposts:
         posts = posts.where(~is_repost_text("text"))
-    words = inline_words(stop_entries(stop_words))
-    toks = clean_tokens("text")
-    if words:
-        toks = F.filter(toks, lambda t: ~t.isin(words))
-    return posts.select("tweet_id", "dataset", F.coalesce(toks, F.array().cast("array<string>")).alias("terms"))
+    stops = stop_entries(stop_words)
+    words = inline_words(stops)
+    toks = F.coalesce(clean_tokens("text"), F.array().cast("array<string>"))
+    if words is not None:
+        return posts.select("tweet_id", "dataset", F.filter(toks, lambda t: ~t.isin(words)).alias("terms"))
+    # A longer list is joined, and each post's remaining terms are put back in order.
+    placed = posts.select("tweet_id", "dataset", F.posexplode_outer(toks).alias("place", "token"))
+    marked = placed.join(stops.select("token", F.lit(True).alias("stop")).distinct(), "token", "left")
+    kept = F.when(F.col("token").isNotNull() & F.col("stop").isNull(), F.struct("place", "token"))
+    return marked.groupBy("tweet_id", "dataset").agg(F.sort_array(F.collect_list(kept)).getField("token").alias("terms"))
 
 
 def term_embeddings(tweets: DataFrame, stop_words: DataFrame, size: int = 50, min_count: int = 5, seed: int = 7) -> DataFrame:
@@ -71,7 +76,7 @@ def topic_clusters(tweets: DataFrame, stop_words: DataFrame, k: int = 8, seed: i
     pipe = Pipeline(
         stages=[
             HashingTF(inputCol="terms", outputCol="tf", numFeatures=1 << 18),
-            IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2),
+            IDF(inputCol="tf", outputCol="tfidf"),
             Normalizer(inputCol="tfidf", outputCol="features"),
             KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=30),
         ]

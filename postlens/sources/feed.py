@@ -30,9 +30,12 @@ def line_kind(line: Column) -> Column:
     """
     trimmed = F.regexp_replace(line, r"^\s+|\s+$", "")
     keys = F.json_object_keys(line)
+    # Inside an array and an object, whatever follows the first object shows.
+    alone = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
+    alone &= F.json_object_keys(F.concat(F.lit('{"k":'), line, F.lit("}"))).isNotNull() & trimmed.rlike(r'^\{\s*["}]')
     return (
         F.when(trimmed == "", "blank")
-        .when(keys.isNull() | ~trimmed.endswith("}"), "malformed")
+        .when(keys.isNull() | ~trimmed.endswith("}") | ~F.coalesce(alone, F.lit(False)), "malformed")
         .when(F.array_contains(keys, "delete"), "delete")
         .when(F.array_contains(keys, "limit"), "limit")
         .when(F.array_contains(keys, "id") | F.array_contains(keys, "id_str"), "post")

@@ -58,7 +58,7 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     ``schema`` lists the file columns followed by the folder columns, so the
     folder values come back with the declared types.
     """
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine="true").csv(path)
 
 
 def write_report_text(lines: DataFrame, path: str) -> None:
