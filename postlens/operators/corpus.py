@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.posts import is_repost_text, written_hour
-from postlens.functions.tokens import clean_tokens, preprocess_tokens, raw_tokens
+from postlens.functions.tokens import preprocess_tokens, raw_tokens
 
 POST_KEY = ["tweet_id", "collected_at"]
 
