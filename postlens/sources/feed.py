@@ -59,16 +59,17 @@ def read_feed_files(spark, paths: list[str] | str):
     Files are read as text lines (splittable, so a large file spreads over
     many tasks) and each line goes through the same classification and
     explicit-schema parse as the feed table: blank lines, delete and limit
-    notices give no post, broken lines are set aside.  ``dataset`` is the
-    name of each file's folder.  Returns ``(posts, broken)``: the posts as
+    notices give no post, broken lines are set aside.  Only a line feed ends
+    a line.  A file is named by its folder and its own name, or by the value
+    of its folder if that is called ``file_name=...``; ``dataset`` is the part
+    in front of the slash.  Returns ``(posts, broken)``: the posts as
     ``(dataset, file_name, tweet_id, created_at, text, lang, user_id,
     screen_name, hashtags, retweeted_id)`` and the broken lines as
     ``(file_name, line)``.
     """
-    lines = spark.read.text(paths).select(
-        F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)$", 1).alias("file_name"),
-        F.col("value").alias("line"),
-    )
+    files = spark.read.text(paths, lineSep="\n")
+    name = F.col("file_name") if "file_name" in files.columns else F.regexp_extract("_metadata.file_path", r"([^/]+/[^/]+)$", 1)
+    lines = files.select(name.alias("file_name"), F.col("value").alias("line"))
     kinds = lines.select("file_name", "line", line_kind(F.col("line")).alias("kind"), parse_line(F.col("line")).alias("j"))
     j = F.col("j")
     posts = kinds.where(F.col("kind") == "post").select(

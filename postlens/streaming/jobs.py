@@ -5,6 +5,9 @@ folder, processes the files available now, and returns a scan of its stored
 result.  Running a job again with the same folders continues where it
 stopped: the checkpoint records which files were read and holds the
 operator state, and sinks are idempotent per epoch.
+
+``files_per_batch`` bounds how many files one micro-batch takes; without it
+a run takes all that have landed in one batch.
 """
 
 from __future__ import annotations
@@ -15,19 +18,15 @@ from pyspark.sql import functions as F
 from postlens.functions.posts import event_time, is_repost_text, written_hour
 from postlens.functions.scores import log_positive_share
 from postlens.functions.tokens import clean_tokens
-from postlens.operators import keyed
+from postlens.operators import ingest, keyed
+from postlens.operators.frequency import top_per_group
 from postlens.sources.wordlists import bounded_broadcast, lexicon_entries, lexicon_marks, stop_entries
-from postlens.streaming.sources import feed_file_stream, post_stream
+from postlens.streaming.sources import feed_line_stream, post_stream
 from postlens.streaming.state import first_arrivals, flat_posts
+from postlens.streaming.windows import LATENESS_HOURS, final_windows_sink, read_windows
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# Rows collected more than this long after their event time are late.
-LATENESS = "24 hours"
-# Extra watermark delay for posts whose event time is ahead of collection.
-CLOCK_SKEW = "1 hour"
-WATERMARK_DELAY = "25 hours"  # LATENESS + CLOCK_SKEW
-
 
 def _prepare(spark: SparkSession) -> None:
     # Keyed state grows with the number of distinct posts: keep it off-heap.
@@ -78,27 +77,10 @@ def _upsert_each_epoch(spark: SparkSession, root: str, key: list[str]):
     return sink
 
 
-def _append_each_epoch(root: str, transform=None, partition_by: list[str] | None = None):
-    """foreachBatch sink writing each epoch to its own folder (a replay overwrites it)."""
-
-    def sink(batch: DataFrame, epoch: int) -> None:
-        rows = transform(batch) if transform else batch
-        w = rows.write.mode("overwrite")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(f"{root}/epoch={epoch}")
-
-    return sink
-
-
-def _read_epochs(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema + ", epoch BIGINT").parquet(root).drop("epoch")
-
-
-def stream_dedupe_tweets(spark: SparkSession, landing: str, out: str, checkpoint: str) -> DataFrame:
+def stream_dedupe_tweets(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Append the first arrival of every post id to a post table."""
     _prepare(spark)
-    firsts = first_arrivals(flat_posts(post_stream(spark, landing)))
+    firsts = first_arrivals(flat_posts(post_stream(spark, landing, files_per_batch)))
     rows = firsts.select("tweet_id", "dataset", "created_at", "text", "retweeted_id", "collected_at")
     _run(spark, rows.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
     return spark.read.parquet(out)
@@ -110,19 +92,19 @@ def _kept_hits(firsts: DataFrame, lexicon: DataFrame) -> DataFrame:
     return toks.join(bounded_broadcast(lexicon_entries(lexicon)), "token")
 
 
-def stream_hourly_sentiment(spark: SparkSession, landing: str, lexicon: DataFrame, out: str, checkpoint: str) -> DataFrame:
+def stream_hourly_sentiment(spark: SparkSession, landing: str, lexicon: DataFrame, out: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Hourly lexicon hits over first arrivals, kept current in a stored table."""
     _prepare(spark)
-    firsts = first_arrivals(flat_posts(post_stream(spark, landing)))
+    firsts = first_arrivals(flat_posts(post_stream(spark, landing, files_per_batch)))
     counts = _kept_hits(firsts, lexicon).groupBy("dataset", "polarity", "hour").agg(F.count("*").alias("n"))
     _run(spark, counts.writeStream.outputMode("complete").foreachBatch(_replace_each_epoch(spark, out)), checkpoint)
     return keyed.read_current(spark, out)
 
 
-def stream_sentiment_totals(spark: SparkSession, landing: str, lexicon: DataFrame, out: str, checkpoint: str) -> DataFrame:
+def stream_sentiment_totals(spark: SparkSession, landing: str, lexicon: DataFrame, out: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Running sentiment totals per dataset over first arrivals."""
     _prepare(spark)
-    firsts = first_arrivals(flat_posts(post_stream(spark, landing)))
+    firsts = first_arrivals(flat_posts(post_stream(spark, landing, files_per_batch)))
     text = F.when(~is_repost_text("text"), F.col("text"))
     toks = firsts.select("dataset", F.explode_outer(clean_tokens(text)).alias("token"))
     marked = toks.join(bounded_broadcast(lexicon_marks(lexicon)), "token", "left")
@@ -136,49 +118,64 @@ def stream_sentiment_totals(spark: SparkSession, landing: str, lexicon: DataFram
     return t.select("dataset", "positive", "negative", "total", log_positive_share(F.col("positive"), F.col("total")).alias("log_positive_share"))
 
 
-def stream_term_frequency(spark: SparkSession, landing: str, stop_words: DataFrame, out: str, checkpoint: str) -> DataFrame:
+def stream_term_frequency(spark: SparkSession, landing: str, stop_words: DataFrame, out: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Running term counts per dataset (every row counts), upserted into a keyed table."""
     _prepare(spark)
-    rows = post_stream(spark, landing).select("dataset", F.explode(clean_tokens("text")).alias("token"))
+    rows = post_stream(spark, landing, files_per_batch).select("dataset", F.explode(clean_tokens("text")).alias("token"))
     content = rows.join(bounded_broadcast(stop_entries(stop_words)), "token", "left_anti")
     counts = content.groupBy("dataset", "token").agg(F.count("*").alias("n"))
     _run(spark, counts.writeStream.outputMode("update").foreachBatch(_upsert_each_epoch(spark, out, ["dataset", "token"])), checkpoint)
     return keyed.read_current(spark, out)
 
 
-def _timed_first_arrivals(spark: SparkSession, landing: str) -> DataFrame:
-    firsts = first_arrivals(flat_posts(post_stream(spark, landing)))
+def _timed_first_arrivals(spark: SparkSession, landing: str, files_per_batch: int | None) -> DataFrame:
+    firsts = first_arrivals(flat_posts(post_stream(spark, landing, files_per_batch)))
     return firsts.withColumn("event_time", event_time("created_at"))
 
 
 def _on_time(rows: DataFrame) -> DataFrame:
-    ok = F.col("event_time").isNotNull() & (F.col("collected_at") <= F.col("event_time") + F.expr(f"INTERVAL {LATENESS}"))
+    ok = F.col("event_time").isNotNull() & (F.col("collected_at") <= F.col("event_time") + F.expr(f"INTERVAL {LATENESS_HOURS} HOURS"))
     return rows.where(ok)
 
 
-def _watermarked(rows: DataFrame) -> DataFrame:
-    # Kept rows have event_time >= collected_at - LATENESS and the stream is in
-    # collected_at order, so this delay never drops a row that is on time.
-    return rows.withWatermark("event_time", WATERMARK_DELAY)
+def _run_windows(
+    spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int | None, ended: bool, to_windows, combine, report
+) -> DataFrame:
+    """Feed the posts that are on time into windows and return the windows' results."""
+    _prepare(spark)
+    kept = _on_time(_timed_first_arrivals(spark, landing, files_per_batch))
+    sink = final_windows_sink(spark, out, to_windows, combine, report)
+    _run(spark, kept.writeStream.outputMode("append").foreachBatch(sink), checkpoint)
+    return read_windows(spark, out, report, ended)
+
+
+def _add_up(rows: DataFrame) -> DataFrame:
+    keys = [c for c in rows.columns if c not in ("n", "collected_at")]
+    return rows.groupBy(*keys).agg(F.sum("n").alias("n"), F.max("collected_at").alias("collected_at"))
 
 
-def stream_hashtag_windows(spark: SparkSession, landing: str, out: str, checkpoint: str) -> DataFrame:
+def stream_hashtag_windows(
+    spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int | None = None, ended: bool = False
+) -> DataFrame:
     """Hashtag counts per one-hour event-time window, emitted once a window is final."""
-    _prepare(spark)
-    kept = _watermarked(_on_time(_timed_first_arrivals(spark, landing)))
-    tags = kept.select("event_time", "dataset", F.explode("hashtags").alias("hashtag"))
-    counts = tags.groupBy(F.window("event_time", "1 hour").alias("w"), "dataset", "hashtag").agg(F.count("*").alias("n"))
-    rows = counts.select(F.col("w.start").alias("window_start"), "dataset", "hashtag", "n")
-    _run(spark, rows.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
-    return spark.read.parquet(out)
+
+    def to_windows(posts: DataFrame) -> DataFrame:
+        tags = posts.select("event_time", "collected_at", "dataset", F.explode("hashtags").alias("hashtag"))
+        hours = tags.withColumn("w", F.window("event_time", "1 hour"))
+        return hours.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("until"), "dataset", "hashtag", F.lit(1).cast("long").alias("n"), "collected_at")
+
+    def report(windows: DataFrame) -> DataFrame:
+        return windows.select("window_start", "dataset", "hashtag", "n")
+
+    return _run_windows(spark, landing, out, checkpoint, files_per_batch, ended, to_windows, _add_up, report)
 
 
-def stream_late_posts(spark: SparkSession, landing: str, out: str, checkpoint: str) -> DataFrame:
+def stream_late_posts(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Side output: first arrivals that are over a day late or have unreadable times."""
     _prepare(spark)
-    firsts = _timed_first_arrivals(spark, landing)
+    firsts = _timed_first_arrivals(spark, landing, files_per_batch)
     lag_hours = (F.unix_micros("collected_at") - F.unix_micros("event_time")) / 3.6e9
-    late = F.col("collected_at") > F.col("event_time") + F.expr(f"INTERVAL {LATENESS}")
+    late = F.col("collected_at") > F.col("event_time") + F.expr(f"INTERVAL {LATENESS_HOURS} HOURS")
     rows = firsts.select(
         "tweet_id",
         "dataset",
@@ -191,49 +188,68 @@ def stream_late_posts(spark: SparkSession, landing: str, out: str, checkpoint: s
     return spark.read.parquet(out)
 
 
-def stream_user_sessions(spark: SparkSession, landing: str, out: str, checkpoint: str, gap_minutes: int = 30) -> DataFrame:
+def stream_user_sessions(
+    spark: SparkSession,
+    landing: str,
+    out: str,
+    checkpoint: str,
+    gap_minutes: int = 30,
+    files_per_batch: int | None = None,
+    ended: bool = False,
+) -> DataFrame:
     """Per author, activity sessions split where the gap between posts exceeds ``gap_minutes``."""
-    _prepare(spark)
-    kept = _watermarked(_on_time(_timed_first_arrivals(spark, landing)))
-    # Session windows end at last event + gap, exclusive; one extra microsecond
-    # keeps posts exactly ``gap_minutes`` apart in one session.
-    gap = f"{gap_minutes * 60 * 1_000_000 + 1} microseconds"
-    sessions = kept.where(F.col("user_id").isNotNull()).groupBy("user_id", F.session_window("event_time", gap).alias("s")).agg(
-        F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"), F.count("*").alias("posts")
-    )
-    rows = sessions.select("user_id", "session_start", "session_end", "posts")
-    _run(spark, rows.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
-    return spark.read.parquet(out)
+
+    def to_windows(posts: DataFrame) -> DataFrame:
+        time = F.col("event_time")
+        return posts.where("user_id IS NOT NULL").select(
+            "user_id", time.alias("session_start"), time.alias("session_end"), F.lit(1).cast("long").alias("posts"), "collected_at", time.alias("until")
+        )
+
+    def combine(rows: DataFrame) -> DataFrame:
+        # Sessions end exclusively; one extra microsecond keeps posts exactly
+        # ``gap_minutes`` apart in one session.
+        length = F.unix_micros("session_end") - F.unix_micros("session_start") + gap_minutes * 60_000_000 + 1
+        joined = F.session_window("session_start", F.concat(length.cast("string"), F.lit(" microseconds")))
+        return rows.groupBy("user_id", joined.alias("s")).agg(
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            F.sum("posts").alias("posts"),
+            F.max("collected_at").alias("collected_at"),
+        ).select("user_id", "session_start", "session_end", "posts", "collected_at", F.col("s.end").alias("until"))
+
+    def report(sessions: DataFrame) -> DataFrame:
+        return sessions.select("user_id", "session_start", "session_end", "posts")
+
+    return _run_windows(spark, landing, out, checkpoint, files_per_batch, ended, to_windows, combine, report)
 
 
 def stream_trending_hashtags(
-    spark: SparkSession, landing: str, datasets: DataFrame, out: str, checkpoint: str, k: int = 3
+    spark: SparkSession,
+    landing: str,
+    datasets: DataFrame,
+    out: str,
+    checkpoint: str,
+    k: int = 3,
+    files_per_batch: int | None = None,
+    ended: bool = False,
 ) -> DataFrame:
     """Per topic, the ``k`` most used hashtags over six-hour windows starting every hour."""
-    from postlens.operators.frequency import top_per_group
+    topics = bounded_broadcast(datasets.select("dataset", "topic"))
 
-    _prepare(spark)
-    kept = _watermarked(_on_time(_timed_first_arrivals(spark, landing)))
-    meta = bounded_broadcast(datasets.select("dataset", "topic"))
-    tags = kept.join(meta, "dataset").select("event_time", "topic", F.explode("hashtags").alias("hashtag"))
-    counts = tags.groupBy(F.window("event_time", "6 hours", "1 hour").alias("w"), "topic", "hashtag").agg(
-        F.count("*").alias("n")
-    )
-    rows = counts.select(F.col("w.start").alias("window_start"), "topic", "hashtag", "n")
+    def to_windows(posts: DataFrame) -> DataFrame:
+        tags = posts.join(topics, "dataset").select("event_time", "collected_at", "topic", F.explode("hashtags").alias("hashtag"))
+        hours = tags.withColumn("w", F.window("event_time", "6 hours", "1 hour"))
+        return hours.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("until"), "topic", "hashtag", F.lit(1).cast("long").alias("n"), "collected_at")
 
-    def top(batch: DataFrame) -> DataFrame:
-        ranked = top_per_group(batch.withColumn("g", F.struct("window_start", "topic")), "g", [F.desc("n"), F.asc("hashtag")], k)
+    def report(windows: DataFrame) -> DataFrame:
+        ranked = top_per_group(windows.withColumn("g", F.struct("window_start", "topic")), "g", [F.desc("n"), F.asc("hashtag")], k)
         return ranked.select("window_start", "topic", F.col("rank").cast("int"), "hashtag", "n")
 
-    _run(spark, rows.writeStream.outputMode("append").foreachBatch(_append_each_epoch(out, top)), checkpoint)
-    return _read_epochs(spark, out, "window_start TIMESTAMP, topic STRING, rank INT, hashtag STRING, n BIGINT")
+    return _run_windows(spark, landing, out, checkpoint, files_per_batch, ended, to_windows, _add_up, report)
 
 
-def stream_ingest_tweet_lines(
-    spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int = 16
-) -> DataFrame:
-    """Ingest feed files as they land: post rows by dataset, broken lines to quarantine."""
-    from postlens.operators import ingest
+def stream_ingest_tweet_lines(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
+    """Ingest feed lines as they land: post rows by dataset, broken lines to quarantine."""
 
     def sink(batch: DataFrame, epoch: int) -> None:
         classified = ingest.classify_lines(batch).persist()
@@ -243,7 +259,7 @@ def stream_ingest_tweet_lines(
         ).write.mode("overwrite").parquet(f"{out}/quarantine/epoch={epoch}")
         classified.unpersist()
 
-    _run(spark, feed_file_stream(spark, landing, files_per_batch).writeStream.foreachBatch(sink), checkpoint)
+    _run(spark, feed_line_stream(spark, landing, files_per_batch).writeStream.foreachBatch(sink), checkpoint)
     schema = (
         "file_name STRING, line_no BIGINT, tweet_id BIGINT, created_at STRING, text STRING, lang STRING, "
         "user_id BIGINT, screen_name STRING, hashtags ARRAY<STRING>, retweeted_id BIGINT, epoch BIGINT, dataset STRING"

@@ -1,9 +1,8 @@
-"""Streaming sources: post files and raw feed files landing in a folder."""
+"""Streaming sources: posts and raw feed lines landing in a folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Schema of a post row; streams are always read with it (never inferred).
 TWEETS_DDL = (
@@ -16,31 +15,25 @@ TWEETS_DDL = (
 )
 
 
-def post_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+FEED_DDL = "file_name STRING, line_no BIGINT, line STRING"
+
+
+def _landed(spark: SparkSession, schema: str, landing: str, files_per_batch: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing)
+
+
+def post_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Post rows from Parquet files landing under ``landing``, oldest files first."""
-    return (
-        spark.readStream.schema(TWEETS_DDL)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", "false")
-        .parquet(landing)
-    )
+    return _landed(spark, TWEETS_DDL, landing, files_per_batch)
 
 
-def feed_file_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw JSON-lines feed files as ``(file_name, line_no, line)`` rows.
+def feed_line_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """Raw feed lines ``(file_name, line_no, line)`` from Parquet files landing under ``landing``.
 
-    Each file is read whole so that line numbers can be recovered; the
-    file name is its path relative to ``landing`` (``<dataset>/<file>``).
+    Lines carry their place in the feed file, so a feed file of any size can
+    be split over many tasks.
     """
-    files = (
-        spark.readStream.format("text")
-        .option("wholetext", "true")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .load(landing + "/*/*")
-        .select(F.col("_metadata.file_path").alias("path"), "value")
-    )
-    name = F.regexp_extract("path", r"([^/]+/[^/]+)$", 1)
-    lines = F.split(F.regexp_replace("value", r"\n$", ""), "\n")
-    return files.select(name.alias("file_name"), F.posexplode(lines).alias("pos", "line")).select(
-        "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
-    )
+    return _landed(spark, FEED_DDL, landing, files_per_batch)
