@@ -1,14 +1,13 @@
 """File sinks and readers for analysis results.
 
 Ranked results are written as headerless, properly quoted UTF-8 CSV, one
-folder per dataset (and polarity), each holding its rows in rank order.  Up
-to ``ROWS_PER_FILE`` rows, rows are hash-partitioned by the folder columns
-and sorted within each task, giving one file per folder with no global
-sort.  A larger result is range-partitioned on the folder and order
-columns instead, so a folder holds several part files whose rows are in
-order when read by part number, and no single task handles a whole large
-folder.  Leading and trailing spaces are kept (the CSV writer trims them by
-default).  Every write replaces earlier output.
+folder per dataset (and polarity).  Rows are range-partitioned on the folder
+and order columns, whatever their number: a folder's part files, read in the
+order of their names, hold its rows in rank order, and no task handles a
+whole large folder.  Small results come out as one file per folder, since
+adaptive execution joins small partitions.  Leading and trailing spaces are
+kept (the CSV writer trims them by default).  Every write replaces earlier
+output.
 """
 
 from __future__ import annotations
@@ -26,25 +25,15 @@ CSV_OPTIONS = {
 }
 
 
-# Rows a result may have before its folders are split into ordered part files.
-ROWS_PER_FILE = 20_000_000
-
-
-def write_ranked_csv(
-    df: DataFrame, path: str, folders: list[str], order: list[Column | str], rows_per_file: int = ROWS_PER_FILE
-) -> None:
+def write_ranked_csv(df: DataFrame, path: str, folders: list[str], order: list[Column | str]) -> None:
     """Write ``df`` as CSV per value of ``folders``, rows in ``order`` within each.
 
-    ``df`` should be a stored (materialized) result: its size is counted to
-    choose between one file per folder and range-partitioned part files.
+    ``df`` should be a stored (materialized) result, as it is read twice:
+    once to find the ranges, once to write them.
     """
-    n = df.count()
-    if n <= rows_per_file:
-        laid_out = df.repartition(*folders)
-    else:
-        laid_out = df.repartitionByRange(-(-n // rows_per_file), *folders, *order)
     (
-        laid_out.sortWithinPartitions(*folders, *order)
+        df.repartitionByRange(*folders, *order)
+        .sortWithinPartitions(*folders, *order)
         .write.mode("overwrite")
         .partitionBy(*folders)
         .options(**CSV_OPTIONS)

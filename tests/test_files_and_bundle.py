@@ -96,7 +96,12 @@ def test_large_results_split_into_ordered_parts(spark):
     rows = [("d1", f"t{i:03d}", i % 7) for i in range(300)] + [("d2", f"u{i:03d}", i % 5) for i in range(200)]
     df = spark.createDataFrame(rows, "dataset STRING, token STRING, n BIGINT")
     out = shared_dir(spark, "csv-split")
-    files.write_ranked_csv(df, out, ["dataset"], [F.desc("n"), F.asc("token")], rows_per_file=60)
+    # Keep the partitions apart that would be joined for being small.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        files.write_ranked_csv(df, out, ["dataset"], [F.desc("n"), F.asc("token")])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     for d in ["d1", "d2"]:
         parts = sorted(glob.glob(os.path.join(_local(out), f"dataset={d}", "part-*.csv")))
         assert len(parts) > 1
