@@ -31,10 +31,12 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
     Dangling nodes spread their rank evenly over all nodes, like the
     teleport step.  With both spreads uniform, the ranks are proportional to
     the solution of ``x = (1 - d)/N + d * P^T x`` (the iteration without the
-    dangling term), normalized to sum to 1 at the end.  After the first
-    round a node without in-links keeps the constant ``(1 - d)/N``, so each
-    round is one join of the edges with the ranks of linked-to nodes and one
-    aggregation.  Rounds run until no value changes by more than ``tol`` of
+    dangling term), normalized to sum to 1 at the end.  Only nodes with
+    out-links pass rank on, so the rounds cover the edges between those, and
+    the other nodes get their rank from one last step over all edges.  A node
+    without in-links keeps the constant ``(1 - d)/N``.  Both the edges and
+    the ranks lie partitioned by node, so a round shuffles only the shares
+    that nodes receive, summed up per task.  Rounds run until no value changes by more than ``tol`` of
     itself between consecutive rounds, checked (and checkpointed) every
     ``check_every`` rounds.
     """
@@ -46,18 +48,20 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
     # Edges are laid out by source once; each round only moves the ranks.
     e = e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
     e = e.repartition(parts, "src").checkpoint()
+    passing = e.join(out_w.select(F.col("src").alias("dst")), "dst", "left_semi").select("src", "dst", "p")
+    passing = passing.repartition(parts, "src").checkpoint()
     nodes = e.select(F.col("src").alias("id")).union(e.select(F.col("dst").alias("id"))).distinct().checkpoint()
     n = nodes.count()
-    base = (1.0 - damping) / n
+    base = (1.0 - damping) / n if n else 0.0
 
-    def step(ranks: DataFrame, missing: float) -> DataFrame:
-        joined = e.join(ranks.select(F.col("id").alias("src"), "rank").repartition(parts, "src"), "src", "left")
-        c = joined.groupBy(F.col("dst").alias("id")).agg(F.sum(F.coalesce("rank", F.lit(missing)) * F.col("p")).alias("c"))
+    def step(ranks: DataFrame, links: DataFrame) -> DataFrame:
+        joined = links.join(ranks.select(F.col("id").alias("src"), "rank"), "src", "left")
+        c = joined.groupBy(F.col("dst").alias("id")).agg(F.sum(F.coalesce("rank", F.lit(base)) * F.col("p")).alias("c"))
         return c.select("id", (F.lit(base) + damping * F.col("c")).alias("rank"))
 
-    x = step(nodes.withColumn("rank", F.lit(1.0 / n)), 1.0 / n).checkpoint()
+    x = step(nodes.select("id", F.lit(base).alias("rank")), passing).checkpoint()
     for i in range(2, max_iter + 1):
-        new = step(x, base)
+        new = step(x, passing)
         if i % check_every == 0:
             paired = new.join(x.select("id", F.col("rank").alias("old")), "id", "full").checkpoint()
             change = F.abs(F.coalesce("rank", F.lit(base)) - F.coalesce("old", F.lit(base))) / F.coalesce("rank", F.lit(base))
@@ -69,7 +73,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
             x = new
     else:
         raise RuntimeError(f"ranks still change by more than {tol} after {max_iter} rounds")
-    ranks = nodes.join(x, "id", "left").select("id", F.coalesce("rank", F.lit(base)).alias("rank")).checkpoint()
+    ranks = nodes.join(step(x, e), "id", "left").select("id", F.coalesce("rank", F.lit(base)).alias("rank")).checkpoint()
     total = ranks.agg(F.sum("rank")).first()[0]
     return ranks.select(F.col("id").alias("user_id"), (F.col("rank") / F.lit(total)).alias("rank"))
 
