@@ -34,13 +34,13 @@ def approx_distinct_terms(tweets: DataFrame, stop_words: DataFrame) -> DataFrame
 
 
 def approx_distinct_users_per_hashtag(tweets: DataFrame) -> DataFrame:
-    """Estimated distinct accounts per dataset and hashtag entity text."""
+    """Distinct accounts per dataset and hashtag entity text.
+
+    Most tags have few accounts, whose number has to be right, so accounts
+    are counted exactly; repeats are dropped in each task before the shuffle.
+    """
     tags = tweets.select("dataset", F.explode("entities.hashtags.text").alias("hashtag"), F.col("user.id").alias("u"))
-    return (
-        tags.where(F.col("hashtag").isNotNull())
-        .groupBy("dataset", "hashtag")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("u", HLL_LG_K)).alias("users_est"))
-    )
+    return tags.where("hashtag IS NOT NULL").distinct().groupBy("dataset", "hashtag").agg(F.count("u").alias("users_est"))
 
 
 def daily_user_sketches(tweets: DataFrame, datasets: DataFrame) -> DataFrame:

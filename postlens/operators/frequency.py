@@ -166,7 +166,7 @@ def term_trend_by_date(tweets: DataFrame, stop_words: DataFrame, datasets: DataF
     tf = term_frequency(tweets, stop_words).join(meta, "dataset")
     totals = tf.groupBy("dataset").agg(F.sum("n").alias("dataset_tokens"))
     cur = tf.join(totals, "dataset").withColumn("share", F.col("n") / F.col("dataset_tokens"))
-    dates = tf.select("topic", "collected_on").distinct()
+    dates = datasets.select("topic", "collected_on").distinct()
     prev_date = dates.withColumn(
         "prev_on", F.lag("collected_on").over(Window.partitionBy("topic").orderBy("collected_on"))
     )

@@ -1,25 +1,24 @@
-"""Unsupervised models of post text: term embeddings and topic clusters (Spark ML).
+"""Unsupervised models of post text: term embeddings and topic clusters.
 
 Both work on the content tokens of distinct posts (cleaned, both stop lists
-removed).  Word2Vec trains on as many partitions as the cluster has cores
-and keeps its vocabulary (terms seen at least ``min_count`` times) on the
-driver, which bounds its memory by vocabulary size times vector size.
-K-means clusters tf-idf vectors of hashed terms, so feature width is fixed
-whatever the vocabulary.
+removed).  Embeddings are grouped sums over pairs of neighbouring terms, so
+no vocabulary is held in one place.  K-means (Spark ML) clusters tf-idf
+vectors of hashed terms, so feature width is fixed whatever the vocabulary.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer, Word2Vec
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.posts import is_repost_text
 from postlens.functions.tokens import clean_tokens
 from postlens.operators.dedupe import latest_copies
+from postlens.session import shared_dir
+from postlens.sources.files import materialize
 from postlens.sources.wordlists import inline_words, stop_entries
 
 
@@ -40,15 +39,33 @@ def content_token_lists(tweets: DataFrame, stop_words: DataFrame, reposts: bool
     return marked.groupBy("tweet_id", "dataset").agg(F.sort_array(F.collect_list(kept)).getField("token").alias("terms"))
 
 
-def term_embeddings(tweets: DataFrame, stop_words: DataFrame, size: int = 50, min_count: int = 5, seed: int = 7) -> DataFrame:
-    """``(token, n, vector)``: a learned vector for every term seen at least ``min_count`` times."""
-    docs = content_token_lists(tweets, stop_words, reposts=True).where(F.size("terms") > 0)
-    parts = tweets.sparkSession.sparkContext.defaultParallelism
-    w2v = Word2Vec(vectorSize=size, minCount=min_count, seed=seed, inputCol="terms", outputCol="v", numPartitions=parts, maxIter=1)
-    model = w2v.fit(docs)
-    counts = docs.select(F.explode("terms").alias("token")).groupBy("token").agg(F.count("*").alias("n"))
-    vectors = model.getVectors().select(F.col("word").alias("token"), vector_to_array("vector").alias("vector"))
-    return vectors.join(counts, "token").select("token", "n", "vector")
+def term_embeddings(tweets: DataFrame, stop_words: DataFrame, size: int = 128, window: int = 5) -> DataFrame:
+    """``(token, n, vector)``: what stands around each term, folded into ``size`` numbers.
+
+    Terms at most ``window`` places apart in a post are each other's context.
+    A context weighs as much as it is more frequent than chance (positive
+    pointwise mutual information) and adds its weight, with a sign, to the
+    place in the vector that its hash names.  Terms with similar contexts
+    thus get similar vectors.  Terms that only stand alone get zeros.
+    """
+    docs = content_token_lists(tweets, stop_words, reposts=True)
+    placed = docs.select("terms", F.posexplode("terms").alias("at", "token"))
+    before = F.slice("terms", F.greatest(F.col("at") - window, F.lit(0)) + 1, F.least("at", F.lit(window)))
+    around = F.concat(before, F.slice("terms", F.col("at") + 2, F.lit(window)))
+    pairs = placed.select("token", F.explode(around).alias("context")).groupBy("token", "context").agg(F.count("*").alias("n"))
+    pairs = materialize(pairs, shared_dir(tweets.sparkSession, "term-pairs"))
+    # Pairs are symmetric, so a term has the same sum as a context.
+    sums = pairs.groupBy("token").agg(F.sum("n").alias("sum"))
+    total = pairs.agg(F.sum("n")).first()[0] or 1
+    known = pairs.join(sums, "token").join(sums.select(F.col("token").alias("context"), F.col("sum").alias("context_sum")), "context")
+    weight = F.log(F.col("n") * F.lit(float(total)) / F.col("sum") / F.col("context_sum"))
+    code = F.xxhash64("context")
+    signed = F.when(code < 0, -weight).otherwise(weight)
+    folded = known.where(weight > 0).groupBy("token", F.pmod(code, F.lit(size)).cast("int").alias("place")).agg(F.sum(signed).alias("value"))
+    vectors = folded.groupBy("token").agg(F.map_from_entries(F.collect_list(F.struct("place", "value"))).alias("values"))
+    counts = placed.groupBy("token").agg(F.count("*").alias("n"))
+    vector = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda k: F.coalesce(F.try_element_at("values", k), F.lit(0.0)))
+    return counts.join(vectors, "token", "left").select("token", "n", vector.alias("vector"))
 
 
 def nearest_terms(embeddings: DataFrame, token: str, k: int = 10) -> DataFrame:

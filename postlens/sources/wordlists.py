@@ -9,7 +9,9 @@ than the bound is joined with an ordinary shuffle join instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Largest word list (in rows) that is shipped to every task as a broadcast.
@@ -26,6 +28,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
+def read_word_files(spark: SparkSession, paths: dict[str, str], category: str) -> DataFrame:
+    """``(word, category)`` from text files with one word per line, one file for each category.
+
+    Only a line feed ends a word, so carriage returns and spaces belong to
+    it; the last word counts with or without one.
+    """
+    lists = [spark.read.text(path, lineSep="\n").select(F.col("value").alias("word"), F.lit(name).alias(category)) for name, path in paths.items()]
+    return reduce(DataFrame.unionByName, lists)
+
+
 def lexicon_entries(lexicon: DataFrame) -> DataFrame:
     """Distinct ``(token, polarity)`` pairs of the sentiment lexicon."""
     return lexicon.select(F.col("word").alias("token"), "polarity").where(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 from pyspark.sql import Window
@@ -40,13 +41,24 @@ def test_classifier_evaluation_follows_predictions(spark, sf01):
 
 def test_embeddings_cover_frequent_terms(spark, sf01):
     t = Tables(spark, sf01)
-    emb = semantics.term_embeddings(t.tweets, t.stop_words, size=16, min_count=5)
+    emb = semantics.term_embeddings(t.tweets, t.stop_words, size=16).cache()
     rows = emb.collect()
-    assert rows and all(len(r["vector"]) == 16 and r["n"] >= 5 for r in rows)
-    assert all(all(math.isfinite(x) for x in r["vector"]) for r in rows)
+    terms = semantics.content_token_lists(t.tweets, t.stop_words, reposts=True).select(F.explode("terms").alias("token"))
+    assert {r["token"]: r["n"] for r in rows} == {r["token"]: r["count"] for r in terms.groupBy("token").count().collect()}
+    assert all(len(r["vector"]) == 16 and all(math.isfinite(x) for x in r["vector"]) for r in rows)
     assert semantics.nearest_terms(emb, rows[0]["token"], 3).count() == 3
 
 
+def test_terms_with_equal_contexts_are_nearest(spark, sf001):
+    # Posts made up for the test: cats and dogs do the same things, cars do others.
+    texts = [f"{pet} {act} {place}" for pet in ("cat", "dog") for act in ("sleeps", "eats", "barks") for place in ("garden", "basket")]
+    texts += [f"{car} {act} {place}" for car in ("truck", "taxi") for act in ("drives", "stops", "honks") for place in ("street", "garage")]
+    posts = spark.createDataFrame([(i, "d", x, datetime.datetime(2024, 3, 1)) for i, x in enumerate(texts)], "tweet_id LONG, dataset STRING, text STRING, collected_at TIMESTAMP")
+    found = semantics.term_embeddings(posts, Tables(spark, sf001).stop_words).cache()
+    assert semantics.nearest_terms(found, "cat", 1).first()["token"] == "dog"
+    assert semantics.nearest_terms(found, "taxi", 1).first()["token"] == "truck"
+
+
 def test_clusters_beat_largest_topic_share(spark, sf01):
     t = Tables(spark, sf01)
     clusters = semantics.topic_clusters(t.tweets, t.stop_words, k=8)
