@@ -1,8 +1,9 @@
 """One row per post id out of a feed with repeated deliveries and re-collections.
 
-Both reductions are hash aggregations on ``tweet_id`` with ``max_by`` /
-``min_by``: they combine map-side, so an id that is delivered very often is
-reduced inside each task before the shuffle.  Rows equal in ``tweet_id`` and
+Both reductions aggregate by ``tweet_id`` with ``max_by`` / ``min_by``: they
+combine map-side, so an id that is delivered very often is reduced inside
+each task before the shuffle.  Whole rows take a sort on each side of it, so
+callers pass only the fields that they need.  Rows equal in ``tweet_id`` and
 ``collected_at`` are identical copies, so there is no tie to break.
 """
 

@@ -184,10 +184,8 @@ def hashtag_cooccurrence(tweets: DataFrame) -> DataFrame:
     Pairs are formed inside each post from its sorted distinct tag set (one
     row per pair ``tag_a < tag_b``), then counted like any other key.
     """
-    posts = latest_copies(tweets, ["dataset", "entities"])
-    tags = posts.select(
-        "dataset", F.array_sort(F.array_distinct(F.filter("entities.hashtags.text", lambda t: t.isNotNull()))).alias("tags")
-    ).where(F.size("tags") >= 2)
+    posts = latest_copies(tweets.select("tweet_id", "collected_at", "dataset", F.col("entities.hashtags.text").alias("tags")))
+    tags = posts.select("dataset", F.array_sort(F.array_distinct(F.filter("tags", lambda t: t.isNotNull()))).alias("tags")).where(F.size("tags") >= 2)
     idx = F.sequence(F.lit(0), F.size("tags") - 1)
     pairs = tags.select(
         "dataset",
@@ -210,8 +208,8 @@ def hashtag_cooccurrence(tweets: DataFrame) -> DataFrame:
 
 def mention_frequency(tweets: DataFrame) -> DataFrame:
     """Mentions of each account per dataset, from the mention entities of distinct posts."""
-    posts = latest_copies(tweets, ["dataset", "entities"])
-    m = posts.select("dataset", "tweet_id", F.explode("entities.user_mentions").alias("m")).where(
+    posts = latest_copies(tweets.select("tweet_id", "collected_at", "dataset", "entities.user_mentions"))
+    m = posts.select("dataset", "tweet_id", F.explode("user_mentions").alias("m")).where(
         F.col("m.id").isNotNull()
     )
     per_post = m.groupBy("dataset", F.col("m.id").alias("user_id"), "tweet_id").agg(
@@ -226,8 +224,8 @@ def url_domain_frequency(tweets: DataFrame) -> DataFrame:
     """Linked web domains per dataset from the expanded link entities of distinct posts."""
     from postlens.functions.posts import url_domain
 
-    posts = latest_copies(tweets, ["dataset", "entities"])
-    u = posts.select("dataset", "tweet_id", F.explode("entities.urls.expanded_url").alias("url"))
+    posts = latest_copies(tweets.select("tweet_id", "collected_at", "dataset", F.col("entities.urls.expanded_url").alias("urls")))
+    u = posts.select("dataset", "tweet_id", F.explode("urls").alias("url"))
     u = u.select("dataset", "tweet_id", url_domain(F.col("url")).alias("domain")).where(F.col("domain").isNotNull())
     per_post = u.groupBy("dataset", "domain", "tweet_id").agg(F.count("*").alias("c"))
     return per_post.groupBy("dataset", "domain").agg(F.sum("c").alias("links"), F.count("*").alias("posts"))
@@ -377,7 +375,7 @@ WITH tf AS (SELECT d.topic, d.collected_on, f.dataset, f.token, f.n FROM ({TERM_
 tot AS (SELECT dataset, sum(n) AS s FROM tf GROUP BY dataset),
 cur AS (SELECT tf.*, tf.n / tot.s AS share FROM tf JOIN tot USING (dataset)),
 dates AS (SELECT topic, collected_on, lag(collected_on) OVER (PARTITION BY topic ORDER BY collected_on) AS prev_on
-          FROM (SELECT DISTINCT topic, collected_on FROM tf))
+          FROM (SELECT DISTINCT topic, collected_on FROM datasets))
 SELECT c.topic, c.collected_on, c.token, c.n, c.share,
        CASE WHEN dt.prev_on IS NULL THEN NULL ELSE coalesce(p.share, 0.0) END AS prev_share
 FROM cur c JOIN dates dt USING (topic, collected_on)

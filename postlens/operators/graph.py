@@ -17,8 +17,8 @@ from postlens.session import checkpoint_root
 
 def mention_graph_edges(tweets: DataFrame) -> DataFrame:
     """Weighted directed edges author -> mentioned account over distinct posts; no self-mentions."""
-    posts = latest_copies(tweets, ["user", "entities"])
-    m = posts.select("tweet_id", F.col("user.id").alias("src"), F.explode("entities.user_mentions.id").alias("dst"))
+    ids = tweets.select("tweet_id", "collected_at", F.col("user.id").alias("src"), F.col("entities.user_mentions.id").alias("mentioned"))
+    m = latest_copies(ids).select("tweet_id", "src", F.explode("mentioned").alias("dst"))
     m = m.where(F.col("dst").isNotNull() & (F.col("src").isNull() | (F.col("dst") != F.col("src"))))
     m = m.where(F.col("src").isNotNull())
     per_post = m.groupBy("src", "dst", "tweet_id").agg(F.count("*").alias("c"))

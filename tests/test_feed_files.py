@@ -9,6 +9,7 @@ from postlens.operators.ingest import ingest_tweet_lines, quarantine_bad_lines
 from postlens.session import shared_dir
 from postlens.sources.feed import read_feed_files
 from postlens.sources.tables import read_table
+from postlens.sources.wordlists import read_word_files
 
 
 def _write_feed(spark, tables_dir: str) -> str:
@@ -34,3 +35,10 @@ def test_feed_files_match_table_parse(spark, odd):
     assert rows_of(posts.select(*cols).toPandas(), cols) == rows_of(expected.toPandas(), cols)
     bad = quarantine_bad_lines(read_table(spark, odd, "tweet_lines")).select("file_name", "line")
     assert rows_of(broken.toPandas(), ["file_name", "line"]) == rows_of(bad.toPandas(), ["file_name", "line"])
+
+
+def test_word_files_end_words_at_line_feeds_only(spark, tmp_path):
+    (tmp_path / "pos").write_bytes(b"good\nfine\r\n great")
+    (tmp_path / "neg").write_bytes(b"bad\n")
+    found = read_word_files(spark, {k: str(tmp_path / k) for k in ("pos", "neg")}, "polarity")
+    assert {tuple(r) for r in found.collect()} == {("good", "pos"), ("fine\r", "pos"), (" great", "pos"), ("bad", "neg")}

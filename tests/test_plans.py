@@ -56,6 +56,12 @@ def test_word_lists_are_broadcast_and_text_tokenized_once(spark, sf001, build):
     assert plan.count("regexp_extract_all") == 1
 
 
+def test_tag_pairs_read_only_tags(spark, sf001):
+    plan = _plan(frequency.hashtag_cooccurrence(Tables(spark, sf001).tweets))
+    assert "entities:struct<hashtags:array<struct<text:string>>>" in plan
+    assert "user_mentions" not in plan
+
+
 @pytest.mark.parametrize("job", [jobs.hourly_sentiment, jobs.term_frequency, jobs.sentiment_per_post, jobs.hashtag_cooccurrence])
 def test_results_do_not_depend_on_partitioning_or_time_zone(spark, sf001, job):
     base = job(spark, sf001)
