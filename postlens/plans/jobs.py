@@ -467,7 +467,7 @@ def evaluate_sentiment_classifier(spark: SparkSession, tables_dir: str, out_dir:
 
 
 def term_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Word2Vec vectors of content terms of distinct posts."""
+    """Vectors of the content terms of distinct posts, from what stands around them."""
     from postlens.operators import semantics
 
     t = Tables(spark, tables_dir)
