@@ -14,28 +14,33 @@ only as many levels as the logarithm of the number of batches.
 
 Only around shared suffixes are stretches compared in full: they are brought
 together by their sampled suffix, and those that occur twice give the byte
-ranges to remove.
+ranges to remove.  Where the surroundings of a suffix are equal everywhere,
+counting its places is enough.  A suffix with more than ``COMPARED_PLACES``
+places in different surroundings is not brought together at all: neighbouring
+texts are compared where they are, and only stretches that are new among them
+are counted one by one, which spreads them over the cluster.
 
 Null texts count as empty.  Matches never reach from one text into another.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postlens.llm.texts import map_texts, read_documents
-from postlens.session import checkpoint_root
+from postlens.session import checkpoint_root, shared_dir
 
 LENGTH, HEAD = 200, 32
 BATCHES = 2
+# Places of a suffix that one task compares; it takes a few kilobytes for each.
+COMPARED_PLACES = 20_000
 # Texts are hashed together in buffers of about this size, which fit into a processor's cache.
 BUFFER_BYTES = 1 << 17
 # Shared suffixes are marked in this many bits; two suffixes with one bit only cost a comparison.
@@ -110,11 +115,14 @@ def sampled(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     return heads[sample[first]].view(np.int64), text, first - starts[text], count, around.view(np.int64)
 
 
-def buffers(texts: list) -> Iterator[tuple[int, list[bytes]]]:
-    """The texts as bytes, some at a time, and the number of the first."""
+def as_bytes(texts: list) -> Iterator[bytes]:
+    return ((text or "").encode("utf-8", "replace") for text in texts)
+
+
+def buffers(texts: Iterable[bytes]) -> Iterator[tuple[int, list[bytes]]]:
+    """Some texts at a time, and the number of the first."""
     first, size, some = 0, 0, []
-    for k, text in enumerate(texts):
-        data = (text or "").encode("utf-8", "replace")
+    for k, data in enumerate(texts):
         if some and size + len(data) > BUFFER_BYTES:
             yield first, some
             first, size, some = k, 0, []
@@ -124,12 +132,38 @@ def buffers(texts: list) -> Iterator[tuple[int, list[bytes]]]:
         yield first, some
 
 
+def stretches_in(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Every stretch of the texts, a buffer at a time: its hash, the number of its text and its place there."""
+    for first, some in buffers(texts):
+        sizes = np.array([len(t) for t in some])
+        ends = np.cumsum(sizes)
+        owner = np.repeat(np.arange(len(some)), sizes)[: max(ends[-1] - length + 1, 0)]
+        place = np.arange(len(owner))
+        inside = place + length <= ends[owner]
+        if inside.any():
+            yield Hashes(some).of(length)[inside], owner[inside] + first, (place - (ends - sizes)[owner])[inside]
+
+
+def occur_twice(hashes: np.ndarray) -> np.ndarray:
+    order = np.argsort(hashes, kind="stable")
+    same = np.diff(hashes[order].view(np.int64)) == 0
+    out = np.zeros(len(hashes), bool)
+    out[order] = np.concatenate([same, [False]]) | np.concatenate([[False], same])
+    return out
+
+
+def joined_stretches(found: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last of each run of neighbouring stretches of one text; ``found`` and ``owners`` are in order."""
+    new = np.flatnonzero(np.concatenate([[True], (np.diff(found) != 1) | (np.diff(owners[found]) != 0)]))
+    return found[new], found[np.append(new[1:], len(found)) - 1]
+
+
 def suffix_keys(docs: DataFrame, length: int) -> DataFrame:
     """``key`` of every sampled suffix, and ``around``, a hash of all stretches that sample it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, texts in buffers(batch.column(0).to_pylist()):
+            for _, texts in buffers(as_bytes(batch.column(0).to_pylist())):
                 found = sampled(texts, length)
                 yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[4])], names=["key", "around"])
 
@@ -151,16 +185,17 @@ class SuffixLevels:
     def add(self, keys: DataFrame) -> DataFrame:
         """Take in the suffixes of a batch; returns those that occur twice in it or also in a level.
 
-        ``differ`` tells the keys around which not all texts are equal.
+        ``n`` is the number of their places, and ``differ`` tells the keys
+        around which not all texts are equal.
         """
         if self.pending:
             size, array = self.levels.pop()
             self.levels.append((size, array.checkpoint()))
         array = merged(keys.select("key", F.lit(1).alias("n"), F.col("around").alias("low"), F.col("around").alias("high"))).checkpoint()
-        shared = array.where("n > 1").select("key", (F.col("low") != F.col("high")).alias("differ"))
+        shared = array.where("n > 1").select("key", "n", (F.col("low") != F.col("high")).alias("differ"))
         for _, level in self.levels:
-            both = array.join(level.select("key", F.col("low").alias("l"), F.col("high").alias("h")), "key")
-            shared = shared.union(both.select("key", (F.least("low", "l") != F.greatest("high", "h")).alias("differ")))
+            both = array.join(level.select("key", F.col("n").alias("m"), F.col("low").alias("l"), F.col("high").alias("h")), "key")
+            shared = shared.union(both.select("key", F.col("n") + F.col("m"), (F.least("low", "l") != F.greatest("high", "h")).alias("differ")))
         shared = shared.checkpoint()
         size, self.pending = array.count(), False
         while self.levels and self.levels[-1][0] <= 2 * size:
@@ -185,82 +220,81 @@ def marked(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 > 0
 
 
+STRETCH = pa.schema([("key", pa.int64()), ("text_key", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("body", pa.binary())])
+
+
+def stretch_rows(*columns: np.ndarray | None) -> pa.RecordBatch:
+    """Rows without a body; columns that are None hold nulls."""
+    n = next(len(c) for c in columns if c is not None)
+    return pa.RecordBatch.from_arrays([pa.nulls(n, pa.int64()) if c is None else pa.array(c) for c in columns] + [pa.nulls(n, pa.binary())], schema=STRETCH)
+
+
 def shared_stretches(docs: DataFrame, shared: DataFrame, length: int) -> DataFrame:
     """``key``, ``text_key``, ``start`` and ``end`` around each sampled suffix that is marked as shared.
 
     ``body`` holds the text there if it may differ from that of other places
-    with the same suffix; it is null if all of them are equal.
+    with the same suffix.  It is null where equal keys mean equal texts: if
+    all places of the suffix have the same surroundings, and for the single
+    stretches around suffixes with too many places to compare.  Of those, a
+    row without a key is a range that is known to occur twice, and a row
+    without a text tells that its key does.
     """
     context = docs.sparkSession.sparkContext
-    marks = context.broadcast((bitmap(shared), bitmap(shared.where("differ"))))
+    differ = shared.where("differ")
+    marks = context.broadcast((bitmap(shared), bitmap(differ), bitmap(differ.where(F.col("n") > COMPARED_PLACES))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        all_shared, differ = marks.value
+        all_shared, differ, crowded = marks.value
         for batch in batches:
             names = batch.column(1).to_numpy(zero_copy_only=False)
-            for at, texts in buffers(batch.column(0).to_pylist()):
+            for at, texts in buffers(as_bytes(batch.column(0).to_pylist())):
                 keys, owner, start, count, _ = sampled(texts, length)
                 some = marked(all_shared, keys)
                 keys, owner, start, end = keys[some], owner[some], start[some], (start + count + length - 1)[some]
+                crowd = marked(crowded, keys)
+                bodies = [texts[t][a:b] for t, a, b in zip(owner[crowd].tolist(), start[crowd].tolist(), end[crowd].tolist(), strict=True)]
+                for hashes, row, place in stretches_in(bodies, length):
+                    text, place, keyed = names[at + owner[crowd][row]], start[crowd][row] + place, hashes.view(np.int64)
+                    twice = occur_twice(hashes)
+                    yield stretch_rows(keyed[~twice], text[~twice], place[~twice], place[~twice] + length)
+                    if twice.any():
+                        first, last = joined_stretches(np.flatnonzero(twice), row)
+                        yield stretch_rows(None, text[first], place[first], place[last] + length)
+                        yield stretch_rows(np.unique(keyed[twice]), None, None, None)
+                keys, owner, start, end = keys[~crowd], owner[~crowd], start[~crowd], end[~crowd]
                 bodies = [texts[t][a:b] if d else None for t, a, b, d in zip(owner.tolist(), start.tolist(), end.tolist(), marked(differ, keys).tolist(), strict=True)]
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(names[at + owner]), pa.array(start), pa.array(end), pa.array(bodies, pa.binary())], names=["key", "text_key", "start", "end", "body"])
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(names[at + owner]), pa.array(start), pa.array(end), pa.array(bodies, pa.binary())], schema=STRETCH)
 
     return docs.select("text", F.xxhash64("text").alias("text_key")).mapInArrow(run, "key long, text_key long, start long, end long, body binary")
 
 
-def repeated_ranges(stretches: DataFrame, length: int) -> DataFrame:
-    """``text_key``, ``start`` and ``end`` of bytes in stretches that occur twice."""
+def counted_ranges(stretches: DataFrame) -> DataFrame:
+    """Ranges whose key occurs twice; copies of a text are added up before anything is brought together."""
+    places = stretches.where("key is not null").groupBy("key", "text_key", "start", "end").agg(F.count("*").alias("n"))
+    # A key without a text stands for two places.  The keys are stored, so that the join can split frequent ones.
+    number = F.when(F.col("text_key").isNull(), 2).otherwise(F.col("n"))
+    twice = places.groupBy("key").agg(F.sum(number).alias("n")).where("n > 1").select("key").checkpoint()
+    ranges = places.where("text_key is not null").join(twice, "key", "left_semi")
+    return ranges.union(stretches.where("key is null").withColumn("n", F.lit(1)).select(*ranges.columns)).select("text_key", "start", "end")
+
+
+def compared_ranges(stretches: DataFrame, length: int) -> DataFrame:
+    """Ranges of the stretches that occur twice among the bodies of one key."""
+    schema = pa.schema([STRETCH.field(n) for n in ("text_key", "start", "end")])
 
     def ranges(rows: pa.Table) -> pa.RecordBatch:
-        bodies = rows.column("body").to_pylist()
         starts, names = rows.column("start").to_numpy(), rows.column("text_key").to_numpy()
-        found = []
-        at = 0
-        hashes, owners, places = [], [], []
-        while at < len(bodies):
-            some, size = [], 0
-            while at + len(some) < len(bodies) and size < BUFFER_BYTES:
-                some.append(bodies[at + len(some)])
-                size += len(some[-1])
-            ends = np.cumsum([len(b) for b in some])
-            owner = np.repeat(np.arange(len(some)), [len(b) for b in some])[: size - length + 1]
-            place = np.arange(len(owner))
-            inside = place + length <= ends[owner]
-            hashes.append(Hashes(some).of(length)[inside])
-            owners.append(owner[inside] + at)
-            places.append((place - (ends - [len(b) for b in some])[owner])[inside])
-            at += len(some)
-        hashes, owners, places = map(np.concatenate, (hashes, owners, places))
-        order = np.argsort(hashes, kind="stable")
-        same = np.diff(hashes[order].view(np.int64)) == 0
-        twice = np.zeros(len(hashes), bool)
-        twice[order] = np.concatenate([same, [False]]) | np.concatenate([[False], same])
-        found = np.flatnonzero(twice)
+        hashes, owners, places = map(np.concatenate, zip(*stretches_in(rows.column("body").to_pylist(), length), strict=True))
+        found = np.flatnonzero(occur_twice(hashes))
         if not len(found):
             return pa.RecordBatch.from_pylist([], schema)
-        new = np.flatnonzero(np.concatenate([[True], (np.diff(found) != 1) | (np.diff(owners[found]) != 0)]))
-        first, last = found[new], found[np.append(new[1:], len(found)) - 1]
+        first, last = joined_stretches(found, owners)
         owner = owners[first]
         return pa.RecordBatch.from_arrays([pa.array(names[owner]), pa.array(starts[owner] + places[first]), pa.array(starts[owner] + places[last] + length)], schema=schema)
 
-    schema = pa.schema([("text_key", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
-
-    def equal(rows: pa.RecordBatch, last: pa.RecordBatch | None) -> pa.RecordBatch:
-        """Rows with the key of a neighbour; ``last`` is the row in front of them."""
-        table = pa.Table.from_batches([last, rows] if last is not None else [rows])
-        same = np.diff(table.column("key").to_numpy()) == 0
-        twice = np.concatenate([same, [False]]) | np.concatenate([[False], same])
-        return table.filter(pa.array(twice)).select(schema.names).combine_chunks()
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
-        last = None
         for batch in batches:
-            bare = batch.column("body").is_null()
-            if (rows := batch.filter(bare)).num_rows:
-                yield from equal(rows, last).to_batches()
-                last = rows.slice(rows.num_rows - 1)
-            batch = batch.filter(pc.invert(bare))
             if not batch.num_rows:
                 continue
             # The rows of the last suffix wait, since more of them may follow.
@@ -274,7 +308,16 @@ def repeated_ranges(stretches: DataFrame, length: int) -> DataFrame:
         if held:
             yield ranges(pa.Table.from_batches(held))
 
-    return stretches.repartition("key").sortWithinPartitions("key").mapInArrow(run, "text_key long, start long, end long").distinct()
+    return stretches.repartition("key").sortWithinPartitions("key").mapInArrow(run, "text_key long, start long, end long")
+
+
+def repeated_ranges(stretches: DataFrame, length: int) -> DataFrame:
+    """``text_key``, ``start`` and ``end`` of bytes in stretches that occur twice."""
+    path = shared_dir(stretches.sparkSession, "stretches")
+    stretches.write.parquet(path)
+    stretches = stretches.sparkSession.read.parquet(path)
+    counted = counted_ranges(stretches.where("body is null"))
+    return counted.union(compared_ranges(stretches.where("body is not null"), length)).distinct()
 
 
 def without(row: dict) -> tuple[int, int, int, bytes]:
@@ -297,7 +340,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, batches: int
         found = levels.add(suffix_keys(docs.where(F.pmod(F.xxhash64("text"), F.lit(batches)) == k), length))
         shared = found if shared is None else shared.union(found)
     ranges = repeated_ranges(shared_stretches(docs, shared, length), length)
-    by_text = ranges.groupBy("text_key").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    # Stored, so that the join can split a text with very many copies.
+    by_text = ranges.groupBy("text_key").agg(F.collect_list(F.struct("start", "end")).alias("ranges")).checkpoint()
     joined = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).join(by_text, "text_key", "left")
     fields = [(n, T.LongType(), pa.int64()) for n in ("n_bytes", "n_removed", "n_spans")] + [("kept", T.BinaryType(), pa.binary())]
 

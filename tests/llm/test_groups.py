@@ -70,7 +70,9 @@ def test_vectors_are_linked_like_brute_force(spark, monkeypatch, tile_rows):
         assert (found[vec_id].n_links, found[vec_id].component_id, found[vec_id].kept) == (0, vec_id, True)
 
 
-def test_repeated_passages_equal_brute_force(spark):
+@pytest.mark.parametrize("compared_places", [3, 20_000])
+def test_repeated_passages_equal_brute_force(spark, monkeypatch, compared_places):
+    monkeypatch.setattr(repeated_passages, "COMPARED_PLACES", compared_places)
     chance = random.Random(6)
 
     def make(n):
