@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.operators import corpus, frequency, sentiment
+from postlens.operators import accounts, corpus, frequency, sentiment, sentiment_studies
 from postlens.session import shared_dir
 from postlens.sources import files
 from postlens.sources.tables import Tables
@@ -489,3 +489,28 @@ def frequency_csv_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str |
     table = files.materialize(frequency.term_frequency(t.tweets, t.stop_words), out + "/table")
     files.write_ranked_csv(table, out + "/csv", ["dataset"], [F.desc("n"), F.asc("token")])
     return files.read_csv(spark, out + "/csv", "token STRING, n BIGINT, dataset STRING").select("dataset", "token", "n")
+
+
+# ------------------------------------------------- accounts and lexicon studies
+
+
+def audience_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts that each pair of datasets shares."""
+    return accounts.audience_overlap(Tables(spark, tables_dir).tweets)
+
+
+def coordinated_reposting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of accounts that repeatedly repost the same posts within a minute."""
+    return accounts.coordinated_reposting(Tables(spark, tables_dir).tweets)
+
+
+def sentiment_change_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change of each topic's sentiment between collections, with its standard error."""
+    t = Tables(spark, tables_dir)
+    return sentiment_studies.sentiment_change_by_date(t.tweets, t.lexicon, t.datasets)
+
+
+def suggest_lexicon_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that the sentiment lists may lack, by the posts they stand in."""
+    t = Tables(spark, tables_dir)
+    return sentiment_studies.suggest_lexicon_words(t.tweets, t.lexicon, t.stop_words)
