@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.functions.posts import event_time, is_repost_text, written_hour
+from postlens.functions.posts import event_time, is_repost_text, utc_date, written_hour
 from postlens.functions.scores import log_positive_share
 from postlens.functions.tokens import clean_tokens
 from postlens.operators import ingest, keyed
@@ -139,11 +139,17 @@ def _on_time(rows: DataFrame) -> DataFrame:
 
 
 def _run_windows(
-    spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int | None, ended: bool, to_windows, combine, report
+    spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int | None, ended: bool, to_windows, combine, report, repeats: bool = False
 ) -> DataFrame:
-    """Feed the posts that are on time into windows and return the windows' results."""
+    """Feed the posts that are on time into windows and return the windows' results.
+
+    Each post counts once, as it first arrived; with ``repeats`` every row does.
+    """
     _prepare(spark)
-    kept = _on_time(_timed_first_arrivals(spark, landing, files_per_batch))
+    if repeats:
+        kept = _on_time(post_stream(spark, landing, files_per_batch).withColumn("event_time", event_time("created_at")))
+    else:
+        kept = _on_time(_timed_first_arrivals(spark, landing, files_per_batch))
     sink = final_windows_sink(spark, out, to_windows, combine, report)
     _run(spark, kept.writeStream.outputMode("append").foreachBatch(sink), checkpoint)
     return read_windows(spark, out, report, ended)
@@ -170,6 +176,24 @@ def stream_hashtag_windows(
     return _run_windows(spark, landing, out, checkpoint, files_per_batch, ended, to_windows, _add_up, report)
 
 
+def stream_term_frequency_windowed(
+    spark: SparkSession, landing: str, stop_words: DataFrame, out: str, checkpoint: str, files_per_batch: int | None = None, ended: bool = False
+) -> DataFrame:
+    """Term counts per dataset and UTC day of the event (every row on time counts), emitted once a day is final."""
+    stops = bounded_broadcast(stop_entries(stop_words))
+
+    def to_windows(posts: DataFrame) -> DataFrame:
+        tokens = posts.select("event_time", "collected_at", "dataset", F.explode(clean_tokens("text")).alias("token"))
+        content = tokens.join(stops, "token", "left_anti").withColumn("day", utc_date("event_time"))
+        until = F.timestamp_seconds((F.unix_date("day") + 1).cast("long") * 86_400)
+        return content.select("day", until.alias("until"), "dataset", "token", F.lit(1).cast("long").alias("n"), "collected_at")
+
+    def report(days: DataFrame) -> DataFrame:
+        return days.select("day", "dataset", "token", "n")
+
+    return _run_windows(spark, landing, out, checkpoint, files_per_batch, ended, to_windows, _add_up, report, repeats=True)
+
+
 def stream_late_posts(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Side output: first arrivals that are over a day late or have unreadable times."""
     _prepare(spark)

@@ -53,3 +53,14 @@ def test_sessions_continue_over_batches(spark):
     moments = {(7, r[1].replace(second=0), r[2]) for r in results[3]}
     assert results[0] == set()
     assert moments == {(7, hour(0.5), 3), (7, hour(5.5), 1), (7, hour(39), 1), (7, hour(240), 1)}
+
+
+def test_terms_count_every_row_that_is_on_time(spark):
+    stop_words = spark.createDataFrame([("the", "en")], "word string, lang string")
+
+    def job(session, landing, *folders, **options):
+        return jobs.stream_term_frequency_windowed(session, landing, stop_words, *folders, **options)
+
+    results = run_all(spark, job)
+    assert results[:3] == [set(), set(), set()]
+    assert results[3] == {(datetime.date(2024, 3, day), "text", n) for day, n in ((1, 5), (3, 1), (11, 1))}
