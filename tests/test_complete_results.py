@@ -52,3 +52,17 @@ def test_line_breaks_survive_the_csv_round_trip(spark, tmp_path):
     files.write_ranked_csv(df, str(tmp_path / "out"), ["dataset"], [F.desc("n")])
     back = files.read_csv(spark, str(tmp_path / "out"), "token string, n long, dataset string")
     assert sorted(back.select("dataset", "token", "n").collect()) == sorted(df.collect())
+
+
+def test_authors_of_copies_that_disagree(spark):
+    from postlens.operators.activity import dataset_overview
+
+    # Made up for the test: two copies of one post name different accounts.
+    tweets = spark.sql(
+        "SELECT 1L AS tweet_id, 'a-20240101' AS dataset, 'text' AS text, named_struct('id', id) AS user, CAST(NULL AS BIGINT) AS retweeted_id, "
+        "named_struct('hashtags', array(named_struct('text', 'x'))) AS entities FROM range(2)"
+    )
+    lexicon = spark.createDataFrame([("good", "pos")], "word string, polarity string")
+    datasets = spark.sql("SELECT 'a-20240101' AS dataset, 'a' AS topic, DATE'2024-01-01' AS collected_on")
+    row = dataset_overview(tweets, lexicon, datasets).first()
+    assert (row["rows"], row.distinct_posts, row.authors) == (2, 1, 2)
