@@ -8,9 +8,11 @@ to send to every task.  A document gets the language with the lowest
 cross-entropy per character over its whole text.
 
 Rejection is calibrated on labelled documents that the models have not
-seen: a document is accepted while its cross-entropy stays within
-``slack`` times the largest excess seen there, plus what chance allows for
-a text of its length.
+seen.  The excess of a document is its cross-entropy over the median there;
+it is accepted up to ``slack`` times the 90 % quantile of the excess, and
+up to ``LEAST_EXCESS`` in any case, so that single odd or mislabelled
+documents do not move the limit.  Short texts get more room, since chance
+plays a larger part in them.
 
 Texts that are null or have no letter get ``und`` with score 0 and are not
 accepted.  If there is no labelled document, every text gets ``und``.
@@ -37,6 +39,12 @@ NOT_LETTERS = re.compile(r"[\W\d_]+")
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Labels that models are made for at most; there are about 7000 living languages.
 MOST_LANGUAGES = 10_000
+# Excess in nats a character that is always accepted: each character a third less likely than usual.
+LEAST_EXCESS = math.log(1.5)
+# Number of characters at which chance doubles the variance of the cross-entropy.
+SHORT_TEXT = 30
+# Characters over which a text is taken to stay in one language, for the excess.
+STRETCH = 200
 # Possible characters that a model keeps a little probability for.
 ALPHABET = 5000
 
@@ -72,8 +80,7 @@ class Models:
     languages: list[str]
     grams: dict[int, tuple[np.ndarray, np.ndarray]]
     weights: dict[int, tuple[np.ndarray, np.ndarray]]
-    mean: np.ndarray | None = None
-    spread: np.ndarray | None = None
+    typical: np.ndarray | None = None
     excess: np.ndarray | None = None
 
     def log_probabilities(self, points: np.ndarray, order: int = ORDER) -> np.ndarray:
@@ -164,23 +171,42 @@ def sorted_arrays(table: dict[str, np.ndarray], width: int) -> tuple[np.ndarray,
     return hashes[order], np.log(np.array([table[n] for n in names]))[order]
 
 
-def entropies(models: Models, texts: list) -> tuple[np.ndarray, np.ndarray]:
-    """Cross-entropy of each text in each language (nats a character), and the number of characters scored."""
+def entropies(models: Models, texts: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cross-entropy of each text in each language (nats a character), its excess, and the number of characters scored.
+
+    The excess is taken stretch by stretch over the typical value of the
+    language that fits there best, so a text may change between known
+    languages.  It is 0 while the models have no typical values.
+    """
     clean = [normalise(t) for t in texts]
     has_letter = [any(map(str.isalpha, c)) for c in clean]
     padded = ["   " + c if ok else "" for c, ok in zip(clean, has_letter, strict=True)]
     lengths = np.array([max(len(p) - ORDER + 1, 0) for p in padded])
-    out = np.zeros((len(texts), len(models.languages)))
+    out, excess = np.zeros((len(texts), len(models.languages))), np.zeros(len(texts))
     full = np.flatnonzero(lengths)
     if len(full):
         points = code_points("".join(padded))
         logs = models.log_probabilities(points)
-        starts = np.cumsum([0, *(len(p) for p in padded)])[:-1][full]
+        starts = np.cumsum([0, *(len(p) for p in padded)])[:-1]
+        parts = np.maximum(lengths[full] // STRETCH, 1)
+        first = np.cumsum(parts) - parts
+        text, count = np.repeat(full, parts), np.repeat(parts, parts)
+        place = np.arange(len(text)) - np.repeat(first, parts)
+        begin, end = lengths[text] * place // count, lengths[text] * (place + 1) // count
         # Windows that reach into the next text lie between the ranges.
-        edges = np.stack([starts, starts + lengths[full]], axis=1).ravel()
+        edges = np.stack([starts[text] + begin, starts[text] + end], axis=1).ravel()
         logs = np.concatenate([logs, np.zeros((1, logs.shape[1]))])
-        out[full] = -np.add.reduceat(logs, edges, axis=0)[::2] / lengths[full, None]
-    return out, lengths
+        sums = -np.add.reduceat(logs, edges, axis=0)[::2]
+        out[full] = np.add.reduceat(sums, first, axis=0) / lengths[full, None]
+        if models.typical is not None:
+            over = (sums - (end - begin)[:, None] * models.typical).min(axis=1)
+            excess[full] = np.add.reduceat(over, first) / lengths[full]
+    return out, excess, lengths
+
+
+def chance_factor(lengths: np.ndarray) -> np.ndarray:
+    """How much wider the cross-entropy of a text of each length scatters than that of a long one."""
+    return np.sqrt(1 + SHORT_TEXT / np.maximum(lengths, 1))
 
 
 def labelled_sample(docs: DataFrame, label: str, text: str, per_language: int) -> DataFrame:
@@ -198,7 +224,7 @@ def labelled_sample(docs: DataFrame, label: str, text: str, per_language: int) -
     return picked.where(F.pmod("chance", F.lit(1 << 30)) < F.col("share")).withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
 
 
-def train(docs: DataFrame, label: str = "lang", text: str = "text", docs_per_language: int = 400, slack: float = 4.0) -> Models | None:
+def train(docs: DataFrame, label: str = "lang", text: str = "text", docs_per_language: int = 400, slack: float = 3.0) -> Models | None:
     """Fit and calibrate the models; every fourth document of the sample only serves the calibration."""
     sample = labelled_sample(docs, label, text, docs_per_language)
 
@@ -220,27 +246,34 @@ def train(docs: DataFrame, label: str = "lang", text: str = "text", docs_per_lan
     if not counts:
         return None
     models = fit(counts)
-    held = docs.sparkSession.sparkContext.broadcast(models)
+    rest = sample.where(F.col("place") % 4 == 0)
+    medians = {i: float(np.median(own[:, 0])) for i, own in calibration(rest, models).items()}
+    usual = float(np.median(list(medians.values()))) if medians else 3.0
+    models.typical = np.array([medians.get(i, usual) for i in range(len(models.languages))])
+    # A language with too few documents to calibrate on takes part with wide limits.
+    limits = 6.0 - models.typical
+    for i, own in calibration(rest, models).items():
+        limits[i] = max(LEAST_EXCESS, slack * float(np.quantile(own[:, 1] / chance_factor(own[:, 2]), 0.9)))
+    models.excess = limits
+    return models
 
-    def excess(batches):
+
+def calibration(sample: DataFrame, models: Models) -> dict[int, np.ndarray]:
+    """Cross-entropy in the own language, excess and length of the labelled texts, for languages with at least ten."""
+    held = sample.sparkSession.sparkContext.broadcast(models)
+
+    def measure(batches):
         for batch in batches:
-            values, lengths = entropies(held.value, batch.column("text").to_pylist())
+            values, excess, lengths = entropies(held.value, batch.column("text").to_pylist())
             own = [held.value.languages.index(x) if x in held.value.languages else -1 for x in batch.column("lang").to_pylist()]
-            rows = [(i, float(values[r, i]), int(lengths[r])) for r, i in enumerate(own) if i >= 0 and lengths[r]]
-            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate((pa.int32(), pa.float64(), pa.int64()))], names=["language", "entropy", "n"])
-
-    n = len(models.languages)
-    # A language without a document to calibrate on takes part with wide limits.
-    models.mean, models.spread, models.excess = np.full(n, 3.0), np.full(n, 3.0), np.full(n, 3.0)
-    seen = np.array([(r.language, r.entropy, r.n) for r in sample.where(F.col("place") % 4 == 0).mapInArrow(excess, "language int, entropy double, n long").collect()]).reshape(-1, 3)
-    for i in range(n):
-        own = seen[seen[:, 0] == i]
-        if len(own) >= 10:
-            mean = float(np.average(own[:, 1], weights=own[:, 2]))
-            models.mean[i] = mean
-            models.spread[i] = max(1.0, float(np.median(np.abs(own[:, 1] - mean) * np.sqrt(own[:, 2]))) * 1.5)
-            models.excess[i] = slack * max(0.1, float(np.max(own[:, 1] - mean)))
-    return models
+            rows = [(i, float(values[r, i]), float(excess[r]), int(lengths[r])) for r, i in enumerate(own) if i >= 0 and lengths[r]]
+            kinds = (pa.int32(), pa.float64(), pa.float64(), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], names=["language", "entropy", "excess", "n"])
+
+    found = defaultdict(list)
+    for row in sample.mapInArrow(measure, "language int, entropy double, excess double, n long").collect():
+        found[row.language].append((row.entropy, row.excess, row.n))
+    return {i: np.array(rows) for i, rows in found.items() if len(rows) >= 10}
 
 
 def predict(docs: DataFrame, models: Models | None, text: str = "text") -> DataFrame:
@@ -254,14 +287,14 @@ def predict(docs: DataFrame, models: Models | None, text: str = "text") -> DataF
         m: Models = shared.value
 
         def compute(texts: list) -> list:
-            values, lengths = entropies(m, texts)
+            values, excess, lengths = entropies(m, texts)
             best, rows, some = values.argmin(axis=1), np.arange(len(texts)), lengths > 0
             # Confidence of a comparison over at most 50 characters, so that it stays below certainty.
             gaps = (values - values[rows, best][:, None]) * np.minimum(lengths, 50)[:, None]
             score = np.where(some, 1 / np.exp(-gaps).sum(axis=1), 0.0)
-            limit = m.mean[best] + m.excess[best] + 6 * m.spread[best] / np.sqrt(np.maximum(lengths, 1))
+            limit = m.excess[best] * chance_factor(lengths)
             names = [m.languages[b] if ok else UNKNOWN for b, ok in zip(best, some, strict=True)]
-            return [names, pa.array(score), pa.array(some & (values[rows, best] <= limit))]
+            return [names, pa.array(score), pa.array(some & (excess <= limit))]
 
         return compute
 
