@@ -41,6 +41,9 @@ DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 GROUPED = re.compile(r"[0-9](?:[ -]?[0-9])+")
 INTERNATIONAL = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 NUMBER = re.compile(r"[0-9](?:[ ().-]{0,2}[0-9])+")
+PHONE_SHAPE = re.compile(r"\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4}")
+CARD_SHAPE = re.compile(r"[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}")
+SHAPES = re.compile(rf"(?<![0-9])(?:{CARD_SHAPE.pattern}|{PHONE_SHAPE.pattern})(?![0-9])")
 SPELLED = re.compile(r"([A-Za-z0-9._-]{1,64}) ?[(\[ ]at[)\] ] ?([A-Za-z0-9-]{1,63}) ?[(\[ ]dot[)\] ] ?([A-Za-z]{2,10})\b")
 PERSON = re.compile(r"\b(?:Mr|Mrs|Ms|Dr|Prof)\b\.? ([A-Z][a-z]+)(?: [A-Z][a-z]+)?")
 
@@ -98,9 +101,54 @@ def base_spans(text: str) -> list[Span]:
     return sorted(itertools.chain(emails(text), addresses(text), cards(text), phones(text)), key=lambda s: (s[1], KINDS.index(s[0])))
 
 
+def count_digits(text: str) -> int:
+    return sum(map(str.isdigit, text))
+
+
+def grouped_numbers(text: str, start: int, end: int, part: str = "[^ ]+") -> Iterator[tuple[int, int]]:
+    """Neighbouring parts of a range, joined from the left until they have the digits of a phone number."""
+    found: list[tuple[int, int]] = []
+    first = None
+    for match in re.compile(part).finditer(text, start, end):
+        if count_digits(match.group()) > 19:
+            # Digits without a break that are too many for a card are no candidate.
+            if part != "[0-9]+":
+                found += grouped_numbers(text, *match.span(), "[0-9]+")
+            first = None
+            continue
+        first = match.start() if first is None else first
+        if count_digits(text[first : match.end()]) >= 9:
+            found.append((first, match.end()))
+            first = None
+    if first is not None and found and count_digits(text[found[-1][0] : end]) <= 19:
+        found[-1] = found[-1][0], end
+    yield from found
+
+
+def numbers(text: str, taken: list[Span]) -> Iterator[Span]:
+    """Numbers as long as those of phones and cards, outside the ``taken`` spans.
+
+    Runs of digits that are too long for one phone number are taken apart,
+    since lists and tables put several numbers side by side.
+    """
+    at = 0
+    for _, a, b in [*taken, ("", len(text), len(text))]:
+        for run in NUMBER.finditer(text, at, a) if a > at else ():
+            n, (start, end) = count_digits(run.group()), run.span()
+            if 9 <= n <= 15:
+                yield "number", start, end
+            elif n > 15:
+                for shape in SHAPES.finditer(text, start, end):
+                    yield from (("number", *s) for s in grouped_numbers(text, start, shape.start()))
+                    yield "number", *shape.span()
+                    start = shape.end()
+                yield from (("number", *s) for s in grouped_numbers(text, start, end))
+        at = max(at, b)
+
+
 def loose_spans(text: str, taken: list[Span]) -> list[Span]:
     """Candidates beside the well-formed spans; they overlap none of them."""
-    found = [("number", m.start(), m.end()) for m in NUMBER.finditer(text) if 9 <= m.end() - m.start() <= 40 and 9 <= sum(map(str.isdigit, m.group())) <= 19]
+    found = list(numbers(text, taken))
     if "dot" in text:
         found += [("spelled", m.start(), m.end()) for m in SPELLED.finditer(text)]
     found += [("person", m.start(), m.end()) for m in PERSON.finditer(text)]
@@ -121,7 +169,7 @@ def votes(text: str, span: Span) -> tuple[int, ...]:
     kind, start, end = span
     found, before = text[start:end], text[max(0, start - 30) : start]
     digits = re.sub("[^0-9]", "", found)
-    by_format = 1 if kind in BASE_KINDS or kind == "number" and re.fullmatch(r"\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4}", found) else 0
+    by_format = 1 if kind in BASE_KINDS or kind == "number" and (PHONE_SHAPE.fullmatch(found) or CARD_SHAPE.fullmatch(found) and luhn(digits)) else 0
     if kind in ("email", "spelled"):
         known = re.split(r"[^A-Za-z]+", found)[-1].lower() in DOMAIN_ENDINGS
     elif kind == "person":
