@@ -219,7 +219,11 @@ def labelled_sample(docs: DataFrame, label: str, text: str, per_language: int) -
     chance = F.xxhash64(text, *(["doc_id"] if "doc_id" in docs.columns else []))
     rows = known.groupBy(F.col(label).alias("lang")).agg(F.count("*").alias("n"))
     share = rows.select("lang", (F.lit(3.0 * per_language) / F.col("n") * (1 << 30)).alias("share"))
-    picked = known.select(F.col(label).alias("lang"), F.col(text).alias("text"), chance.alias("chance")).join(F.broadcast(share.limit(MOST_LANGUAGES)), "lang")
+    shares = share.limit(MOST_LANGUAGES + 1).collect()
+    if len(shares) > MOST_LANGUAGES:
+        raise ValueError(f"column {label!r} has more than {MOST_LANGUAGES} different labels, too many for one model each")
+    share = docs.sparkSession.createDataFrame(shares, share.schema)
+    picked = known.select(F.col(label).alias("lang"), F.col(text).alias("text"), chance.alias("chance")).join(F.broadcast(share), "lang")
     order = Window.partitionBy("lang").orderBy("chance", "text")
     return picked.where(F.pmod("chance", F.lit(1 << 30)) < F.col("share")).withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
 
