@@ -1,20 +1,20 @@
 """Collocations: phrases whose words stand together far more often than chance would have it.
 
-All counts come from sorted streams.  Every place in a text gives the phrase
-of up to ``MOST_WORDS`` words that starts there.  Sorted by their words,
-phrases with the same beginning are neighbours, so one pass over the sorted
-stream counts the phrases of every length.  A batch of the stream only reports
-what is frequent in it or may go on in the batch next to it; the sums of
-these reports are exact.
+Words and pairs of words are counted first.  Then every place in a text gives
+the phrase of up to ``MOST_WORDS`` words that starts there.  Sorted by their
+words, phrases with the same beginning are neighbours, so one pass over the
+sorted stream counts the phrases of every length.  A batch of the stream only
+reports what is frequent in it or may go on in the batch next to it; the sums
+of these reports are exact.
 
 The counts are then joined with themselves twice by merging sorted streams:
 by how phrases begin, for the count of the part before a cut, and by how they
 end, for the part behind it.  The same two orders give how often a phrase goes
 on to the right or the left.
 
-Phrases with a rare word are rare, so places with rare words are skipped.
-Frequent words are marked in a bitmap of bounded size.  A rare word that
-shares a bit with a frequent one costs some work and changes no result.
+A phrase with a rare word or pair is rare, so phrases end in front of it.
+Frequent words and pairs are marked in bitmaps of bounded size.  A rare one
+that shares a bit with a frequent one costs some work and changes no result.
 
 Null texts hold no words, a null language counts as ``und``.  Repeated rows
 count each time.  An empty table gives an empty result.
@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.llm.texts import read_documents, slices
-from postlens.session import checkpoint_root
+from postlens.session import checkpoint_root, shared_dir
 
 MOST_WORDS = 5
 MIN_COUNT = 100
@@ -41,8 +41,11 @@ TOP = 2000
 BYTE_CLASS = np.zeros(256, np.uint8)
 BYTE_CLASS[list(b" \t")] = 1
 BYTE_CLASS[list(b".,;:!?\n\x0b\x0c\r")] = 2
-FREQUENT_BITS = 1 << 30
+MOST_BITS = 1 << 30
 BITS_EACH = 32
+# Up to so many languages, their word counts are sent to all tasks.
+SENT_LANGUAGES = 10_000
+COUNTS = "lang string, phrase string, count long"
 
 
 def split_words(data: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
@@ -75,20 +78,28 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([langs.take(pa.array(keys // size)), words.dictionary.take(pa.array(keys % size)), pa.array(counts)], names=["lang", "phrase", "count"])
 
 
-def frequent_bitmap(words: DataFrame) -> np.ndarray:
-    """A bitmap, a power of two in size, with the bit of each word's hash set."""
-    bits = min(FREQUENT_BITS, 1 << max(15, (words.count() * BITS_EACH).bit_length()))
-    place = F.pmod(F.xxhash64("phrase"), F.lit(bits))
-    blocks = words.select(place.alias("place")).groupBy(F.expr("place div 32768").alias("block")).agg(F.expr("bitmap_construct_agg(place % 32768)").alias("bits"))
-    bitmap = np.zeros(bits // 8, np.uint8)
+def bitmap(hashes: DataFrame) -> np.ndarray:
+    """A bitmap, a power of two in size, with the bit of each ``hash`` set."""
+    bits = min(MOST_BITS, 1 << max(15, (hashes.count() * BITS_EACH).bit_length()))
+    places = hashes.select(F.col("hash").bitwiseAND(bits - 1).alias("place"))
+    blocks = places.groupBy(F.expr("place div 32768").alias("block")).agg(F.expr("bitmap_construct_agg(place % 32768)").alias("bits"))
+    found = np.zeros(bits // 8, np.uint8)
     for row in blocks.toLocalIterator():
-        bitmap[row.block * 4096 : (row.block + 1) * 4096] = np.frombuffer(row.bits, np.uint8)
-    return bitmap
+        found[row.block * 4096 : (row.block + 1) * 4096] = np.frombuffer(row.bits, np.uint8)
+    return found
 
 
-def marked(words: pa.Array, bitmap: np.ndarray) -> np.ndarray:
-    place = np.array([xxhash.xxh64_intdigest(w, 42) for w in words.cast(pa.binary()).to_pylist()], np.uint64) & np.uint64(len(bitmap) * 8 - 1)
-    return (bitmap[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+def marked(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    place = hashes & np.uint64(len(bits) * 8 - 1)
+    return (bits[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def word_hash(word: Column) -> Column:
+    return F.xxhash64(word)
+
+
+def pair_hash(first: Column, second: Column) -> Column:
+    return F.shiftleft(word_hash(first), 1).bitwiseXOR(word_hash(second))
 
 
 def changes(columns: list[np.ndarray]) -> np.ndarray:
@@ -99,15 +110,17 @@ def changes(columns: list[np.ndarray]) -> np.ndarray:
     return np.logical_or.accumulate(new)
 
 
-def starting_phrases(words: pa.DictionaryArray, piece: np.ndarray, lang: np.ndarray, frequent: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """Different phrases of frequent words, one from each place: columns of language and words (-1 behind the end), and counts."""
-    ids = words.indices.to_numpy()
-    ids = np.concatenate([np.where(frequent[ids], ids, -1), np.full(MOST_WORDS, -1, ids.dtype)])
-    piece = np.concatenate([piece, np.full(MOST_WORDS, -1, piece.dtype)])
-    at = np.flatnonzero((ids[:-1] >= 0) & (ids[1:] >= 0) & (piece[:-1] == piece[1:]))
+def phrases_from(ids: np.ndarray, lang: np.ndarray, joined: np.ndarray, least: int, most: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Different phrases of ``least`` to ``most`` words, the longest from each place: columns of language and words, and counts.
+
+    ``joined`` tells whether a phrase may go on behind each word.  Columns behind the end of a phrase hold -1.
+    """
+    joined = np.concatenate([joined, np.zeros(most, bool)])
+    ids = np.concatenate([ids, np.zeros(most, ids.dtype)])
+    at = np.flatnonzero(np.logical_and.reduce([joined[k : len(joined) - most + k] for k in range(least - 1)]))
     columns, going = [lang[at], ids[at]], np.ones(len(at), bool)
-    for k in range(1, MOST_WORDS):
-        going = going & (ids[at + k] >= 0) & (piece[at + k] == piece[at])
+    for k in range(1, most):
+        going = going & joined[at + k - 1]
         columns.append(np.where(going, ids[at + k], -1))
     order = np.lexsort(columns[::-1])
     columns = [c[order] for c in columns]
@@ -121,41 +134,67 @@ def phrase_text(columns: list[np.ndarray], dictionary: pa.Array) -> pa.Array:
     return pc.binary_join_element_wise(*(ended.take(pa.array(np.where(c < 0, len(dictionary), c))) for c in columns), "")
 
 
-def frequent_phrases(docs: DataFrame, words: DataFrame, min_count: int) -> DataFrame:
-    """``(lang, phrase, count)`` of all phrases of two words or more that occur ``min_count`` times."""
-    bitmap = docs.sparkSession.sparkContext.broadcast(frequent_bitmap(words))
+def starting_phrases(docs: DataFrame, words: np.ndarray, pairs: np.ndarray | None, least: int, most: int) -> DataFrame:
+    """Phrases from each place whose words, and pairs of words, are marked in the bitmaps; counted within slices of a batch."""
+    known = docs.sparkSession.sparkContext.broadcast((words, pairs))
 
-    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, pairs = known.value
         for batch in batches:
             for found, piece, lang, langs in words_of_batch(batch):
-                columns, counts = starting_phrases(found, piece, lang, marked(found.dictionary, bitmap.value))
+                ids = found.indices.to_numpy()
+                hashes = np.array([xxhash.xxh64_intdigest(w, 42) for w in found.dictionary.cast(pa.binary()).to_pylist()], np.uint64)
+                frequent = marked(hashes, words)[ids]
+                joined = frequent[:-1] & frequent[1:] & (piece[:-1] == piece[1:])
+                if pairs is not None:
+                    joined &= marked(hashes[ids[:-1]] << np.uint64(1) ^ hashes[ids[1:]], pairs)
+                columns, counts = phrases_from(ids, lang, joined, least, most)
                 yield pa.RecordBatch.from_arrays([langs.take(pa.array(columns[0])), phrase_text(columns[1:], found.dictionary), pa.array(counts)], names=["lang", "phrase", "count"])
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return docs.mapInArrow(run, COUNTS)
+
+
+def count_beginnings(stream: DataFrame, least: int, most: int, min_count: int) -> DataFrame:
+    """Counts of all phrases of ``least`` to ``most`` words that phrases of the sorted ``stream`` begin with."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
             text = batch.column(1)
             data = np.frombuffer(pc.binary_join(pa.ListArray.from_arrays([0, len(text)], text), "\n")[0].as_buffer(), np.uint8)
             found, _, row = split_words(data)
-            place = np.arange(len(row)) - np.searchsorted(row, row)
-            grid = np.full((MOST_WORDS, len(text)), -1)
-            grid[place, row] = found.indices.to_numpy()
+            grid = np.full((most, len(text)), -1)
+            grid[np.arange(len(row)) - np.searchsorted(row, row), row] = found.indices.to_numpy()
             new = changes([batch.column(0).dictionary_encode().indices.to_numpy(), *grid])
             counts = batch.column(2).to_numpy()
-            for k in range(2, MOST_WORDS + 1):
+            for k in range(least, most + 1):
                 first = np.flatnonzero(new[k])
                 total = np.add.reduceat(counts, first)
                 told = total >= min_count
                 told[[0, -1]] = True
                 told &= grid[k - 1, first] >= 0
                 at = first[told]
-                phrases = pc.utf8_rtrim(phrase_text([grid[j, at] for j in range(k)], found.dictionary), " ")
+                phrases = phrase_text([grid[j, at] for j in range(k)], found.dictionary)
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(at)), phrases, pa.array(total[told])], names=["lang", "phrase", "count"])
 
-    schema = "lang string, phrase string, count long"
-    stream = docs.mapInArrow(start, schema).orderBy("lang", "phrase")
-    return stream.mapInArrow(scan, schema).groupBy("lang", "phrase").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
+    return stream.mapInArrow(run, COUNTS)
+
+
+def frequent_phrases(docs: DataFrame, words: DataFrame, min_count: int) -> DataFrame:
+    """``(lang, phrase, count)`` of all phrases of two words or more that occur ``min_count`` times."""
+
+    def frequent(counted: DataFrame) -> DataFrame:
+        return counted.groupBy("lang", F.rtrim("phrase").alias("phrase")).agg(F.sum("count").alias("count")).where(F.col("count") >= min_count).checkpoint()
+
+    known = bitmap(words.select(word_hash(F.col("phrase")).alias("hash")))
+    pairs = frequent(starting_phrases(docs, known, None, 2, 2))
+    both = F.split("phrase", " ")
+    known_pairs = bitmap(pairs.select(pair_hash(both[0], both[1]).alias("hash")))
+    path = shared_dir(docs.sparkSession, "phrases")
+    starting_phrases(docs, known, known_pairs, 3, MOST_WORDS).write.parquet(path)
+    stream = docs.sparkSession.read.parquet(path).orderBy("lang", "phrase")
+    return pairs.union(frequent(count_beginnings(stream, 3, MOST_WORDS, min_count)))
 
 
 def part(words: Column, start: int | Column, length: Column) -> Column:
@@ -171,13 +210,13 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) ->
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    schema = "lang string, phrase string, count long"
-    words = docs.mapInArrow(count_words, schema).groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
+    words = docs.mapInArrow(count_words, COUNTS).groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
     # Rare words are only needed for their sum, which stands under null.
     words = words.groupBy("lang", F.when(F.col("count") >= min_count, F.col("phrase")).alias("phrase")).agg(F.sum("count").alias("count")).checkpoint()
     totals = words.groupBy("lang").agg(F.sum("count").alias("n"))
     single = words.where("phrase is not null")
-    longer = frequent_phrases(docs, single, min_count).checkpoint()
+    longer = frequent_phrases(docs, single, min_count)
+    totals = F.broadcast(totals) if totals.count() <= SENT_LANGUAGES else totals
 
     counts = single.union(longer)
     before = counts.select("lang", F.col("phrase").alias("before"), F.col("count").alias("l")).hint("merge")
@@ -187,7 +226,7 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) ->
     parts = cuts.select("lang", "phrase", "a", "k", part(F.col("words"), 1, F.col("k")).alias("before"), part(F.col("words"), F.col("k") + 1, F.size("words")).alias("behind"))
     wide = "cast({} as decimal(38, 0))".format
     score = F.expr(f"{wide('cast(a as decimal(19, 0)) * 1000 * n')} div {wide('cast(l as decimal(19, 0)) * r')}")
-    scored = parts.join(before, ["lang", "before"]).join(behind, ["lang", "behind"]).join(totals.hint("merge"), "lang").withColumn("score", score)
+    scored = parts.join(before, ["lang", "before"]).join(behind, ["lang", "behind"]).join(totals, "lang").withColumn("score", score)
     lowest = scored.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
 
     # What holds a phrase in a longer one also holds it in one that is a single word longer.
