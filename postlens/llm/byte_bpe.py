@@ -7,6 +7,10 @@ always has a boundary: in front of a space that follows a non-space.  No
 match of the pattern spans such a place, so the ids are those of the whole
 text while the tokenizer only ever sees bounded pieces.
 
+A long run of white space is one match, which the pattern can't find in a run
+of a million characters: it would have to step back from the end.  Such runs
+are cut out where the match would end and are encoded by a simpler pattern.
+
 Null texts count as empty: no ids, no bytes.
 """
 
@@ -32,13 +36,15 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 PIECE_CHARS = 100_000
 BOUNDARY = re.compile(r"\S(?= )")
+# What the pattern's \s stands for.
+SPACES = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
 
-@lru_cache(maxsize=2)
-def encoding(ranks_file: bytes) -> tiktoken.Encoding:
+@lru_cache(maxsize=4)
+def encoding(ranks_file: bytes, pattern: str = PATTERN) -> tiktoken.Encoding:
     """The tokenizer for the content of a rank file; kept for later tasks of the same worker."""
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_file.splitlines())}
-    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 def pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
@@ -50,8 +56,26 @@ def pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
     yield text[start:] if start else text
 
 
-def encode(tokenizer: tiktoken.Encoding, text: str | None) -> np.ndarray:
-    parts = [tokenizer.encode_to_numpy(p, disallowed_special=()) for p in pieces(text or "")]
+def around_spaces(text: str, size: int = PIECE_CHARS) -> Iterator[tuple[str, bool]]:
+    """``text`` in parts, and whether each is one match out of a run of over ``size`` white spaces.
+
+    The match is the whole run at the end of a text, and leaves one character
+    to what follows elsewhere.
+    """
+    start = 0
+    for run in re.finditer(SPACES + "{%d,}" % (size + 1), text) if len(text) > size else ():
+        end = run.end() - (run.end() < len(text))
+        yield text[start : run.start()], False
+        yield text[run.start() : end], True
+        start = end
+    yield text[start:], False
+
+
+def encode(ranks_file: bytes, text: str | None) -> np.ndarray:
+    normal, spaces = encoding(ranks_file), encoding(ranks_file, r"\s+")
+    parts = []
+    for part, is_space in around_spaces(text or ""):
+        parts += [spaces.encode_to_numpy(part)] if is_space else [normal.encode_to_numpy(p, disallowed_special=()) for p in pieces(part)]
     return parts[0] if len(parts) == 1 else np.concatenate(parts)
 
 
@@ -64,7 +88,7 @@ def tokenize(docs: DataFrame, ranks_path: str, text: str = "text", decode: bool
         tokenizer = encoding(ranks.value)
 
         def compute(texts: list) -> list:
-            ids = [encode(tokenizer, t) for t in texts]
+            ids = [encode(ranks.value, t) for t in texts]
             offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             flat = np.concatenate(ids).astype(np.int32)
             back = [[tokenizer.decode_bytes(x.tolist()) for x in ids]] if decode else []
