@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.operators import accounts, corpus, frequency, sentiment, sentiment_studies
+from postlens.operators import accounts, corpus, frequency, sentiment, sentiment_studies, similarity
 from postlens.session import shared_dir
 from postlens.sources import files
 from postlens.sources.tables import Tables
@@ -514,3 +514,11 @@ def suggest_lexicon_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that the sentiment lists may lack, by the posts they stand in."""
     t = Tables(spark, tables_dir)
     return sentiment_studies.suggest_lexicon_words(t.tweets, t.lexicon, t.stop_words)
+
+
+def near_duplicate_posts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Groups of posts whose wording nearly coincides; writes a table with the group of every compared post."""
+    out = _out(spark, out_dir, "near_duplicate_posts")
+    posts = files.materialize(similarity.post_groups(Tables(spark, tables_dir).tweets), out + "/runs")
+    posts.select("tweet_id", "group_id").write.mode("overwrite").parquet(out + "/groups")
+    return similarity.near_duplicate_groups(posts)
