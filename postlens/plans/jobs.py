@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.operators import accounts, corpus, frequency, sentiment, sentiment_studies, similarity
+from postlens.operators import accounts, communities, corpus, frequency, sentiment, sentiment_studies, similarity
 from postlens.session import shared_dir
 from postlens.sources import files
 from postlens.sources.tables import Tables
@@ -522,3 +522,8 @@ def near_duplicate_posts(spark: SparkSession, tables_dir: str, out_dir: str | No
     posts = files.materialize(similarity.post_groups(Tables(spark, tables_dir).tweets), out + "/runs")
     posts.select("tweet_id", "group_id").write.mode("overwrite").parquet(out + "/groups")
     return similarity.near_duplicate_groups(posts)
+
+
+def repost_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Camps of accounts that mostly repost each other."""
+    return communities.repost_communities(Tables(spark, tables_dir).tweets)
