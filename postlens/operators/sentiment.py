@@ -76,6 +76,11 @@ def _count_aggs():
     ]
 
 
+def counts_by(tweets: DataFrame, lexicon: DataFrame, *keys: str) -> DataFrame:
+    """Positive, negative and all cleaned tokens of non-repost rows for each value of ``keys``, zeros included."""
+    return _marked_tokens(tweets, lexicon, *keys).groupBy(*keys).agg(*_count_aggs())
+
+
 def sentiment_totals(tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per dataset: positive, negative and all cleaned tokens of non-repost rows, and scores.
 
@@ -83,7 +88,7 @@ def sentiment_totals(tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
     ``polarity_floor`` its floor, ``log_positive_share`` the smoothed log share
     of positive tokens.  A dataset whose rows are all reposts gets zeros.
     """
-    counts = _marked_tokens(tweets, lexicon, "dataset").groupBy("dataset").agg(*_count_aggs())
+    counts = counts_by(tweets, lexicon, "dataset")
     return counts.select("dataset", "positive", "negative", "total", *_score_columns())
 
 

@@ -34,7 +34,7 @@ def _prepare(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
 
-def _run(spark: SparkSession, writer, checkpoint: str, state_partitions: int | None = None) -> None:
+def run_available(spark: SparkSession, writer, checkpoint: str, state_partitions: int | None = None) -> None:
     """Run the query over the files available now.
 
     Stateful operators keep one state store per shuffle partition, and the
@@ -82,7 +82,7 @@ def stream_dedupe_tweets(spark: SparkSession, landing: str, out: str, checkpoint
     _prepare(spark)
     firsts = first_arrivals(flat_posts(post_stream(spark, landing, files_per_batch)))
     rows = firsts.select("tweet_id", "dataset", "created_at", "text", "retweeted_id", "collected_at")
-    _run(spark, rows.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
+    run_available(spark, rows.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
     return spark.read.parquet(out)
 
 
@@ -97,7 +97,7 @@ def stream_hourly_sentiment(spark: SparkSession, landing: str, lexicon: DataFram
     _prepare(spark)
     firsts = first_arrivals(flat_posts(post_stream(spark, landing, files_per_batch)))
     counts = _kept_hits(firsts, lexicon).groupBy("dataset", "polarity", "hour").agg(F.count("*").alias("n"))
-    _run(spark, counts.writeStream.outputMode("complete").foreachBatch(_replace_each_epoch(spark, out)), checkpoint)
+    run_available(spark, counts.writeStream.outputMode("complete").foreachBatch(_replace_each_epoch(spark, out)), checkpoint)
     return keyed.read_current(spark, out)
 
 
@@ -113,7 +113,7 @@ def stream_sentiment_totals(spark: SparkSession, landing: str, lexicon: DataFram
         F.count_if(F.coalesce("is_neg", F.lit(False))).alias("negative"),
         F.count("token").alias("total"),
     )
-    _run(spark, totals.writeStream.outputMode("complete").foreachBatch(_replace_each_epoch(spark, out)), checkpoint)
+    run_available(spark, totals.writeStream.outputMode("complete").foreachBatch(_replace_each_epoch(spark, out)), checkpoint)
     t = keyed.read_current(spark, out)
     return t.select("dataset", "positive", "negative", "total", log_positive_share(F.col("positive"), F.col("total")).alias("log_positive_share"))
 
@@ -124,7 +124,7 @@ def stream_term_frequency(spark: SparkSession, landing: str, stop_words: DataFra
     rows = post_stream(spark, landing, files_per_batch).select("dataset", F.explode(clean_tokens("text")).alias("token"))
     content = rows.join(bounded_broadcast(stop_entries(stop_words)), "token", "left_anti")
     counts = content.groupBy("dataset", "token").agg(F.count("*").alias("n"))
-    _run(spark, counts.writeStream.outputMode("update").foreachBatch(_upsert_each_epoch(spark, out, ["dataset", "token"])), checkpoint)
+    run_available(spark, counts.writeStream.outputMode("update").foreachBatch(_upsert_each_epoch(spark, out, ["dataset", "token"])), checkpoint)
     return keyed.read_current(spark, out)
 
 
@@ -151,7 +151,7 @@ def _run_windows(
     else:
         kept = _on_time(_timed_first_arrivals(spark, landing, files_per_batch))
     sink = final_windows_sink(spark, out, to_windows, combine, report)
-    _run(spark, kept.writeStream.outputMode("append").foreachBatch(sink), checkpoint)
+    run_available(spark, kept.writeStream.outputMode("append").foreachBatch(sink), checkpoint)
     return read_windows(spark, out, report, ended)
 
 
@@ -208,7 +208,7 @@ def stream_late_posts(spark: SparkSession, landing: str, out: str, checkpoint: s
         F.when(F.col("event_time").isNull(), "unreadable").when(late, "late").alias("reason"),
         F.when(F.col("event_time").isNotNull(), lag_hours).alias("lag_hours"),
     ).where(F.col("reason").isNotNull())
-    _run(spark, rows.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
+    run_available(spark, rows.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
     return spark.read.parquet(out)
 
 
@@ -283,7 +283,7 @@ def stream_ingest_tweet_lines(spark: SparkSession, landing: str, out: str, check
         ).write.mode("overwrite").parquet(f"{out}/quarantine/epoch={epoch}")
         classified.unpersist()
 
-    _run(spark, feed_line_stream(spark, landing, files_per_batch).writeStream.foreachBatch(sink), checkpoint)
+    run_available(spark, feed_line_stream(spark, landing, files_per_batch).writeStream.foreachBatch(sink), checkpoint)
     schema = (
         "file_name STRING, line_no BIGINT, tweet_id BIGINT, created_at STRING, text STRING, lang STRING, "
         "user_id BIGINT, screen_name STRING, hashtags ARRAY<STRING>, retweeted_id BIGINT, epoch BIGINT, dataset STRING"
