@@ -4,11 +4,12 @@ Values behind words like ``password`` or ``token``, access keys and long
 hexadecimal numbers are found by their patterns.  Other long strings are
 judged by two Markov models of neighbouring characters, one of random
 strings and one of ordinary identifiers: where the first explains a string
-better by ``min_log_ratio``, it is reported as ``random``.
+better by ``min_log_ratio`` for each character, it is reported as ``random``.
 
 The models are trained from labelled strings of ``SAMPLE_DOCS`` documents
 taken by hash: values found behind secret words, and hashes of texts, are
-random; long words are ordinary.  They form one table of log ratios for each
+random; long words are ordinary, and so are the paths, names and dated files
+that words are put together to.  They form one table of log ratios for each
 pair of characters, which is part of the query.  Everything runs in built-in
 expressions.
 
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 import math
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,10 +33,14 @@ HEX = "[0-9a-f]{16,}"
 RANDOM = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
 KINDS = {"assign": ASSIGN, "access": ACCESS, "hex": HEX, "random": RANDOM}
 BASE_KINDS = 3
+SPANS = "array<struct<start:int,kind:int,end:int>>"
 ASSIGNED_CHARS = 12
 SYMBOLS = string.ascii_letters + string.digits + "+/_-"
 SAMPLE_DOCS = 3000
 SAMPLE_WORD = r"(?<![A-Za-z0-9_])[A-Za-z_]{8,60}(?![A-Za-z0-9_])"
+SAMPLE_NAMES = 50
+# Matches whose places are added up in one go; longer lists of them are put together from blocks.
+BLOCK = 256
 
 
 def assigned_value(match: Column) -> Column:
@@ -48,7 +54,29 @@ def labelled_strings(docs: DataFrame) -> DataFrame:
     digest = F.sha2("text", 512)
     made = F.array(*(F.struct(v.alias("value"), F.lit(True).alias("random")) for v in (digest, F.base64(F.unhex(digest)))))
     words = F.transform(F.regexp_extract_all("text", F.lit(SAMPLE_WORD), F.lit(0)), lambda v: F.struct(v.alias("value"), F.lit(False).alias("random")))
-    return sample.select(F.explode(F.concat(found, made, words)).alias("s")).select("s.value", "s.random")
+    return sample.select(F.explode(F.concat(found, made, words, ordinary_names())).alias("s")).select("s.value", "s.random")
+
+
+def ordinary_names() -> Column:
+    """Labelled paths, compound names and dated file names put together from the words of a text."""
+    words = F.regexp_extract_all("text", F.lit("[A-Za-z]{2,20}"), F.lit(0))
+
+    def names(i: Column, all_words: Column) -> Column:
+        part = F.slice(all_words, i * 4 + 1, 4)
+        lower = F.transform(part, F.lower)
+        date = F.timestamp_seconds(F.pmod(F.xxhash64(part), F.lit(2_000_000_000)))
+        camel = F.array_join(F.transform(part, F.initcap), "")
+        dated = [F.concat_ws(mark, F.date_format(date, form), F.get(lower, F.lit(0))) for mark, form in (("-", "yyyy-MM-dd'T'HH-mm-ss"), ("/", "yyyy/MM/dd"), ("_", "yyyyMMdd_HHmmss"))]
+        numbered = F.concat(F.array_join(lower, "_"), F.pmod(F.xxhash64(part), F.lit(1000)).cast("string"))
+        return F.array(F.array_join(lower, "/"), F.array_join(lower, "-"), camel, numbered, F.upper(F.array_join(part, "_")), *dated)
+
+    made = bound(words, lambda w: F.flatten(F.transform(F.sequence(F.lit(0), F.least(F.floor(F.size(w) / 4), F.lit(SAMPLE_NAMES)).cast("int")), lambda i: names(i, w))))
+    return F.transform(F.filter(made, lambda v: v.isNotNull()), lambda v: F.struct(v.alias("value"), F.lit(False).alias("random")))
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often a lambda function in it refers to it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def transitions(counts: list[list[int]], weight: float = 5.0) -> list[float]:
@@ -74,7 +102,7 @@ def log_ratios(labelled: DataFrame) -> list[float]:
 
 
 def log_ratio(value: Column, ratios: list[float]) -> Column:
-    """Sum of the log ratios of a string's neighbouring characters."""
+    """Mean of the log ratios of a string's neighbouring characters."""
     table = F.split(F.lit(",".join(map(str, ratios))), ",").cast("array<double>")
     start = F.struct(F.lit(0).alias("last"), F.lit(0.0).alias("sum"))
 
@@ -82,13 +110,13 @@ def log_ratio(value: Column, ratios: list[float]) -> Column:
         symbol = F.position(char, F.lit(SYMBOLS))
         return F.struct(symbol.alias("last"), (done["sum"] + F.get(table, done["last"] * (len(SYMBOLS) + 1) + symbol)).alias("sum"))
 
-    return F.aggregate(F.split(value, ""), start, step, lambda done: done["sum"])
+    return F.aggregate(F.split(value, ""), start, step, lambda done: done["sum"] / F.char_length(value))
 
 
 def spans(text: Column, found: Column, kind: int, keep) -> Column:
     """Places of the ``found`` matches of a pattern in ``text``: the text between them tells where they are."""
     between = F.split(text, list(KINDS.values())[kind], -1)
-    none = F.array().cast("array<struct<start:int,kind:int,end:int>>")
+    none = F.array().cast(SPANS)
 
     def step(done: Column, x: Column) -> Column:
         start = done["at"] + F.char_length(x["gap"])
@@ -97,11 +125,19 @@ def spans(text: Column, found: Column, kind: int, keep) -> Column:
         return F.struct(end.alias("at"), F.when(keep(x["match"]), F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
 
     pairs = F.filter(F.arrays_zip(found.alias("match"), between.alias("gap")), lambda x: x["match"].isNotNull())
-    placed = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda done: done["spans"])
+
+    def add_block(done: Column, block: Column) -> Column:
+        own = F.aggregate(block, F.struct(done["at"].alias("at"), none.alias("spans")), step)
+        return bound(own, lambda o: F.struct(o["at"].alias("at"), F.concat(done["blocks"], F.array(o["spans"])).alias("blocks")))
+
+    empty = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("blocks"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size(found), F.lit(1)), F.lit(BLOCK))
+    blocks = bound(pairs, lambda all_pairs: F.transform(starts, lambda i: F.slice(all_pairs, i, BLOCK)))
+    placed = F.flatten(F.aggregate(blocks, empty, add_block, lambda done: done["blocks"]))
     return F.when(F.size(found) > 0, placed).otherwise(none)
 
 
-def find_secrets(docs: DataFrame, ratios: list[float], min_log_ratio: float = 15.0) -> DataFrame:
+def find_secrets(docs: DataFrame, ratios: list[float], min_log_ratio: float = 2.0) -> DataFrame:
     """``docs`` with ``secrets``: sorted (start, kind, end) in code points, end exclusive; kinds count as in ``KINDS``."""
     docs = docs.drop("secrets")
     inner = neutral(docs, "text")
