@@ -1,7 +1,10 @@
-"""Accounts across collections: shared audiences and coordinated reposting."""
+"""Accounts by behaviour: shared audiences, coordinated reposting and posting by the clock."""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,6 +66,35 @@ def coordinated_reposting(tweets: DataFrame, seconds: int = 60, min_originals: i
     return pairs.where(F.col("originals") >= min_originals)
 
 
+def scheduled_accounts(tweets: DataFrame, shortest: int = 5, longest: int = 60) -> DataFrame:
+    """``(user_id, minutes, period, strength, p_value)``: how strongly each account keeps to a period of whole minutes.
+
+    Each different minute in which an account posted is a point on a circle
+    that takes one period to go round.  ``strength`` is how far the mean of
+    the points lies from the centre: 1 if all share one minute of the period,
+    near 0 if they spread evenly.  Of periods equally strong the longest
+    counts.  ``p_value`` bounds the chance that random times look as regular
+    in any of the periods.  Posts without an account or a readable time are
+    left out.
+    """
+    posts = latest_copies(tweets.select("tweet_id", "collected_at", "created_at", F.col("user.id").alias("user_id")))
+    minute = F.floor(F.unix_seconds(event_time("created_at")) / 60).alias("minute")
+    times = posts.select("user_id", minute).dropna().distinct()
+    periods = range(shortest, longest + 1)
+
+    def mean(part: Callable[[Column], Column], p: int) -> Column:
+        return F.avg(part(F.pmod("minute", F.lit(p)) * (2 * math.pi / p)))
+
+    # Sums for every period at once: an account with very many posts is added up in each task before the shuffle.
+    points = times.groupBy("user_id").agg(F.count("*").alias("minutes"), *[mean(part, p).alias(f"{name}{p}") for p in periods for part, name in ((F.cos, "x"), (F.sin, "y"))])
+    tried = F.array(*[F.struct(F.lit(p).alias("period"), F.hypot(f"x{p}", f"y{p}").alias("strength")) for p in periods])
+    tried = points.select("user_id", "minutes", tried.alias("tried"))
+    most = tried.select("*", F.array_max("tried.strength").alias("most"))
+    best = most.select("user_id", "minutes", F.array_max(F.filter("tried", lambda t: t.strength >= F.col("most") - 1e-9)).alias("best"))
+    chance = F.least(F.lit(1.0), len(periods) * F.exp(-F.col("minutes") * F.col("best.strength") ** 2))
+    return best.select("user_id", "minutes", "best.period", "best.strength", chance.alias("p_value"))
+
+
 # Check queries: the same results stated in SQL, for DuckDB over the same tables.
 AUDIENCE_OVERLAP_SQL = """
 WITH a AS (SELECT DISTINCT dataset, user.id AS u FROM tweets WHERE dataset IS NOT NULL),
@@ -82,3 +114,15 @@ m AS (SELECT x.u AS user_a, y.u AS user_b, o, min(abs(x.at - y.at)) AS gap
       FROM r x JOIN r y USING (o) WHERE x.u < y.u AND abs(x.at - y.at) <= 60 GROUP BY ALL)
 SELECT user_a, user_b, count(*) AS originals, CAST(min(gap) AS BIGINT) AS closest_seconds FROM m GROUP BY ALL HAVING count(*) >= 2
 """
+
+SCHEDULED_ACCOUNTS_SQL = """
+WITH p AS (SELECT * FROM tweets QUALIFY row_number() OVER (PARTITION BY tweet_id ORDER BY collected_at DESC) = 1),
+t AS (SELECT DISTINCT user.id AS u, CAST(floor(epoch(
+        CASE WHEN regexp_full_match(created_at, '[A-Z][a-z]{2} [A-Z][a-z]{2} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}')
+        THEN try_strptime(substr(created_at, 5), '%b %d %H:%M:%S %z %Y') END) / 60) AS BIGINT) AS m FROM p),
+s AS (SELECT u, k, count(*) AS n, sqrt(avg(cos(2 * pi() * (m % k) / k)) ** 2 + avg(sin(2 * pi() * (m % k) / k)) ** 2) AS s
+      FROM t, range(5, 61) r(k) WHERE u IS NOT NULL AND m IS NOT NULL GROUP BY u, k),
+b AS (SELECT * FROM (SELECT *, max(s) OVER (PARTITION BY u) AS most FROM s) WHERE s >= most - 1e-9
+      QUALIFY row_number() OVER (PARTITION BY u ORDER BY k DESC) = 1)
+SELECT u AS user_id, n AS minutes, CAST(k AS INTEGER) AS period, s AS strength, least(1.0, 56 * exp(-n * s * s)) AS p_value FROM b
+"""

@@ -1,4 +1,4 @@
-"""Graphs over posts: who mentions whom, PageRank, hashtag clusters.
+"""Graphs over posts: who mentions whom, PageRank, k-cores, hashtag clusters.
 
 Iterative algorithms run as repeated DataFrame joins and aggregations.  The
 iteration state is checkpointed to the shared checkpoint folder every few
@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.operators.dedupe import latest_copies
-from postlens.session import checkpoint_root
+from postlens.session import checkpoint_root, shared_dir
+from postlens.sources.files import materialize
 
 
 def mention_graph_edges(tweets: DataFrame) -> DataFrame:
@@ -84,6 +85,48 @@ def mention_pagerank(tweets: DataFrame) -> DataFrame:
     return pagerank(edges)
 
 
+def cores(links: DataFrame) -> DataFrame:
+    """``(node, links, core)`` for each node of the undirected graph with edges ``a``, ``b`` (repeats and loops don't count).
+
+    ``core`` is the greatest k for which the node belongs to a set whose
+    members are each linked to k others of it.  Every node starts with the
+    number of its links and again and again takes the greatest k for which k
+    of its neighbours still have k or more, until none changes.
+
+    Neighbours are counted by value, so a node with very many links is
+    reduced in each task first.  It never holds more different values than
+    about the square root of twice the number of links.
+    """
+
+    def stored(rows: DataFrame) -> DataFrame:
+        return materialize(rows, shared_dir(rows.sparkSession, "cores"))
+
+    both = links.select(F.col("a").alias("node"), F.col("b").alias("other")).union(links.select("b", "a"))
+    edges = stored(both.where("node <> other").distinct())
+    found = stored(edges.groupBy("node").agg(F.count("*").alias("links")).withColumn("core", F.col("links")).withColumn("changed", F.lit(True)))
+    while not found.where("changed").isEmpty():
+        values = found.select("node", "links", F.col("core").alias("own"))
+        theirs = found.select(F.col("node").alias("other"), F.col("core").alias("value"))
+        counts = edges.join(theirs, "other").groupBy("node", "value").agg(F.count("*").alias("n"))
+        listed = counts.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("value", "n")), asc=False).alias("values"))
+        # From the highest value down: so many neighbours have at least this value.
+        start = F.struct(F.lit(0).cast("long").alias("seen"), F.lit(0).cast("long").alias("core"))
+        step = F.aggregate(
+            "values",
+            start,
+            lambda acc, v: F.struct((acc.seen + v.n).alias("seen"), F.greatest(acc.core, F.least(acc.seen + v.n, v.value)).alias("core")),
+        )
+        new = listed.select("node", step.core.alias("core")).join(values, "node")
+        found = stored(new.select("node", "links", F.least("core", "own").alias("core"), (F.col("core") < F.col("own")).alias("changed")))
+    return found.select("node", "links", "core")
+
+
+def mention_cores(tweets: DataFrame) -> DataFrame:
+    """``(user_id, links, core)``: how deep each account sits in the network of mentions, whoever mentions whom."""
+    edges = mention_graph_edges(tweets).select(F.col("src").alias("a"), F.col("dst").alias("b"))
+    return cores(edges).withColumnRenamed("node", "user_id")
+
+
 def hashtag_components(tweets: DataFrame, check_every: int = 3) -> DataFrame:
     """Connected clusters of hashtags linked by appearing in the same row.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.operators import accounts, communities, corpus, frequency, sentiment, sentiment_studies, similarity
+from postlens.operators import accounts, bursts, communities, corpus, frequency, search, sentiment, sentiment_studies, similarity
 from postlens.session import shared_dir
 from postlens.sources import files
 from postlens.sources.tables import Tables
@@ -424,6 +424,13 @@ def mention_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.mention_pagerank(Tables(spark, tables_dir).tweets)
 
 
+def mention_cores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How deep each account sits in the network of mentions."""
+    from postlens.operators import graph
+
+    return graph.mention_cores(Tables(spark, tables_dir).tweets)
+
+
 def hashtag_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     from postlens.operators import graph
 
@@ -527,3 +534,22 @@ def near_duplicate_posts(spark: SparkSession, tables_dir: str, out_dir: str | No
 def repost_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Camps of accounts that mostly repost each other."""
     return communities.repost_communities(Tables(spark, tables_dir).tweets)
+
+
+def term_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When terms flare up in each dataset, and how strongly."""
+    t = Tables(spark, tables_dir)
+    return bursts.term_bursts(t.tweets, t.stop_words)
+
+
+def scheduled_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly each account posts by the clock."""
+    return accounts.scheduled_accounts(Tables(spark, tables_dir).tweets)
+
+
+def search_posts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The ten best posts for the tracked terms of each dataset; stores the index of all posts that answers further searches."""
+    t = Tables(spark, tables_dir)
+    path = _out(spark, out_dir, "search_posts") + "/index"
+    search.write_index(t.tweets, path)
+    return search.search(spark, path, t.datasets.select(F.col("dataset").alias("query"), F.explode("track_terms").alias("text")))
