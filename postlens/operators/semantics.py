@@ -2,20 +2,20 @@
 
 Both work on the content tokens of distinct posts (cleaned, both stop lists
 removed).  Embeddings are grouped sums over pairs of neighbouring terms, so
-no vocabulary is held in one place.  K-means (Spark ML) clusters tf-idf
-vectors of hashed terms, so feature width is fixed whatever the vocabulary.
+no vocabulary is held in one place.  K-means (Spark ML) clusters vectors
+of hashed terms, so feature width is fixed whatever the vocabulary.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.posts import is_repost_text
-from postlens.functions.tokens import clean_tokens
+from postlens.functions.tokens import clean_tokens, lower_simple
 from postlens.operators.dedupe import latest_copies
 from postlens.session import shared_dir
 from postlens.sources.files import materialize
@@ -88,13 +88,20 @@ def nearest_terms(embeddings: DataFrame, token: str, k: int = 10) -> DataFrame:
 
 
 def topic_clusters(tweets: DataFrame, stop_words: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
-    """``(tweet_id, dataset, cluster)``: distinct non-repost posts grouped by k-means on tf-idf."""
+    """``(tweet_id, dataset, cluster)``: distinct non-repost posts grouped by k-means on their terms and hashtags.
+
+    A hashtag counts like the word it names, and each term once a post.  Terms
+    are not weighed by rarity: a theme shows in what many posts share, while
+    rare words set single posts apart.
+    """
     docs = content_token_lists(tweets, stop_words)
+    tags = latest_copies(tweets.select("tweet_id", "collected_at", F.col("entities.hashtags.text").alias("tags")))
+    named = F.transform(F.filter("tags", lambda t: t.isNotNull()), lower_simple)
+    docs = docs.join(tags, "tweet_id").withColumn("terms", F.concat("terms", F.coalesce(named, F.array().cast("array<string>"))))
     pipe = Pipeline(
         stages=[
-            HashingTF(inputCol="terms", outputCol="tf", numFeatures=1 << 18),
-            IDF(inputCol="tf", outputCol="tfidf"),
-            Normalizer(inputCol="tfidf", outputCol="features"),
+            HashingTF(inputCol="terms", outputCol="tf", numFeatures=1 << 18, binary=True),
+            Normalizer(inputCol="tf", outputCol="features"),
             KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=30),
         ]
     )
