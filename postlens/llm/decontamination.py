@@ -6,9 +6,9 @@ shorter) is kept in a hash table that is sent to all tasks; documents are
 scanned once against it.  The table is keyed by the windows themselves, so a
 hit is an exact match.
 
-Only a bounded part of the benchmark is sent at a time: items that exceed
-``BLOCK_BYTES`` together are dealt into blocks, and the documents pass all
-of them in the same scan.
+Only a bounded part of the benchmark is held at a time: items that exceed
+``BLOCK_BYTES`` together are dealt into blocks.  The documents pass one after
+the other, and what is found is stored before the next block is fetched.
 
 Null texts have no words.  Items without words match nothing; a hit of an
 item without an id counts, but can't be named.
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postlens.llm.texts import map_texts, neutral, read_documents
+from postlens.session import checkpoint_root
 
 WINDOW_WORDS = 10
 BLOCK_BYTES = 16_000_000
@@ -70,29 +72,38 @@ class Benchmark:
         return [len(w) for w in split], [sorted(h) for h in hits], [sorted(i - {None}) for i in items]
 
 
-def item_blocks(benchmark: DataFrame) -> list[list[tuple[int | None, str | None]]]:
-    """The items in blocks of about ``BLOCK_BYTES`` of text at most."""
+def item_blocks(benchmark: DataFrame) -> Iterator[tuple[list[tuple[int | None, str | None]], bool]]:
+    """The items in blocks of about ``BLOCK_BYTES`` of text at most, fetched one at a time, and whether each is the last."""
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    return [[(r.item_id, r.text) for r in benchmark.where(block == k).select("item_id", "text").collect()] for k in range(blocks)]
+    for k in range(blocks):
+        yield [(r.item_id, r.text) for r in benchmark.where(block == k).select("item_id", "text").collect()], k == blocks - 1
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, text: str = "text") -> DataFrame:
-    """Append ``n_words``, ``hit_words`` (places of words inside an item's window) and ``hit_items``."""
-    context, names = docs.sparkSession.sparkContext, docs.columns
-    kinds = [("n_words", T.IntegerType(), pa.int32()), ("hit_words", T.ArrayType(T.IntegerType()), pa.list_(pa.int32())), ("hit_items", T.ArrayType(T.LongType()), pa.list_(pa.int64()))]
-    blocks = item_blocks(benchmark)
-    for k, items in enumerate(blocks):
+    """Append ``n_words``, ``hit_words`` (places of words inside an item's window) and ``hit_items``.
+
+    Columns of ``docs`` with these names are replaced, all others stay.
+    """
+    context, inner = docs.sparkSession.sparkContext, neutral(docs, text)
+    kinds = [("n_words", T.IntegerType(), pa.int32()), ("new_words", T.ArrayType(T.IntegerType()), pa.list_(pa.int32())), ("new_items", T.ArrayType(T.LongType()), pa.list_(pa.int64()))]
+    found = inner.select("*", F.array().cast("array<int>").alias("hit_words"), F.array().cast("array<bigint>").alias("hit_items"))
+    for items, last in item_blocks(benchmark):
         shared = context.broadcast(Benchmark(items, window_words))
 
         def make(shared=shared):
             return shared.value.scan
 
-        docs = map_texts(docs, make, [(f"{name}_{k}", spark_kind, kind) for name, spark_kind, kind in kinds], text)
-    kept = [f"`{c}`" for c in names if c not in {name for name, _, _ in kinds}]
-    union = {name: F.array_distinct(F.flatten(F.array(*(f"{name}_{k}" for k in range(len(blocks)))))) for name in ("hit_words", "hit_items")}
-    return docs.select(*kept, F.col("n_words_0").alias("n_words"), *(column.alias(name) for name, column in union.items()))
+        union = {f"hit_{part}": F.array_union(f"hit_{part}", f"new_{part}") for part in ("words", "items")}
+        found = map_texts(found, make, kinds, text).withColumns(union).drop("new_words", "new_items")
+        if not last:
+            checkpoint_root(docs.sparkSession)
+            found = found.checkpoint()
+            shared.destroy()
+    added = ("n_words", "hit_words", "hit_items")
+    kept = [F.col(new).alias(old) for new, old in zip(inner.columns, docs.columns) if old not in added]
+    return found.select(*kept, *added)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
