@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.operators import accounts, bursts, communities, corpus, frequency, search, sentiment, sentiment_studies, similarity
+from postlens.operators import accounts, bursts, communities, corpus, frequency, search, sentiment, sentiment_studies, sharing, similarity
 from postlens.session import shared_dir
 from postlens.sources import files
 from postlens.sources.tables import Tables
@@ -553,3 +553,10 @@ def search_posts(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     path = _out(spark, out_dir, "search_posts") + "/index"
     search.write_index(t.tweets, path)
     return search.search(spark, path, t.datasets.select(F.col("dataset").alias("query"), F.explode("track_terms").alias("text")))
+
+
+def export_shareable_copy(spark: SparkSession, tables_dir: str, out_dir: str | None = None, key: str = "demo-key") -> DataFrame:
+    """A pseudonymized copy of the posts as JSON-lines files; pass a secret ``key`` of your own for real data."""
+    path = _out(spark, out_dir, "shareable_copy") + "/posts"
+    sharing.write_shareable_copy(Tables(spark, tables_dir).tweets, key, path)
+    return sharing.read_shareable_copy(spark, path)
