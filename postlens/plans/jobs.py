@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.operators import accounts, bursts, communities, corpus, frequency, search, sentiment, sentiment_studies, sharing, similarity
+from postlens.operators import accounts, bursts, communities, corpus, frequency, phrases, search, sentiment, sentiment_studies, sharing, similarity
 from postlens.session import shared_dir
 from postlens.sources import files
 from postlens.sources.tables import Tables
@@ -542,6 +542,12 @@ def term_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bursts.term_bursts(t.tweets, t.stop_words)
 
 
+def key_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fixed phrases that posts use as a unit."""
+    t = Tables(spark, tables_dir)
+    return phrases.key_phrases(t.tweets, t.stop_words)
+
+
 def scheduled_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How strongly each account posts by the clock."""
     return accounts.scheduled_accounts(Tables(spark, tables_dir).tweets)
