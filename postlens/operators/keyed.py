@@ -1,11 +1,9 @@
-"""Keyed result tables that batches are merged into, safely rerunnable.
+"""Result tables that grow by batches, safely rerunnable.
 
-A table lives in a folder of numbered versions (``v=0``, ``v=1``, ...).  A
-merge reads the newest complete version, combines it with the batch, and
-writes the next version; the version counts only once its list of merged
-batch ids is committed, so a job killed mid-write leaves the previous
-version current and simply reruns.  Batch ids already listed are skipped,
-which makes replaying a batch harmless.
+Each batch is reduced on its own and written to its own partition of the
+table.  A batch that runs again overwrites its partition, so nothing counts
+twice.  Reading combines the partitions by key; the order in which batches
+came does not matter.
 """
 
 from __future__ import annotations
@@ -13,90 +11,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.operators.dedupe import latest_copies
+from postlens.operators.frequency import hashtag_frequency
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
+def store_batch(rows: DataFrame, root: str, batch_id: str | int) -> None:
+    """Write what one batch adds to the table at ``root``, in place of an earlier try."""
+    rows.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
 
-def current_version(spark: SparkSession, root: str) -> int | None:
-    """Number of the newest committed version under ``root``, or None."""
-    fs, p, jvm = _fs(spark, root)
-    if not fs.exists(p):
-        return None
-    best = None
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v="):
-            v = int(name[2:])
-            done = jvm.org.apache.hadoop.fs.Path(st.getPath(), "batches/_SUCCESS")
-            if fs.exists(done) and (best is None or v > best):
-                best = v
-    return best
 
+def read_batches(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of all batches stored so far."""
+    return spark.read.parquet(root).drop("batch")
 
-def read_current(spark: SparkSession, root: str) -> DataFrame | None:
-    """The rows of the newest committed version, or None for a new table."""
-    v = current_version(spark, root)
-    return None if v is None else spark.read.parquet(f"{root}/v={v}/data")
 
-
-def merged_batches(spark: SparkSession, root: str) -> set[str]:
-    v = current_version(spark, root)
-    if v is None:
-        return set()
-    return {r[0] for r in spark.read.parquet(f"{root}/v={v}/batches").collect()}
-
-
-def merge(spark: SparkSession, root: str, batch: DataFrame, batch_id: str | int, combine) -> DataFrame:
-    """Merge ``batch`` into the keyed table at ``root`` with ``combine(current, batch)``.
-
-    ``combine`` receives the current rows (or None) and the batch and returns
-    the new table.  A batch id merged before leaves the table unchanged.
-    String ids are kept as a set; an integer id is a stream epoch, and since
-    epochs only grow, only the last merged one is kept and any id up to it
-    counts as merged.  Returns the current table after the merge.
-    """
-    v = current_version(spark, root)
-    done = merged_batches(spark, root)
-    if isinstance(batch_id, int):
-        last = max((int(b) for b in done), default=-1)
-        if batch_id <= last:
-            return read_current(spark, root)
-        keep = {str(batch_id)}
-    else:
-        if batch_id in done:
-            return read_current(spark, root)
-        keep = done | {batch_id}
-    current = None if v is None else spark.read.parquet(f"{root}/v={v}/data")
-    nxt = 0 if v is None else v + 1
-    combine(current, batch).write.mode("overwrite").parquet(f"{root}/v={nxt}/data")
-    ids = spark.createDataFrame([(b,) for b in sorted(keep)], "batch_id STRING")
-    ids.coalesce(1).write.mode("overwrite").parquet(f"{root}/v={nxt}/batches")
-    return spark.read.parquet(f"{root}/v={nxt}/data")
+def add_up(rows: DataFrame, *keys: str) -> DataFrame:
+    """``keys`` and the sum of each other column."""
+    return rows.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in rows.columns if c not in keys))
 
 
 def upsert_latest(spark: SparkSession, root: str, batch: DataFrame, batch_id: str) -> DataFrame:
-    """Merge a batch of post rows, keeping the latest collected copy of each ``tweet_id``."""
-    from postlens.operators.dedupe import latest_copies
-
-    cols = batch.columns
-
-    def combine(current, new):
-        rows = new if current is None else current.select(*cols).unionByName(new.select(*cols))
-        return latest_copies(rows, cols).select(*cols)
-
-    return merge(spark, root, batch, batch_id, combine)
+    """Add a batch of post rows and return the latest collected copy of each ``tweet_id``."""
+    store_batch(latest_copies(batch).select(*batch.columns), root, batch_id)
+    return latest_copies(read_batches(spark, root), batch.columns).select(*batch.columns)
 
 
 def add_hashtag_counts(spark: SparkSession, root: str, batch: DataFrame, batch_id: str) -> DataFrame:
-    """Add the hashtag counts of a batch of post rows to the stored running totals."""
-    from postlens.operators.frequency import hashtag_frequency
-
-    def combine(current, new):
-        counts = hashtag_frequency(new)
-        rows = counts if current is None else current.unionByName(counts)
-        return rows.groupBy("dataset", "hashtag").agg(F.sum("n").cast("bigint").alias("n"))
-
-    return merge(spark, root, batch, batch_id, combine)
+    """Add the hashtags of a batch of post rows and return the running totals."""
+    store_batch(hashtag_frequency(batch), root, batch_id)
+    return add_up(read_batches(spark, root), "dataset", "hashtag")

@@ -12,6 +12,8 @@ a run takes all that have landed in one batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +21,11 @@ from postlens.functions.posts import event_time, is_repost_text, utc_date, writt
 from postlens.functions.scores import log_positive_share
 from postlens.functions.tokens import clean_tokens
 from postlens.operators import ingest, keyed
-from postlens.operators.frequency import top_per_group
+from postlens.operators.frequency import term_frequency, top_per_group
 from postlens.sources.wordlists import bounded_broadcast, lexicon_entries, lexicon_marks, stop_entries
 from postlens.streaming.sources import feed_line_stream, post_stream
 from postlens.streaming.state import first_arrivals, flat_posts
-from postlens.streaming.windows import LATENESS_HOURS, final_windows_sink, read_windows
+from postlens.streaming.windows import LATENESS_HOURS, read_windows
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -54,27 +56,13 @@ def run_available(spark: SparkSession, writer, checkpoint: str, state_partitions
         raise q.exception()
 
 
-def _replace_each_epoch(spark: SparkSession, root: str):
-    """foreachBatch sink storing each epoch's rows as the new table version."""
-
-    def sink(batch: DataFrame, epoch: int) -> None:
-        keyed.merge(spark, root, batch, int(epoch), lambda current, new: new)
-
-    return sink
-
-
-def _upsert_each_epoch(spark: SparkSession, root: str, key: list[str]):
-    """foreachBatch sink replacing the rows of updated keys in a keyed table."""
+def _store_each_batch(spark: SparkSession, rows: DataFrame, summary: Callable[[DataFrame], DataFrame], out: str, checkpoint: str) -> None:
+    """Reduce each micro-batch with ``summary`` and store the result as a batch of the table at ``out``."""
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        def combine(current, new):
-            if current is None:
-                return new
-            return current.join(new.select(*key), key, "left_anti").unionByName(new)
+        keyed.store_batch(summary(batch), out, epoch)
 
-        keyed.merge(spark, root, batch, int(epoch), combine)
-
-    return sink
+    run_available(spark, rows.writeStream.outputMode("append").foreachBatch(sink), checkpoint)
 
 
 def stream_dedupe_tweets(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
@@ -93,39 +81,40 @@ def _kept_hits(firsts: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def stream_hourly_sentiment(spark: SparkSession, landing: str, lexicon: DataFrame, out: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
-    """Hourly lexicon hits over first arrivals, kept current in a stored table."""
+    """Hourly lexicon hits over first arrivals."""
     _prepare(spark)
-    firsts = first_arrivals(flat_posts(post_stream(spark, landing, files_per_batch)))
-    counts = _kept_hits(firsts, lexicon).groupBy("dataset", "polarity", "hour").agg(F.count("*").alias("n"))
-    run_available(spark, counts.writeStream.outputMode("complete").foreachBatch(_replace_each_epoch(spark, out)), checkpoint)
-    return keyed.read_current(spark, out)
+    keys = ["dataset", "polarity", "hour"]
+
+    def hits(posts: DataFrame) -> DataFrame:
+        return _kept_hits(posts, lexicon).groupBy(*keys).agg(F.count("*").alias("n"))
+
+    _store_each_batch(spark, first_arrivals(flat_posts(post_stream(spark, landing, files_per_batch))), hits, out, checkpoint)
+    return keyed.add_up(keyed.read_batches(spark, out), *keys)
 
 
 def stream_sentiment_totals(spark: SparkSession, landing: str, lexicon: DataFrame, out: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Running sentiment totals per dataset over first arrivals."""
     _prepare(spark)
-    firsts = first_arrivals(flat_posts(post_stream(spark, landing, files_per_batch)))
-    text = F.when(~is_repost_text("text"), F.col("text"))
-    toks = firsts.select("dataset", F.explode_outer(clean_tokens(text)).alias("token"))
-    marked = toks.join(bounded_broadcast(lexicon_marks(lexicon)), "token", "left")
-    totals = marked.groupBy("dataset").agg(
-        F.count_if(F.coalesce("is_pos", F.lit(False))).alias("positive"),
-        F.count_if(F.coalesce("is_neg", F.lit(False))).alias("negative"),
-        F.count("token").alias("total"),
-    )
-    run_available(spark, totals.writeStream.outputMode("complete").foreachBatch(_replace_each_epoch(spark, out)), checkpoint)
-    t = keyed.read_current(spark, out)
+
+    def totals(posts: DataFrame) -> DataFrame:
+        text = F.when(~is_repost_text("text"), F.col("text"))
+        toks = posts.select("dataset", F.explode_outer(clean_tokens(text)).alias("token"))
+        marked = toks.join(bounded_broadcast(lexicon_marks(lexicon)), "token", "left")
+        return marked.groupBy("dataset").agg(
+            F.count_if(F.coalesce("is_pos", F.lit(False))).alias("positive"),
+            F.count_if(F.coalesce("is_neg", F.lit(False))).alias("negative"),
+            F.count("token").alias("total"),
+        )
+
+    _store_each_batch(spark, first_arrivals(flat_posts(post_stream(spark, landing, files_per_batch))), totals, out, checkpoint)
+    t = keyed.add_up(keyed.read_batches(spark, out), "dataset")
     return t.select("dataset", "positive", "negative", "total", log_positive_share(F.col("positive"), F.col("total")).alias("log_positive_share"))
 
 
 def stream_term_frequency(spark: SparkSession, landing: str, stop_words: DataFrame, out: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
-    """Running term counts per dataset (every row counts), upserted into a keyed table."""
-    _prepare(spark)
-    rows = post_stream(spark, landing, files_per_batch).select("dataset", F.explode(clean_tokens("text")).alias("token"))
-    content = rows.join(bounded_broadcast(stop_entries(stop_words)), "token", "left_anti")
-    counts = content.groupBy("dataset", "token").agg(F.count("*").alias("n"))
-    run_available(spark, counts.writeStream.outputMode("update").foreachBatch(_upsert_each_epoch(spark, out, ["dataset", "token"])), checkpoint)
-    return keyed.read_current(spark, out)
+    """Running term counts per dataset (every row counts)."""
+    _store_each_batch(spark, post_stream(spark, landing, files_per_batch), lambda posts: term_frequency(posts, stop_words), out, checkpoint)
+    return keyed.add_up(keyed.read_batches(spark, out), "dataset", "token")
 
 
 def _timed_first_arrivals(spark: SparkSession, landing: str, files_per_batch: int | None) -> DataFrame:
@@ -150,9 +139,8 @@ def _run_windows(
         kept = _on_time(post_stream(spark, landing, files_per_batch).withColumn("event_time", event_time("created_at")))
     else:
         kept = _on_time(_timed_first_arrivals(spark, landing, files_per_batch))
-    sink = final_windows_sink(spark, out, to_windows, combine, report)
-    run_available(spark, kept.writeStream.outputMode("append").foreachBatch(sink), checkpoint)
-    return read_windows(spark, out, report, ended)
+    _store_each_batch(spark, kept, lambda posts: combine(to_windows(posts)), out, checkpoint)
+    return read_windows(spark, out, combine, report, ended)
 
 
 def _add_up(rows: DataFrame) -> DataFrame:
@@ -163,7 +151,7 @@ def _add_up(rows: DataFrame) -> DataFrame:
 def stream_hashtag_windows(
     spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int | None = None, ended: bool = False
 ) -> DataFrame:
-    """Hashtag counts per one-hour event-time window, emitted once a window is final."""
+    """Hashtag counts per one-hour event-time window, returned once a window is final."""
 
     def to_windows(posts: DataFrame) -> DataFrame:
         tags = posts.select("event_time", "collected_at", "dataset", F.explode("hashtags").alias("hashtag"))
@@ -179,7 +167,7 @@ def stream_hashtag_windows(
 def stream_term_frequency_windowed(
     spark: SparkSession, landing: str, stop_words: DataFrame, out: str, checkpoint: str, files_per_batch: int | None = None, ended: bool = False
 ) -> DataFrame:
-    """Term counts per dataset and UTC day of the event (every row on time counts), emitted once a day is final."""
+    """Term counts per dataset and UTC day of the event (every row on time counts), returned once a day is final."""
     stops = bounded_broadcast(stop_entries(stop_words))
 
     def to_windows(posts: DataFrame) -> DataFrame:

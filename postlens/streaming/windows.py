@@ -1,4 +1,4 @@
-"""Results per event-time window that are written once the window is final.
+"""Results per event-time window that are returned once the window is final.
 
 Posts count if they are collected within a day of their event time, and they
 arrive in the order of collection.  A window is therefore final once
@@ -6,57 +6,32 @@ collection has moved past its end by a day.  Only ``collected_at`` decides
 this: event times come from the posts themselves, and a single one with a
 wrong clock would otherwise close windows that posts still belong to.
 
-Open windows are kept as partial results in a small keyed table, one row per
-window and key with its exclusive end ``until`` and the newest
-``collected_at`` in it.  A replayed epoch leaves that table as it is and
-overwrites its own output, so stops and restarts neither lose nor repeat.
+Each batch stores the partial results of its own posts: one row per window
+and key, with the window's exclusive end ``until`` and the newest
+``collected_at`` in it.  Reading combines them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.operators import keyed
+from postlens.operators.keyed import read_batches
 
 LATENESS_HOURS = 24
 Step = Callable[[DataFrame], DataFrame]
 
 
-def is_final(windows: DataFrame) -> Column:
-    """Whether a row of the open windows can no longer change, given the newest post among them.
+def read_windows(spark: SparkSession, root: str, combine: Step, report: Step, ended: bool) -> DataFrame:
+    """The final windows; for a stream that has ``ended`` all of them, as no post can join any.
 
-    That post's own window is always open, so the newest ``collected_at``
-    stays in the table when final rows leave it.
+    ``combine`` merges the partial results of equal windows, ``report`` makes the output rows.
     """
-    newest = windows.agg(F.unix_micros(F.max("collected_at"))).first()[0]
-    return F.lit(newest or 0) >= F.unix_micros("until") + LATENESS_HOURS * 3_600_000_000
-
-
-def final_windows_sink(spark: SparkSession, root: str, to_windows: Step, combine: Step, report: Step):
-    """foreachBatch sink: merge a batch into the open windows and write those that became final.
-
-    ``to_windows`` turns posts into partial results, ``combine`` merges the
-    partial results of equal windows, ``report`` makes the output rows.
-    """
-
-    def sink(batch: DataFrame, epoch: int) -> None:
-        def merged(current: DataFrame | None, new: DataFrame) -> DataFrame:
-            rows = to_windows(new)
-            return combine(rows if current is None else current.where(~is_final(current)).unionByName(rows))
-
-        windows = keyed.merge(spark, f"{root}/open", batch, int(epoch), merged)
-        report(windows.where(is_final(windows))).write.mode("overwrite").parquet(f"{root}/final/epoch={epoch}")
-
-    return sink
-
-
-def read_windows(spark: SparkSession, root: str, report: Step, ended: bool) -> DataFrame:
-    """The final windows; for a stream that has ``ended`` also those still open, as no post can join them."""
-    final = spark.read.parquet(f"{root}/final").drop("epoch")
+    parts = read_batches(spark, root)
+    windows = combine(parts)
     if not ended:
-        return final
-    windows = keyed.read_current(spark, f"{root}/open")
-    return final.unionByName(report(windows.where(~is_final(windows))))
+        newest = parts.agg(F.unix_micros(F.max("collected_at"))).first()[0] or 0
+        windows = windows.where(F.unix_micros("until") + LATENESS_HOURS * 3_600_000_000 <= newest)
+    return report(windows)

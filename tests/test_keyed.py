@@ -25,20 +25,17 @@ def test_upsert_keeps_latest_copy_in_any_order(spark):
         root = shared_dir(spark, "keyed")
         for name, batch in order:
             keyed.upsert_latest(spark, root, batch, name)
-        keyed.upsert_latest(spark, root, a, "a")
-        results.append(sorted((r["tweet_id"], r["text"]) for r in keyed.read_current(spark, root).collect()))
+        table = keyed.upsert_latest(spark, root, a, "a")
+        results.append(sorted((r["tweet_id"], r["text"]) for r in table.collect()))
     assert results[0] == results[1] == [(1, "new"), (2, "x"), (3, None)]
 
 
-def test_counts_skip_replayed_batches_and_old_epochs(spark):
+def test_a_batch_that_runs_again_counts_once(spark):
     root = shared_dir(spark, "counts")
     tags = spark.createDataFrame([("d", [("A",), ("A",)])], "dataset STRING, tags ARRAY<STRUCT<text: STRING>>")
     posts = tags.selectExpr("dataset", "named_struct('hashtags', tags) AS entities")
-    keyed.add_hashtag_counts(spark, root, posts, "b1")
-    keyed.add_hashtag_counts(spark, root, posts, "b1")
-    keyed.add_hashtag_counts(spark, root, posts, "b2")
-    assert [(r["hashtag"], r["n"]) for r in keyed.read_current(spark, root).collect()] == [("A", 4)]
-    epochs = shared_dir(spark, "epochs")
-    for epoch in [0, 1, 1, 0]:
-        keyed.merge(spark, epochs, posts.selectExpr("dataset", f"{epoch} AS e"), epoch, lambda cur, new: new)
-    assert keyed.current_version(spark, epochs) == 1
+    for batch_id in ["b1", "b1", "b2", "b1"]:
+        totals = keyed.add_hashtag_counts(spark, root, posts, batch_id)
+    assert [(r["hashtag"], r["n"]) for r in totals.collect()] == [("A", 4)]
+    keyed.add_hashtag_counts(spark, root, posts.limit(0), "b3")
+    assert keyed.add_hashtag_counts(spark, root, posts.limit(0), "b2").collect()[0]["n"] == 2
