@@ -11,10 +11,10 @@ each fingerprint is copied to every anchor that covers it or a point one bit
 away, about 14 of 2**36, and only fingerprints that meet at an anchor are
 compared.
 
-The comparison writes no pairs either: what meets is grouped by the points
-one bit away, where at most 65 different fingerprints can gather, all within
-two bits of each other, and each is linked to the smallest one.  Equal
-fingerprints are one node from the start, whatever their number.
+At a crowded anchor, fingerprints are not compared with all others but split
+by the points that the anchor covers: each goes to those up to one bit away,
+where at most 65 different ones can gather, all within two bits of each other.
+Equal fingerprints are one node from the start, whatever their number.
 
 Null and empty texts have the fingerprint zero, which links like any other.
 """
@@ -39,6 +39,8 @@ HASHES_AT_ONCE = 1 << 20
 # Generator of the binary Golay code with words of 23 bits, of which 12 are free.
 GENERATOR = 0b101011100011
 BLOCKS = ((0, 23), (23, 23), (46, 18))
+# An anchor with more fingerprints than this is split by its points.
+CROWDED = 64
 
 
 def fingerprint(text: str | None, shingle_words: int) -> int:
@@ -84,8 +86,8 @@ def golay_corrections() -> np.ndarray:
     return table
 
 
-def anchors(fingerprints: np.ndarray, corrections: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (row, anchor) for each anchor that covers the fingerprint or a point one bit away."""
+def covering_anchors(fingerprints: np.ndarray, corrections: np.ndarray) -> np.ndarray:
+    """A row for each fingerprint: the anchor that covers it, then for each bit the one that covers the point without that bit's value."""
     bits = fingerprints.view(np.uint64)
     own, changed = [], []
     for shift, width in BLOCKS:
@@ -96,30 +98,46 @@ def anchors(fingerprints: np.ndarray, corrections: np.ndarray) -> tuple[np.ndarr
         changed.append(words[:, 1:])
     home = (own[0] << 24) | (own[1] << 12) | own[2]
     shifts = (24, 12, 0)
-    near = np.concatenate([home] + [home ^ ((own[k] ^ changed[k]) << shifts[k]) for k in range(3)], axis=1)
-    near.sort(axis=1)
-    new = np.concatenate([np.ones((len(near), 1), bool), near[:, 1:] != near[:, :-1]], axis=1)
-    return np.nonzero(new)[0], near[new]
+    return np.concatenate([home] + [home ^ ((own[k] ^ changed[k]) << shifts[k]) for k in range(3)], axis=1)
+
+
+def at_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(fingerprint, anchor)`` for each anchor that covers the fingerprint or a point one bit away."""
+    corrections = golay_corrections()
+    for batch in batches:
+        values = batch.column(0).to_numpy(zero_copy_only=False)
+        near = np.sort(covering_anchors(values, corrections), axis=1)
+        new = np.concatenate([np.ones((len(near), 1), bool), near[:, 1:] != near[:, :-1]], axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(values[np.nonzero(new)[0]]), pa.array(near[new])], names=["fingerprint", "anchor"])
+
+
+def at_points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(fingerprint, point)`` for the points up to one bit away that the given anchor of each fingerprint covers."""
+    corrections = golay_corrections()
+    changes = np.concatenate([[0], np.uint64(1) << np.arange(64, dtype=np.uint64)]).astype(np.uint64)
+    for batch in batches:
+        values = batch.column(0).to_numpy(zero_copy_only=False)
+        row, change = np.nonzero(covering_anchors(values, corrections) == batch.column(1).to_numpy()[:, None])
+        points = (values[row].view(np.uint64) ^ changes[change]).view(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(values[row]), pa.array(points)], names=["fingerprint", "point"])
 
 
 def close_fingerprints(fingerprints: DataFrame, max_bits: int = 2) -> DataFrame:
     """Links ``(a, b)`` that connect all distinct fingerprints within two bits of each other, directly or over others."""
     if max_bits != 2:
         raise ValueError("anchors are laid out for fingerprints that differ in at most 2 bits")
-
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        corrections = golay_corrections()
-        for batch in batches:
-            values = batch.column(0).to_numpy(zero_copy_only=False)
-            rows, places = anchors(values, corrections)
-            yield pa.RecordBatch.from_arrays([pa.array(values[rows]), pa.array(places)], names=["fingerprint", "anchor"])
-
-    placed = fingerprints.select("fingerprint").mapInArrow(spread, "fingerprint long, anchor long")
-    shared = placed.groupBy("anchor").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high")).where("low <> high")
-    met = placed.join(shared, "anchor").select("fingerprint").distinct()
-    points = F.expr("concat(array(fingerprint), transform(sequence(0, 63), i -> fingerprint ^ shiftleft(1L, i)))")
-    gathered = met.select("fingerprint", F.explode(points).alias("point")).groupBy("point").agg(F.collect_list("fingerprint").alias("all"))
-    return gathered.where(F.size("all") > 1).select(F.array_min("all").alias("a"), F.explode("all").alias("b")).where("a <> b").distinct()
+    placed = fingerprints.select("fingerprint").mapInArrow(at_anchors, "fingerprint long, anchor long")
+    shared = placed.groupBy("anchor").agg(F.count("*").alias("members")).where("members > 1")
+    met = placed.join(shared, "anchor").select("fingerprint", "anchor", "members")
+
+    together = met.where(F.col("members") <= CROWDED).groupBy("anchor").agg(F.collect_list("fingerprint").alias("all"))
+    close = F.expr("filter(all, b -> b < a and bit_count(a ^ b) <= 2)")
+    compared = together.select("all", F.explode("all").alias("a")).select("a", F.explode(close).alias("b"))
+
+    points = met.where(F.col("members") > CROWDED).select("fingerprint", "anchor").mapInArrow(at_points, "fingerprint long, point long")
+    gathered = points.groupBy("point").agg(F.collect_list("fingerprint").alias("all")).where(F.size("all") > 1)
+    split = gathered.select(F.explode("all").alias("a"), F.array_min("all").alias("b")).where("a <> b")
+    return compared.union(split).distinct()
 
 
 def near_duplicates(fingerprints: DataFrame, max_bits: int = 2) -> DataFrame:

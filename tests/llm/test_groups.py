@@ -21,7 +21,9 @@ def groups(n, linked):
     return root
 
 
-def test_close_fingerprints_are_grouped_like_brute_force(spark):
+@pytest.mark.parametrize("crowded", [1, 3, 64])
+def test_close_fingerprints_are_grouped_like_brute_force(spark, monkeypatch, crowded):
+    monkeypatch.setattr(simhash, "CROWDED", crowded)
     chance = random.Random(3)
     values = {0}
     for _ in range(15):
