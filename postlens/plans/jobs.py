@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.operators import accounts, bursts, communities, corpus, frequency, phrases, search, sentiment, sentiment_studies, sharing, similarity
+from postlens.operators import accounts, bursts, communities, corpus, frequency, phrases, search, sentiment, sentiment_studies, sharing, similarity, tracking
 from postlens.session import shared_dir
 from postlens.sources import files
 from postlens.sources.tables import Tables
@@ -548,6 +548,12 @@ def key_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return phrases.key_phrases(t.tweets, t.stop_words)
 
 
+def suggest_track_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hashtags to track as well, by the posts that each topic's terms miss."""
+    t = Tables(spark, tables_dir)
+    return tracking.suggest_track_terms(t.tweets, t.datasets)
+
+
 def scheduled_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How strongly each account posts by the clock."""
     return accounts.scheduled_accounts(Tables(spark, tables_dir).tweets)
