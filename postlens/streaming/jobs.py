@@ -62,16 +62,21 @@ def _store_each_batch(spark: SparkSession, rows: DataFrame, summary: Callable[[D
     def sink(batch: DataFrame, epoch: int) -> None:
         keyed.store_batch(summary(batch), out, epoch)
 
-    run_available(spark, rows.writeStream.outputMode("append").foreachBatch(sink), checkpoint)
+    run_available(spark, rows.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
+
+
+def _first_posts(spark: SparkSession, landing: str, files_per_batch: int | None, *columns: str) -> DataFrame:
+    """The given columns of each post that arrives for the first time."""
+    return first_arrivals(flat_posts(post_stream(spark, landing, files_per_batch)).select("tweet_id", "collected_at", *columns))
 
 
 def stream_dedupe_tweets(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Append the first arrival of every post id to a post table."""
     _prepare(spark)
-    firsts = first_arrivals(flat_posts(post_stream(spark, landing, files_per_batch)))
-    rows = firsts.select("tweet_id", "dataset", "created_at", "text", "retweeted_id", "collected_at")
-    run_available(spark, rows.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
-    return spark.read.parquet(out)
+    firsts = _first_posts(spark, landing, files_per_batch, "dataset", "created_at", "text", "retweeted_id")
+    columns = ["tweet_id", "dataset", "created_at", "text", "retweeted_id", "collected_at"]
+    _store_each_batch(spark, firsts, lambda posts: posts.select(*columns), out, checkpoint)
+    return keyed.read_batches(spark, out)
 
 
 def _kept_hits(firsts: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -88,7 +93,7 @@ def stream_hourly_sentiment(spark: SparkSession, landing: str, lexicon: DataFram
     def hits(posts: DataFrame) -> DataFrame:
         return _kept_hits(posts, lexicon).groupBy(*keys).agg(F.count("*").alias("n"))
 
-    _store_each_batch(spark, first_arrivals(flat_posts(post_stream(spark, landing, files_per_batch))), hits, out, checkpoint)
+    _store_each_batch(spark, _first_posts(spark, landing, files_per_batch, "dataset", "created_at", "text", "retweeted_id", "user_id", "hashtags"), hits, out, checkpoint)
     return keyed.add_up(keyed.read_batches(spark, out), *keys)
 
 
@@ -106,7 +111,7 @@ def stream_sentiment_totals(spark: SparkSession, landing: str, lexicon: DataFram
             F.count("token").alias("total"),
         )
 
-    _store_each_batch(spark, first_arrivals(flat_posts(post_stream(spark, landing, files_per_batch))), totals, out, checkpoint)
+    _store_each_batch(spark, _first_posts(spark, landing, files_per_batch, "dataset", "created_at", "text", "retweeted_id", "user_id", "hashtags"), totals, out, checkpoint)
     t = keyed.add_up(keyed.read_batches(spark, out), "dataset")
     return t.select("dataset", "positive", "negative", "total", log_positive_share(F.col("positive"), F.col("total")).alias("log_positive_share"))
 
@@ -117,9 +122,8 @@ def stream_term_frequency(spark: SparkSession, landing: str, stop_words: DataFra
     return keyed.add_up(keyed.read_batches(spark, out), "dataset", "token")
 
 
-def _timed_first_arrivals(spark: SparkSession, landing: str, files_per_batch: int | None) -> DataFrame:
-    firsts = first_arrivals(flat_posts(post_stream(spark, landing, files_per_batch)))
-    return firsts.withColumn("event_time", event_time("created_at"))
+def _timed_first_arrivals(spark: SparkSession, landing: str, files_per_batch: int | None, *columns: str) -> DataFrame:
+    return _first_posts(spark, landing, files_per_batch, "dataset", "created_at", *columns).withColumn("event_time", event_time("created_at"))
 
 
 def _on_time(rows: DataFrame) -> DataFrame:
@@ -128,17 +132,18 @@ def _on_time(rows: DataFrame) -> DataFrame:
 
 
 def _run_windows(
-    spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int | None, ended: bool, to_windows, combine, report, repeats: bool = False
+    spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int | None, ended: bool, to_windows, combine, report, columns: tuple[str, ...] = (), repeats: bool = False
 ) -> DataFrame:
     """Feed the posts that are on time into windows and return the windows' results.
 
-    Each post counts once, as it first arrived; with ``repeats`` every row does.
+    Each post counts once, as it first arrived, with the ``columns`` that its
+    windows need; with ``repeats`` every row counts.
     """
     _prepare(spark)
     if repeats:
         kept = _on_time(post_stream(spark, landing, files_per_batch).withColumn("event_time", event_time("created_at")))
     else:
-        kept = _on_time(_timed_first_arrivals(spark, landing, files_per_batch))
+        kept = _on_time(_timed_first_arrivals(spark, landing, files_per_batch, *columns))
     _store_each_batch(spark, kept, lambda posts: combine(to_windows(posts)), out, checkpoint)
     return read_windows(spark, out, combine, report, ended)
 
@@ -161,7 +166,7 @@ def stream_hashtag_windows(
     def report(windows: DataFrame) -> DataFrame:
         return windows.select("window_start", "dataset", "hashtag", "n")
 
-    return _run_windows(spark, landing, out, checkpoint, files_per_batch, ended, to_windows, _add_up, report)
+    return _run_windows(spark, landing, out, checkpoint, files_per_batch, ended, to_windows, _add_up, report, columns=("text", "retweeted_id", "user_id", "hashtags"))
 
 
 def stream_term_frequency_windowed(
@@ -185,7 +190,7 @@ def stream_term_frequency_windowed(
 def stream_late_posts(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Side output: first arrivals that are over a day late or have unreadable times."""
     _prepare(spark)
-    firsts = _timed_first_arrivals(spark, landing, files_per_batch)
+    firsts = _timed_first_arrivals(spark, landing, files_per_batch, "text", "retweeted_id", "user_id", "hashtags")
     lag_hours = (F.unix_micros("collected_at") - F.unix_micros("event_time")) / 3.6e9
     late = F.col("collected_at") > F.col("event_time") + F.expr(f"INTERVAL {LATENESS_HOURS} HOURS")
     rows = firsts.select(
@@ -196,8 +201,8 @@ def stream_late_posts(spark: SparkSession, landing: str, out: str, checkpoint: s
         F.when(F.col("event_time").isNull(), "unreadable").when(late, "late").alias("reason"),
         F.when(F.col("event_time").isNotNull(), lag_hours).alias("lag_hours"),
     ).where(F.col("reason").isNotNull())
-    run_available(spark, rows.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
-    return spark.read.parquet(out)
+    _store_each_batch(spark, rows, lambda posts: posts, out, checkpoint)
+    return keyed.read_batches(spark, out)
 
 
 def stream_user_sessions(
@@ -232,7 +237,7 @@ def stream_user_sessions(
     def report(sessions: DataFrame) -> DataFrame:
         return sessions.select("user_id", "session_start", "session_end", "posts")
 
-    return _run_windows(spark, landing, out, checkpoint, files_per_batch, ended, to_windows, combine, report)
+    return _run_windows(spark, landing, out, checkpoint, files_per_batch, ended, to_windows, combine, report, columns=("text", "retweeted_id", "user_id", "hashtags"))
 
 
 def stream_trending_hashtags(
@@ -257,7 +262,7 @@ def stream_trending_hashtags(
         ranked = top_per_group(windows.withColumn("g", F.struct("window_start", "topic")), "g", [F.desc("n"), F.asc("hashtag")], k)
         return ranked.select("window_start", "topic", F.col("rank").cast("int"), "hashtag", "n")
 
-    return _run_windows(spark, landing, out, checkpoint, files_per_batch, ended, to_windows, _add_up, report)
+    return _run_windows(spark, landing, out, checkpoint, files_per_batch, ended, to_windows, _add_up, report, columns=("text", "retweeted_id", "user_id", "hashtags"))
 
 
 def stream_ingest_tweet_lines(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:

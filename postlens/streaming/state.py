@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
@@ -16,25 +12,22 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     Keyed state remembers the ids already emitted, so redeliveries and later
     re-collections in any later batch add nothing.  Within one batch the row
     with the smallest ``collected_at`` wins, whatever the order the copies
-    arrive in.  The stream must carry flat columns (arrays of scalars are
-    fine) including ``tweet_id`` and ``collected_at``.
+    arrive in.  The state keeps the given columns of each post, so callers
+    select those they need first.  The query must run in ``update`` mode.
     """
-    schema = stream.schema
-
-    def keep_first(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        if state.exists:
-            return
-        state.update((True,))
-        yield rows.loc[[rows["collected_at"].idxmin()]]
-
-    return stream.groupBy("tweet_id").applyInPandasWithState(
-        keep_first, schema, "seen BOOLEAN", "append", GroupStateTimeout.NoTimeout
+    # One value for a whole batch, which the checkpoint keeps for a batch that runs again.
+    batch_time = F.current_timestamp()
+    posts = stream.withColumn("batch_time", batch_time).groupBy("tweet_id").agg(
+        F.min_by(F.struct(*stream.columns), "collected_at").alias("first"),
+        F.min("batch_time").alias("since"),
+        F.max("batch_time").alias("until"),
     )
+    # Ids known from earlier batches were seen at another time as well.
+    return posts.where((F.col("since") == batch_time) & (F.col("until") == batch_time)).select("first.*")
 
 
 def flat_posts(stream: DataFrame) -> DataFrame:
-    """The post columns stream jobs use, flattened for the stateful step."""
+    """The post columns stream jobs use, flattened."""
     return stream.select(
         "tweet_id",
         "dataset",

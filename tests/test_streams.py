@@ -6,7 +6,8 @@ import datetime
 
 from postlens.session import shared_dir
 from postlens.streaming import jobs
-from postlens.streaming.sources import TWEETS_DDL
+from postlens.streaming.sources import TWEETS_DDL, post_stream
+from postlens.streaming.state import first_arrivals, flat_posts
 
 DAY = datetime.datetime(2024, 3, 1, 12, tzinfo=datetime.timezone.utc)
 
@@ -64,3 +65,19 @@ def test_terms_count_every_row_that_is_on_time(spark):
     results = run_all(spark, job)
     assert results[:3] == [set(), set(), set()]
     assert results[3] == {(datetime.date(2024, 3, day), "text", n) for day, n in ((1, 5), (3, 1), (11, 1))}
+
+
+def test_each_post_passes_once_with_its_earliest_copy(spark):
+    landing, out, checkpoint = (shared_dir(spark, name) for name in ("landing", "out", "checkpoint"))
+    for rows in ([post(1, 0, 3), post(1, 0, 2), post(2, 0, 2)], [post(2, 0, 4), post(3, 0, 5)], [post(1, 0, 6)]):
+        spark.createDataFrame(rows, TWEETS_DDL).repartition(3).write.mode("append").parquet(landing)
+        firsts = jobs.stream_dedupe_tweets(spark, landing, out, checkpoint)
+    assert {(r.tweet_id, r.collected_at) for r in firsts.collect()} == {(1, hour(2)), (2, hour(2)), (3, hour(5))}
+    assert firsts.count() == 3
+
+
+def test_posts_are_not_handed_to_python_one_by_one(spark):
+    landing = shared_dir(spark, "landing")
+    spark.createDataFrame([post(1, 0, 1)], TWEETS_DDL).write.parquet(landing)
+    plan = first_arrivals(flat_posts(post_stream(spark, landing)))._jdf.queryExecution().analyzed().toString()
+    assert "Pandas" not in plan and "Python" not in plan
