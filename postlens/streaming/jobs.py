@@ -166,7 +166,7 @@ def stream_hashtag_windows(
     def report(windows: DataFrame) -> DataFrame:
         return windows.select("window_start", "dataset", "hashtag", "n")
 
-    return _run_windows(spark, landing, out, checkpoint, files_per_batch, ended, to_windows, _add_up, report, columns=("text", "retweeted_id", "user_id", "hashtags"))
+    return _run_windows(spark, landing, out, checkpoint, files_per_batch, ended, to_windows, _add_up, report, columns=("hashtags",))
 
 
 def stream_term_frequency_windowed(
