@@ -93,7 +93,7 @@ def stream_hourly_sentiment(spark: SparkSession, landing: str, lexicon: DataFram
     def hits(posts: DataFrame) -> DataFrame:
         return _kept_hits(posts, lexicon).groupBy(*keys).agg(F.count("*").alias("n"))
 
-    _store_each_batch(spark, _first_posts(spark, landing, files_per_batch, "dataset", "created_at", "text", "retweeted_id", "user_id", "hashtags"), hits, out, checkpoint)
+    _store_each_batch(spark, _first_posts(spark, landing, files_per_batch, "dataset", "created_at", "text"), hits, out, checkpoint)
     return keyed.add_up(keyed.read_batches(spark, out), *keys)
 
 
