@@ -111,7 +111,7 @@ def stream_sentiment_totals(spark: SparkSession, landing: str, lexicon: DataFram
             F.count("token").alias("total"),
         )
 
-    _store_each_batch(spark, _first_posts(spark, landing, files_per_batch, "dataset", "created_at", "text", "retweeted_id", "user_id", "hashtags"), totals, out, checkpoint)
+    _store_each_batch(spark, _first_posts(spark, landing, files_per_batch, "dataset", "text"), totals, out, checkpoint)
     t = keyed.add_up(keyed.read_batches(spark, out), "dataset")
     return t.select("dataset", "positive", "negative", "total", log_positive_share(F.col("positive"), F.col("total")).alias("log_positive_share"))
 
