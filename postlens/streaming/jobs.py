@@ -237,7 +237,7 @@ def stream_user_sessions(
     def report(sessions: DataFrame) -> DataFrame:
         return sessions.select("user_id", "session_start", "session_end", "posts")
 
-    return _run_windows(spark, landing, out, checkpoint, files_per_batch, ended, to_windows, combine, report, columns=("text", "retweeted_id", "user_id", "hashtags"))
+    return _run_windows(spark, landing, out, checkpoint, files_per_batch, ended, to_windows, combine, report, columns=("user_id",))
 
 
 def stream_trending_hashtags(
