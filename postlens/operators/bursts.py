@@ -51,7 +51,7 @@ def _bursts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found = []
         for row in batch.itertuples(index=False):
             rate = math.log1p(row.with_term / row.all_posts)
-            hours = [(h["hour"], h["r"], h["d"], h["before"]) for h in row.hours]
+            hours = list(zip(row.hour.tolist(), row.r.tolist(), row.d.tolist(), row.before.tolist()))
             gains = [r * math.log(2) - d * rate for _, r, d, _ in hours]
             # Hours without the term lie between those listed; a run may cross them at a loss.
             ends = [before + d for _, _, d, before in hours]
@@ -99,7 +99,9 @@ def term_bursts(tweets: DataFrame, stop_words: DataFrame) -> DataFrame:
     )
     # No burst gains more than this, and each has to make up for its cost.
     able = listed.where(F.col("with_term") * math.log(2) > F.log("n_hours"))
-    found = able.mapInPandas(_bursts, "dataset string, token string, first long, last long, posts long, weight double")
+    # Lists of numbers reach Python as arrays, which take a small part of the memory of lists of rows.
+    flat = able.select("dataset", "token", "with_term", "all_posts", "n_hours", *(F.col("hours")[c].alias(c) for c in ("hour", "r", "d", "before")))
+    found = flat.mapInPandas(_bursts, "dataset string, token string, first long, last long, posts long, weight double")
     return found.select(
         "dataset",
         "token",

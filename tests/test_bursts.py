@@ -7,9 +7,11 @@ import itertools
 import math
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 
-from postlens.operators.bursts import best_runs, term_bursts
+from postlens.operators.bursts import _bursts, best_runs, term_bursts
 
 UTC = datetime.timezone.utc
 
@@ -91,3 +93,10 @@ def test_session_time_zone_does_not_matter(spark, stops):
 
 def test_no_posts_no_bursts(spark, stops):
     assert term_bursts(posts_table(spark, [("d", None, "fire")]), stops).count() == 0
+
+
+def test_hours_are_read_from_plain_arrays():
+    hours = {"hour": [0, 3600, 7200], "r": [1, 40, 1], "d": [50, 50, 50], "before": [0, 50, 100]}
+    row = {"dataset": "d", "token": "flood", "with_term": 42, "all_posts": 150, "n_hours": 3} | {c: np.array(v) for c, v in hours.items()}
+    found = pd.concat(_bursts(iter([pd.DataFrame([row])])))
+    assert found[["first", "last", "posts"]].values.tolist() == [[3600, 3600, 40]]
