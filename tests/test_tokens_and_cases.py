@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import math
+import random
+import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from postlens.functions.posts import event_time, is_repost_text, written_hour
 from postlens.functions.scores import log_positive_share, polarity_floor, polarity_score
-from postlens.functions.tokens import clean_tokens, preprocess_tokens, raw_tokens, token_class
+from postlens.functions.tokens import TOKEN_CLASSES, clean_tokens, preprocess_tokens, raw_tokens, token_class
 from postlens.operators import frequency, sentiment
 
 # Input text and the tokens left after the full cleaning chain.
@@ -184,3 +187,20 @@ def test_hashtags_from_entities_keep_case(spark):
 def test_score_text_forms(spark, value, text):
     df = spark.createDataFrame([(value,)], "x DOUBLE")
     assert df.select(sentiment.format_score(F.col("x"))).first()[0] == text
+
+
+def test_markup_among_many_opening_brackets(spark):
+    chance = random.Random(3)
+    texts = ["".join(chance.choice("<<<>a1 #.") for _ in range(chance.randrange(1, 30))) for _ in range(400)]
+    texts += ["".join(chance.choice(["<", "<", ">", "http://a", " ", "b"]) for _ in range(12)) for _ in range(400)]
+    plain = re.compile("|".join(p.replace("(?<!<)<[^>]++>", "<[^>]+>") for _, p in TOKEN_CLASSES), re.ASCII)
+    got = spark.createDataFrame([(t,) for t in texts], "text string").select("text", raw_tokens("text").alias("tokens")).collect()
+    assert len(got) == 800 and all(r.tokens == plain.findall(r.text) for r in got)
+
+
+def test_long_runs_of_opening_brackets_take_no_longer_than_other_texts(spark):
+    texts = spark.range(8).select(F.repeat(F.lit("<"), 300_000).alias("text"))
+    began = time.monotonic()
+    assert texts.select(F.size(raw_tokens("text")).alias("n")).agg(F.sum("n")).first()[0] == 2_400_000
+    # Scanning the rest of the text for each of them takes minutes.
+    assert time.monotonic() - began < 20
