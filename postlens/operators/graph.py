@@ -95,7 +95,9 @@ def cores(links: DataFrame) -> DataFrame:
 
     Neighbours are counted by value, so a node with very many links is
     reduced in each task first.  It never holds more different values than
-    about the square root of twice the number of links.
+    about the square root of twice the number of links.  The joins are merge
+    joins, as a broadcast would send all nodes through the driver in every
+    round.
     """
 
     def stored(rows: DataFrame) -> DataFrame:
@@ -107,7 +109,7 @@ def cores(links: DataFrame) -> DataFrame:
     while not found.where("changed").isEmpty():
         values = found.select("node", "links", F.col("core").alias("own"))
         theirs = found.select(F.col("node").alias("other"), F.col("core").alias("value"))
-        counts = edges.join(theirs, "other").groupBy("node", "value").agg(F.count("*").alias("n"))
+        counts = edges.join(theirs.hint("merge"), "other").groupBy("node", "value").agg(F.count("*").alias("n"))
         listed = counts.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("value", "n")), asc=False).alias("values"))
         # From the highest value down: so many neighbours have at least this value.
         start = F.struct(F.lit(0).cast("long").alias("seen"), F.lit(0).cast("long").alias("core"))
@@ -116,7 +118,7 @@ def cores(links: DataFrame) -> DataFrame:
             start,
             lambda acc, v: F.struct((acc.seen + v.n).alias("seen"), F.greatest(acc.core, F.least(acc.seen + v.n, v.value)).alias("core")),
         )
-        new = listed.select("node", step.core.alias("core")).join(values, "node")
+        new = listed.select("node", step.core.alias("core")).join(values.hint("merge"), "node")
         found = stored(new.select("node", "links", F.least("core", "own").alias("core"), (F.col("core") < F.col("own")).alias("changed")))
     return found.select("node", "links", "core")
 

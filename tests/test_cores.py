@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from postlens.operators import graph
 from postlens.operators.graph import cores
 
 
@@ -36,3 +37,16 @@ def test_cores_equal_peeling(spark):
 
 def test_no_links_no_cores(spark):
     assert cores(spark.createDataFrame([(1, 1)], "a long, b long")).count() == 0
+
+
+def test_the_driver_never_gathers_the_accounts(spark, monkeypatch):
+    plans, stored = [], graph.materialize
+
+    def noted(rows, path):
+        plans.append(rows._jdf.queryExecution().toString())
+        return stored(rows, path)
+
+    monkeypatch.setattr(graph, "materialize", noted)
+    links = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 4)], "a long, b long")
+    assert {(r.node, r.core) for r in graph.cores(links).collect()} == {(1, 2), (2, 2), (3, 2), (4, 1)}
+    assert len(plans) > 2 and not any("Broadcast" in plan for plan in plans)
