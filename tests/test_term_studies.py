@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import datetime
+
 from postlens.operators import frequency
 
+DAY = datetime.date(2024, 3, 1)
+
 
 def posts(spark):
     rows = [("a1", "tea tea milk"), ("a2", "tea milk milk milk"), ("b1", "milk")]
@@ -15,3 +19,12 @@ def test_distinctive_terms_tokenize_once(spark):
     found = frequency.tfidf_distinctive_terms(*posts(spark))
     assert "regexp_extract_all" not in found._jdf.queryExecution().toString()
     assert {(r.dataset, r.rank, r.token, r.n) for r in found.collect()} == {("a1", 1, "tea", 2), ("a1", 2, "milk", 1), ("a2", 1, "tea", 1), ("a2", 2, "milk", 3), ("b1", 1, "milk", 1)}
+
+
+def test_term_trends_tokenize_once(spark):
+    rows = [("a1", "a", DAY), ("a2", "a", DAY + datetime.timedelta(7)), ("b1", "b", DAY)]
+    found = frequency.term_trend_by_date(*posts(spark), spark.createDataFrame(rows, "dataset string, topic string, collected_on date"))
+    assert "regexp_extract_all" not in found._jdf.queryExecution().toString()
+    assert {(r.topic, r.collected_on.day, r.token, r.share, r.prev_share) for r in found.collect()} == {
+        ("a", 1, "tea", 2 / 3, None), ("a", 1, "milk", 1 / 3, None), ("a", 8, "tea", 0.25, 2 / 3), ("a", 8, "milk", 0.75, 1 / 3), ("b", 1, "milk", 1.0, None),
+    }
