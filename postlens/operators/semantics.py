@@ -50,10 +50,16 @@ def term_embeddings(tweets: DataFrame, stop_words: DataFrame, size: int = 128, w
     """
     docs = content_token_lists(tweets, stop_words, reposts=True)
     placed = docs.select("terms", F.posexplode("terms").alias("at", "token"))
-    before = F.slice("terms", F.greatest(F.col("at") - window, F.lit(0)) + 1, F.least("at", F.lit(window)))
-    around = F.concat(before, F.slice("terms", F.col("at") + 2, F.lit(window)))
-    pairs = placed.select("token", F.explode(around).alias("context")).groupBy("token", "context").agg(F.count("*").alias("n"))
-    pairs = materialize(pairs, shared_dir(tweets.sparkSession, "term-pairs"))
+    # Each pair is counted once, from its first term; the context null counts the term itself.
+    after = F.array_append(F.slice("terms", F.col("at") + 2, F.lit(window)), F.lit(None).cast("string"))
+    met = placed.select("token", F.explode(after).alias("context"))
+    ordered = met.select(F.least("token", "context").alias("token"), F.when(F.col("context").isNotNull(), F.greatest("token", "context")).alias("context"))
+    counted = materialize(ordered.groupBy("token", "context").agg(F.count("*").alias("n")), shared_dir(tweets.sparkSession, "term-pairs"))
+    counts = counted.where("context IS NULL").select("token", "n")
+    other = F.struct(F.col("context").alias("token"), F.col("token").alias("context"), "n")
+    twice = F.array(F.struct("token", "context", (F.col("n") * 2).alias("n")))
+    both = F.when(F.col("token") == F.col("context"), twice).otherwise(F.array(F.struct("token", "context", "n"), other))
+    pairs = counted.where("context IS NOT NULL").select(F.inline(both))
     # Pairs are symmetric, so a term has the same sum as a context.
     sums = pairs.groupBy("token").agg(F.sum("n").alias("sum"))
     total = pairs.agg(F.sum("n")).first()[0] or 1
@@ -63,7 +69,6 @@ def term_embeddings(tweets: DataFrame, stop_words: DataFrame, size: int = 128, w
     signed = F.when(code < 0, -weight).otherwise(weight)
     folded = known.where(weight > 0).groupBy("token", F.pmod(code, F.lit(size)).cast("int").alias("place")).agg(F.sum(signed).alias("value"))
     vectors = folded.groupBy("token").agg(F.map_from_entries(F.collect_list(F.struct("place", "value"))).alias("values"))
-    counts = placed.groupBy("token").agg(F.count("*").alias("n"))
     vector = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda k: F.coalesce(F.try_element_at("values", k), F.lit(0.0)))
     return counts.join(vectors, "token", "left").select("token", "n", vector.alias("vector"))
 
