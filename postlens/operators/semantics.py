@@ -110,6 +110,8 @@ def topic_clusters(tweets: DataFrame, stop_words: DataFrame, k: int = 8, seed: i
             KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=30),
         ]
     )
+    # Stored, as the model is fitted to the posts and then applied to them.
+    docs = materialize(docs, shared_dir(tweets.sparkSession, "topic-terms"))
     model = pipe.fit(docs)
     return model.transform(docs).select("tweet_id", "dataset", F.col("cluster").cast("int"))
 
