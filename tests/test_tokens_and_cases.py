@@ -204,3 +204,19 @@ def test_long_runs_of_opening_brackets_take_no_longer_than_other_texts(spark):
     assert texts.select(F.size(raw_tokens("text")).alias("n")).agg(F.sum("n")).first()[0] == 2_400_000
     # Scanning the rest of the text for each of them takes minutes.
     assert time.monotonic() - began < 20
+
+
+def test_faster_pattern_finds_the_tokens_of_the_classes(spark):
+    """Random made-up texts of characters that several token classes compete for."""
+    import random
+
+    from pyspark.sql import functions as F
+
+    from postlens.functions.tokens import TOKEN_CLASSES, raw_tokens
+
+    chance = random.Random(3)
+    parts = ["http://", "HTTPS://", "h", "H", "ht", "a", "Z", "_", "'", "-", "1", ",", ".", "#", "@", "<", ">", " ", "\n", "é", "İ", "😀", "ab", "q9"]
+    rows = [("".join(chance.choices(parts, k=chance.randrange(30))),) for _ in range(5000)]
+    plain = F.regexp_extract_all("text", F.lit("|".join(p for _, p in TOKEN_CLASSES)), 0)
+    texts = spark.createDataFrame(rows, "text string")
+    assert texts.where(raw_tokens("text") != plain).count() == 0
