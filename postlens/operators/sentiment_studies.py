@@ -10,8 +10,9 @@ from postlens.functions.scores import log_positive_share
 from postlens.functions.tokens import clean_tokens
 from postlens.operators.dedupe import latest_copies
 from postlens.operators.sentiment import _CLEAN, _KEPT, _LATEST, _MARKS
-from postlens.session import checkpoint_root
-from postlens.sources.wordlists import bounded_broadcast, lexicon_marks, stop_entries
+from postlens.session import checkpoint_root, shared_dir
+from postlens.sources.files import materialize
+from postlens.sources.wordlists import bounded_broadcast, inline_words, lexicon_marks, stop_entries
 
 
 def sentiment_change_by_date(tweets: DataFrame, lexicon: DataFrame, datasets: DataFrame) -> DataFrame:
@@ -39,6 +40,24 @@ def sentiment_change_by_date(tweets: DataFrame, lexicon: DataFrame, datasets: Da
     return out.withColumn("z", F.try_divide(F.col("change"), root)).drop("before")
 
 
+def _leaning_posts(posts: DataFrame, marks: DataFrame) -> DataFrame:
+    """``(leaning, words)``: positive less negative tokens of each post, and its different tokens that are neither."""
+    positive, negative = (inline_words(marks.where(polarity)) for polarity in ("is_pos", "is_neg"))
+    if positive is not None and negative is not None:
+        # The explode keeps the optimizer from tokenizing a text for each use of its tokens.
+        tokens = posts.select(F.explode(F.array(clean_tokens("text"))).alias("tokens"))
+        hits = [F.size(F.filter("tokens", lambda t: t.isin(words))) for words in (positive, negative)]
+        other = F.filter("tokens", lambda t: ~t.isin(sorted({*positive, *negative})))
+        return tokens.select((hits[0] - hits[1]).alias("leaning"), F.array_distinct(other).alias("words"))
+    # A longer list is joined, and the tokens of each post are gathered again.
+    tokens = posts.select("tweet_id", F.explode(clean_tokens("text")).alias("token"))
+    marked = tokens.join(bounded_broadcast(marks), "token", "left")
+    listed = {c: F.coalesce(c, F.lit(False)) for c in ("is_pos", "is_neg")}
+    leaning = F.count_if(listed["is_pos"]) - F.count_if(listed["is_neg"])
+    other = F.when(~listed["is_pos"] & ~listed["is_neg"], F.col("token"))
+    return marked.groupBy("tweet_id").agg(leaning.alias("leaning"), F.collect_set(other).alias("words"))
+
+
 def suggest_lexicon_words(tweets: DataFrame, lexicon: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Words outside the lists, with how much more often they stand in positive than in negative posts.
 
@@ -46,15 +65,12 @@ def suggest_lexicon_words(tweets: DataFrame, lexicon: DataFrame, stop_words: Dat
     error, which is large for words that are rare.
     """
     posts = latest_copies(tweets, ["text"]).where(~is_repost_text("text"))
-    tokens = posts.select("tweet_id", F.explode(clean_tokens("text")).alias("token"))
-    marked = tokens.join(bounded_broadcast(lexicon_marks(lexicon)), "token", "left")
-    listed = {c: F.coalesce(c, F.lit(False)) for c in ("is_pos", "is_neg")}
-    leaning = F.count_if(listed["is_pos"]) - F.count_if(listed["is_neg"])
-    other = F.when(~listed["is_pos"] & ~listed["is_neg"], F.col("token"))
-    per_post = marked.groupBy("tweet_id").agg(leaning.alias("leaning"), F.collect_set(other).alias("words")).where("leaning <> 0")
+    per_post = _leaning_posts(posts, lexicon_marks(lexicon)).where("leaning <> 0")
     # The word null stands for every post once.
     words = per_post.select("leaning", F.explode(F.array_append("words", F.lit(None).cast("string"))).alias("token"))
     counts = words.groupBy("token").agg(F.count_if(F.col("leaning") > 0).alias("in_positive"), F.count_if(F.col("leaning") < 0).alias("in_negative"))
+    # Stored, as the numbers of posts and the words are both read from it.
+    counts = materialize(counts, shared_dir(tweets.sparkSession, "leaning-words"))
     positive, negative = (counts.where("token IS NULL").select(c).scalar() for c in ("in_positive", "in_negative"))
     found = counts.where("token IS NOT NULL").join(bounded_broadcast(stop_entries(stop_words)), "token", "left_anti")
     a, b = F.col("in_positive") + 0.5, F.col("in_negative") + 0.5
