@@ -14,11 +14,15 @@ from postlens.functions.posts import is_repost_text
 from postlens.functions.tokens import PUNCTUATION, duckdb_raw_tokens, lower_simple, raw_tokens
 from postlens.operators.dedupe import latest_copies
 from postlens.operators.frequency import top_per_group
+from postlens.session import shared_dir
+from postlens.sources.files import materialize
 from postlens.sources.wordlists import inline_words
 
 # How soon further occurrences of a word stop to count, and how much long posts are held back.
 SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
+# Words of posts that one task sorts for the index.
+WORDS_EACH = 1_000_000
 
 
 def search_words(text: Column | str) -> Column:
@@ -27,16 +31,28 @@ def search_words(text: Column | str) -> Column:
     return F.filter(words, lambda t: t != "")
 
 
+def count_words(posts: DataFrame) -> DataFrame:
+    """Each different word of each post, ``(tweet_id, length, word, n)``, from its sorted ``words``; counted within the post's row."""
+    new = F.filter(F.sequence(F.lit(0), F.col("length") - 1), lambda i: (i == 0) | (F.get("words", i) != F.get("words", i - 1)))
+    starts = posts.where(F.col("length") > 0).withColumn("starts", new)
+    # A word goes on until the next one starts.
+    counts = F.transform(
+        "starts",
+        lambda i, k: F.struct(F.get("words", i).alias("word"), (F.coalesce(F.get("starts", k + 1), F.col("length")) - i).cast("long").alias("n")),
+    )
+    return starts.select("tweet_id", "length", F.inline(counts))
+
+
 def write_index(tweets: DataFrame, path: str) -> None:
     """Index the latest copy of every post that is no repost and has a text, under the new folder ``path``."""
     posts = latest_copies(tweets, ["text"]).where(F.col("text").isNotNull() & ~is_repost_text("text"))
-    words = posts.select("tweet_id", search_words("text").alias("words")).withColumn("length", F.size("words"))
-    places = words.select("tweet_id", "length", F.explode("words").alias("word"))
-    # The words of a post are counted within its row's task before they are dealt out by word.
-    counts = places.groupBy("tweet_id", "length", "word").agg(F.count("*").alias("n"))
-    # Ranges over word and post split the rows of a very frequent word.
-    counts.repartitionByRange("word", "tweet_id").sortWithinPartitions("word", "tweet_id").write.parquet(path + "/words")
-    words.agg(F.count("*").alias("posts"), F.sum("length").alias("words")).write.parquet(path + "/totals")
+    words = posts.select("tweet_id", F.sort_array(search_words("text")).alias("words")).withColumn("length", F.size("words"))
+    # Stored, as the words are read for their number, for the ranges and for the index.
+    words = materialize(words, shared_dir(tweets.sparkSession, "post-words"))
+    total = materialize(words.agg(F.count("*").alias("posts"), F.sum("length").alias("words")), path + "/totals").first()
+    # Ranges over word and post split the rows of a very frequent word; more posts give more ranges, not larger ones.
+    ranges = (total.words or 0) // WORDS_EACH + 1
+    count_words(words).repartitionByRange(ranges, "word", "tweet_id").sortWithinPartitions("word", "tweet_id").write.parquet(path + "/words")
 
 
 def search(spark: SparkSession, path: str, queries: DataFrame, k: int = 10) -> DataFrame:
