@@ -77,3 +77,14 @@ def test_results_do_not_depend_on_partitioning_or_time_zone(spark, sf001, job):
         spark.conf.set("spark.sql.shuffle.partitions", old_parts)
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == want
+
+
+def _counts_before_cleaning(df) -> bool:
+    """Whether raw tokens are counted below the step that cleans them."""
+    above, tokenizer, _ = df._jdf.queryExecution().optimizedPlan().toString().partition("regexp_extract_all")
+    return bool(tokenizer) and "Aggregate" in above.partition("rtrim")[2]
+
+
+def test_terms_are_counted_before_they_are_cleaned(spark, sf001):
+    t = Tables(spark, sf001)
+    assert _counts_before_cleaning(frequency.term_frequency(t.tweets, t.stop_words))
