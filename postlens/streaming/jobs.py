@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from postlens.functions.posts import event_time, is_repost_text, utc_date, written_hour
 from postlens.functions.scores import log_positive_share
-from postlens.functions.tokens import clean_tokens
+from postlens.functions.tokens import clean_tokens, raw_tokens
 from postlens.operators import ingest, keyed
-from postlens.operators.frequency import term_frequency, top_per_group
-from postlens.sources.wordlists import bounded_broadcast, lexicon_entries, lexicon_marks, stop_entries
+from postlens.operators.frequency import clean_counts, term_frequency, top_per_group, without_stop_words
+from postlens.sources.wordlists import bounded_broadcast, lexicon_entries, lexicon_marks
 from postlens.streaming.sources import feed_line_stream, post_stream
 from postlens.streaming.state import first_arrivals, flat_posts
 from postlens.streaming.windows import LATENESS_HOURS, read_windows
@@ -169,22 +169,23 @@ def stream_hashtag_windows(
     return _run_windows(spark, landing, out, checkpoint, files_per_batch, ended, to_windows, _add_up, report, columns=("hashtags",))
 
 
+def terms_by_day(posts: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Terms of timed posts counted per UTC day and dataset; different spellings of a term are rows of their own."""
+    tokens = posts.select(utc_date("event_time").alias("day"), "dataset", F.explode(raw_tokens("text")).alias("raw"), "collected_at", F.lit(1).cast("long").alias("n"))
+    content = without_stop_words(clean_counts(_add_up(tokens)), stop_words)
+    until = F.timestamp_seconds((F.unix_date("day") + 1).cast("long") * 86_400)
+    return content.select("day", until.alias("until"), "dataset", "token", "n", "collected_at")
+
+
 def stream_term_frequency_windowed(
     spark: SparkSession, landing: str, stop_words: DataFrame, out: str, checkpoint: str, files_per_batch: int | None = None, ended: bool = False
 ) -> DataFrame:
     """Term counts per dataset and UTC day of the event (every row on time counts), returned once a day is final."""
-    stops = bounded_broadcast(stop_entries(stop_words))
-
-    def to_windows(posts: DataFrame) -> DataFrame:
-        tokens = posts.select("event_time", "collected_at", "dataset", F.explode(clean_tokens("text")).alias("token"))
-        content = tokens.join(stops, "token", "left_anti").withColumn("day", utc_date("event_time"))
-        until = F.timestamp_seconds((F.unix_date("day") + 1).cast("long") * 86_400)
-        return content.select("day", until.alias("until"), "dataset", "token", F.lit(1).cast("long").alias("n"), "collected_at")
 
     def report(days: DataFrame) -> DataFrame:
         return days.select("day", "dataset", "token", "n")
 
-    return _run_windows(spark, landing, out, checkpoint, files_per_batch, ended, to_windows, _add_up, report, repeats=True)
+    return _run_windows(spark, landing, out, checkpoint, files_per_batch, ended, lambda posts: terms_by_day(posts, stop_words), _add_up, report, repeats=True)
 
 
 def stream_late_posts(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import rows_of
 from postlens.operators import frequency, sentiment
 from postlens.plans import jobs
 from postlens.sources.tables import Tables
+from postlens.streaming import jobs as stream_jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -88,3 +90,9 @@ def _counts_before_cleaning(df) -> bool:
 def test_terms_are_counted_before_they_are_cleaned(spark, sf001):
     t = Tables(spark, sf001)
     assert _counts_before_cleaning(frequency.term_frequency(t.tweets, t.stop_words))
+
+
+def test_terms_of_a_day_are_counted_before_they_are_cleaned(spark, sf001):
+    t = Tables(spark, sf001)
+    posts = t.tweets.withColumn("event_time", F.col("collected_at"))
+    assert _counts_before_cleaning(stream_jobs.terms_by_day(posts, t.stop_words))
