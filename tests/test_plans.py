@@ -96,3 +96,7 @@ def test_terms_of_a_day_are_counted_before_they_are_cleaned(spark, sf001):
     t = Tables(spark, sf001)
     posts = t.tweets.withColumn("event_time", F.col("collected_at"))
     assert _counts_before_cleaning(stream_jobs.terms_by_day(posts, t.stop_words))
+
+
+def test_single_characters_are_counted_before_they_are_cleaned(spark, sf001):
+    assert _counts_before_cleaning(frequency.non_ascii_char_frequency(Tables(spark, sf001).tweets))
