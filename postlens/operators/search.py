@@ -16,7 +16,7 @@ from postlens.operators.dedupe import latest_copies
 from postlens.operators.frequency import top_per_group
 from postlens.session import shared_dir
 from postlens.sources.files import materialize
-from postlens.sources.wordlists import inline_words
+from postlens.sources.wordlists import bounded_broadcast, inline_words
 
 # How soon further occurrences of a word stop to count, and how much long posts are held back.
 SATURATION = 1.2
@@ -74,7 +74,8 @@ def search(spark: SparkSession, path: str, queries: DataFrame, k: int = 10) -> D
     mean = (total.words or 0) / max(total.posts, 1) or 1.0
     held = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * F.col("length") / mean)
     score = F.round(F.sum(F.col("rare") * (SATURATION + 1) * F.col("n") / (F.col("n") + held)), 6)
-    scored = index.join(weighed, "word").groupBy("query", "tweet_id").agg(score.alias("score"))
+    # The index stays where it is read: dealt out by word, all posts with a frequent word would meet in one task.
+    scored = index.join(bounded_broadcast(weighed), "word").groupBy("query", "tweet_id").agg(score.alias("score"))
     return top_per_group(scored, "query", [F.desc("score"), F.asc("tweet_id")], k).select("query", "rank", "tweet_id", "score")
 
 
